@@ -35,6 +35,8 @@ from starweave.operators.rollups import review_rollup as rev_rollup
 from starweave.operators.scd2 import as_of
 from starweave.plans.audit import audit_log
 from starweave.plans.load import QUARANTINE_TABLE, warehouse_load as run_full_load
+from starweave.plans.storage import new_run_dir
+from starweave.sources.staging import csv_roundtrip, stage_extracts
 from starweave.specs import RAW_TABLES, WAREHOUSE_SPECS
 
 
@@ -403,3 +405,17 @@ def approx_distinct_products_by_category(spark: SparkSession, raw_dir: str) -> D
     f = feeds(spark, raw_dir)
     return approx.distinct_products_by_category(f["order_items"], f["products"])
 
+
+
+# --- staging and CSV ----------------------------------------------------------------
+
+
+def stage_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage the nine raw tables with lineage into a new staging area."""
+    staging = fresh_warehouse(spark, "staging")
+    return stage_extracts(spark, raw_dir, staging, FULL_BATCH_ID, FULL_LOADED_AT)
+
+
+def csv_stage_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write each raw table as a header CSV and read it back with the declared schema."""
+    return csv_roundtrip(spark, raw_dir, new_run_dir(spark, "csv"))
