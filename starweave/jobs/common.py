@@ -62,3 +62,15 @@ def full_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
 
 def read_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return full_warehouse(spark, raw_dir).read(table)
+
+
+def reference_sql(name: str) -> str:
+    """SQL (DuckDB dialect) stating what the query ``name`` returns, from the file beside the jobs."""
+    path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
+    with open(path, encoding="utf-8") as fh:
+        return fh.read()
+
+
+def reference_sql_names() -> list[str]:
+    here = os.path.dirname(__file__)
+    return sorted(f[:-4] for f in os.listdir(here) if f.endswith(".sql"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starweave.operators.keys import new_member_keys
 from starweave.operators.reduce import earliest_per_key
-from starweave.operators.rollups import geo_centroid
 from starweave.operators.scd2 import Scd2Result, scd2_merge
 from starweave.specs import COORD, WAREHOUSE_SPECS
 
@@ -84,7 +83,9 @@ CUSTOMER_CARRIED = ("latitude", "longitude")
 def customer_rows_with_centroid(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Distinct customer rows with the centroid of their zip prefix (exact text match).
 
-    Coordinates are rounded half up to 6 places; a zip with no points gives NULL.
+    Coordinates are averaged in exact decimal arithmetic and rounded half up to
+    6 places, so the result does not depend on the order in which partial sums
+    are combined; a zip with no points gives NULL.
     """
     rows = customers.select(
         "customer_id",
@@ -93,10 +94,10 @@ def customer_rows_with_centroid(customers: DataFrame, geolocation: DataFrame) ->
         "customer_state",
         F.col("customer_zip_code_prefix").alias("customer_zip_code"),
     ).distinct()
-    cents = geo_centroid(geolocation).select(
-        F.col("zip_code_prefix").alias("customer_zip_code"),
-        F.round("lat", 6).cast(COORD).alias("latitude"),
-        F.round("lng", 6).cast(COORD).alias("longitude"),
+    exact = "decimal(38,15)"
+    cents = geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("customer_zip_code")).agg(
+        F.round(F.avg(F.col("geolocation_lat").cast(exact)), 6).cast(COORD).alias("latitude"),
+        F.round(F.avg(F.col("geolocation_lng").cast(exact)), 6).cast(COORD).alias("longitude"),
     )
     return rows.join(cents, "customer_zip_code", "left")
 

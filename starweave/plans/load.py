@@ -48,7 +48,10 @@ from starweave.sources.raw import Feeds
 from starweave.specs import LOAD_ORDER, OPEN_END, spec_schema
 
 QUARANTINE_TABLE = "fact_quarantine"
-NEW_ROWS = {"new": F.count_if(F.col("is_new"))}
+
+
+def _new_rows() -> dict:
+    return {"new": F.count_if(F.col("is_new"))}
 log = logging.getLogger(__name__)
 
 
@@ -117,7 +120,7 @@ def load_batch(
         old = wh.read("dim_payment_type") if wh.has("dim_payment_type") else None
         b = build_dim_payment_type(staging["order_payments"], old)
         _, m = wh.write_snapshot(
-            "dim_payment_type", b.dimension.coalesce(1), metrics=NEW_ROWS, keep=spec_columns("dim_payment_type")
+            "dim_payment_type", b.dimension.coalesce(1), metrics=_new_rows(), keep=spec_columns("dim_payment_type")
         )
         return m["new"], 0, 0
 
@@ -125,7 +128,7 @@ def load_batch(
         old = wh.read("dim_seller") if wh.has("dim_seller") else None
         b = build_dim_seller(staging["sellers"], old)
         _, m = wh.write_snapshot(
-            "dim_seller", b.dimension, sort_by=["seller_id"], metrics=NEW_ROWS, keep=spec_columns("dim_seller")
+            "dim_seller", b.dimension, sort_by=["seller_id"], metrics=_new_rows(), keep=spec_columns("dim_seller")
         )
         inserted = m["new"]
         seen = on_day("sellers").select("seller_id", "file_date").distinct().count()
