@@ -64,13 +64,45 @@ def read_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return full_warehouse(spark, raw_dir).read(table)
 
 
-def reference_sql(name: str) -> str:
-    """SQL (DuckDB dialect) stating what the query ``name`` returns, from the file beside the jobs."""
+def _sql_file(name: str) -> str:
     path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
     with open(path, encoding="utf-8") as fh:
         return fh.read()
 
 
+def _uses(text: str) -> list[str]:
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            return [n.strip() for n in line[len("-- uses:"):].split(",") if n.strip()]
+    return []
+
+
+def reference_sql(name: str) -> str:
+    """SQL (DuckDB dialect) stating what the query ``name`` returns over the raw tables.
+
+    A file may build on other statements named on a ``-- uses:`` line; they are
+    placed before it as common table expressions.
+    """
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _uses(_sql_file(n)):
+            if dep not in order:
+                visit(dep)
+                order.append(dep)
+
+    visit(name)
+    body = _sql_file(name)
+    if not order:
+        return body
+    ctes = ",\n".join(f"{dep} AS (\n{_sql_file(dep)}\n)" for dep in order)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
+# Statements that are building blocks rather than registered queries.
+SQL_BUILDING_BLOCKS = ("resolved_lines",)
+
+
 def reference_sql_names() -> list[str]:
     here = os.path.dirname(__file__)
-    return sorted(f[:-4] for f in os.listdir(here) if f.endswith(".sql"))
+    return sorted(f[:-4] for f in os.listdir(here) if f.endswith(".sql") and f[:-4] not in SQL_BUILDING_BLOCKS)

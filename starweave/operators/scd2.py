@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import row_hash
@@ -36,10 +36,19 @@ from starweave.specs import OPEN_END
 class Scd2Result:
     """``dimension``: every version after the merge. ``outcomes``: one row per
     distinct batch row with ``started`` (it opened a version) and ``expired``
-    (the version it opened closed an earlier one)."""
+    (the version it opened closed an earlier one). ``totals``: the same counts
+    observed while the merge runs (rows, started, expired), available once the
+    dimension has been computed, so auditing a load takes no second pass."""
 
     dimension: DataFrame
     outcomes: DataFrame
+    totals: Observation | None = None
+
+    def counts(self) -> tuple[int, int, int]:
+        """(inserted versions, expired versions, rows that changed nothing)."""
+        m = self.totals.get
+        rows, started, expired = int(m["rows"]), int(m["started"]), int(m["expired"])
+        return started, expired, rows - started
 
 
 def scd2_merge(
@@ -102,6 +111,13 @@ def scd2_merge(
         (F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("row_hash"))).alias("started"),
         F.col("_prev_hash").isNotNull().alias("_has_prev"),
     )
+    totals = Observation()
+    marked = marked.observe(
+        totals,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("started")).alias("started"),
+        F.count_if(F.col("started") & F.col("_has_prev")).alias("expired"),
+    )
     outcomes = marked.select(
         key,
         F.col("_day").alias(day_col),
@@ -134,7 +150,7 @@ def scd2_merge(
     keyed = keyed.select(*out_cols)
 
     if dim is None:
-        return Scd2Result(keyed, outcomes)
+        return Scd2Result(keyed, outcomes, totals)
 
     first_new = starts.groupBy(key).agg(F.min("_day").alias("_first_new"))
     old = dim.select(*out_cols).join(first_new, key, "left")
@@ -148,7 +164,7 @@ def scd2_merge(
         F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         "row_hash",
     )
-    return Scd2Result(old.unionByName(keyed), outcomes)
+    return Scd2Result(old.unionByName(keyed), outcomes, totals)
 
 
 def outcome_counts(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -41,11 +41,10 @@ from starweave.operators.facts import (
     resolve_extract,
 )
 from starweave.operators.keys import max_key
-from starweave.operators.scd2 import outcome_counts
 from starweave.plans.audit import AuditEntry, append_audit, audited_complete, batch_rows, next_log_id
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir
 from starweave.sources.raw import Feeds
-from starweave.specs import LOAD_ORDER, OPEN_END, spec_schema
+from starweave.specs import LOAD_ORDER, spec_schema
 
 QUARANTINE_TABLE = "fact_quarantine"
 
@@ -59,17 +58,16 @@ class LoadRejected(ValueError):
     """The load day is older than the newest dimension version."""
 
 
-def _scd2_step(wh: Warehouse, table: str, surrogate: str, batch_distinct: DataFrame, build: Callable) -> tuple[int, int, int]:
-    """Merge and write a Type 2 dimension; counts come from the outcomes of the merge.
+def _scd2_step(wh: Warehouse, table: str, build: Callable) -> tuple[int, int, int]:
+    """Merge and write a Type 2 dimension; counts are observed during the merge.
 
     Inserted = versions opened, updated = versions closed, skipped = distinct
     batch rows that opened nothing.
     """
     old = wh.read(table) if wh.has(table) else None
     res = build(old)
-    _, m = wh.write_snapshot(table, res.dimension, sort_by=[table.replace("dim_", "") + "_id"])
-    row = outcome_counts(res.outcomes).first()
-    return int(row["rows_inserted"]), int(row["rows_updated"]), int(row["rows_skipped"])
+    wh.write_snapshot(table, res.dimension, sort_by=[table.replace("dim_", "") + "_id"])
+    return res.counts()
 
 
 def newest_version_day(wh: Warehouse) -> dt.date | None:
@@ -136,30 +134,11 @@ def load_batch(
 
     def customers() -> tuple[int, int, int]:
         batch = on_day("shop_customers")
-        distinct_rows = batch.select(
-            "customer_id", "file_date", "customer_city", "customer_state", "customer_zip_code_prefix"
-        ).distinct()
-        return _scd2_step(
-            wh,
-            "dim_customer",
-            "customer_key",
-            distinct_rows,
-            lambda old: build_dim_customer(batch, staging["geolocation"], old),
-        )
+        return _scd2_step(wh, "dim_customer", lambda old: build_dim_customer(batch, staging["geolocation"], old))
 
     def products() -> tuple[int, int, int]:
         batch = on_day("products")
-        distinct_rows = batch.select(
-            "product_id", "file_date", "product_category_name", "product_weight_g", "product_length_cm",
-            "product_height_cm", "product_width_cm",
-        ).distinct()
-        return _scd2_step(
-            wh,
-            "dim_product",
-            "product_key",
-            distinct_rows,
-            lambda old: build_dim_product(batch, staging["category_translation"], old),
-        )
+        return _scd2_step(wh, "dim_product", lambda old: build_dim_product(batch, staging["category_translation"], old))
 
     def facts() -> tuple[int, int, int]:
         existing = wh.read("fact_orders") if wh.has("fact_orders") else None
