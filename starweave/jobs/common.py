@@ -64,6 +64,21 @@ def read_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return full_warehouse(spark, raw_dir).read(table)
 
 
+def replayed_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """Every extract day of ``raw_dir`` applied in order (built once per session and input)."""
+    from starweave.plans.replay import replay_days
+
+    key = ("replay", spark.sparkContext.applicationId, os.path.abspath(raw_dir), _fingerprint(raw_dir))
+    with _lock:
+        root = _built.get(key)
+        if root is not None:
+            return Warehouse(spark, root)
+        wh = fresh_warehouse(spark, "replay")
+        replay_days(feeds(spark, raw_dir), wh)
+        _built[key] = wh.root
+        return wh
+
+
 def _sql_file(name: str) -> str:
     path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
     with open(path, encoding="utf-8") as fh:

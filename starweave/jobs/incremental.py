@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import batch_label, midnight
-from starweave.jobs.common import FULL_BATCH_ID, FULL_LOADED_AT, feeds, fresh_warehouse, full_warehouse
+from starweave.jobs.common import (
+    FULL_BATCH_ID,
+    FULL_LOADED_AT,
+    feeds,
+    fresh_warehouse,
+    full_warehouse,
+    replayed_warehouse,
+)
 from starweave.operators import reports as R
 from starweave.operators.facts import fact_returns
 from starweave.plans.audit import AuditEntry, append_audit, audit_log, batch_rows
 from starweave.plans.load import incremental_load as apply_day
 from starweave.plans.load import warehouse_load as full_load
 from starweave.plans.replay import replay_days
-from starweave.plans.storage import Warehouse
 from starweave.sources.raw import Feeds, extract_days
 
 LAST_BATCH_ID = "batch_last"
@@ -46,16 +52,12 @@ def audit_log_append(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audit_log(wh)
 
 
-def replayed_warehouse(spark: SparkSession, raw_dir: str, wh: Warehouse | None = None) -> Warehouse:
-    """Every extract day applied in order, as successive incremental loads."""
-    wh = wh or fresh_warehouse(spark, "replay")
-    replay_days(feeds(spark, raw_dir), wh)
-    return wh
-
-
 def incremental_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The fact table after replaying every extract day."""
-    return replayed_warehouse(spark, raw_dir).read("fact_orders")
+    """The fact table after replaying every extract day in order, as successive
+    incremental loads, into a new warehouse."""
+    wh = fresh_warehouse(spark, "replay")
+    replay_days(feeds(spark, raw_dir), wh)
+    return wh.read("fact_orders")
 
 
 def etl_audit_recent(spark: SparkSession, raw_dir: str) -> DataFrame:

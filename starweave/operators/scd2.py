@@ -45,9 +45,17 @@ class Scd2Result:
     totals: Observation | None = None
 
     def counts(self) -> tuple[int, int, int]:
-        """(inserted versions, expired versions, rows that changed nothing)."""
-        m = self.totals.get
-        rows, started, expired = int(m["rows"]), int(m["started"]), int(m["expired"])
+        """(inserted versions, expired versions, rows that changed nothing).
+
+        Taken from the observed totals; when the optimiser removed the merge (an
+        empty batch) nothing was observed and the outcomes are counted instead.
+        """
+        try:
+            m = self.totals.get if self.totals is not None else None
+            rows, started, expired = int(m["rows"]), int(m["started"]), int(m["expired"])
+        except Exception:
+            r = outcome_counts(self.outcomes).first()
+            return int(r["rows_inserted"] or 0), int(r["rows_updated"] or 0), int(r["rows_skipped"] or 0)
         return started, expired, rows - started
 
 
