@@ -59,6 +59,12 @@ def lateness_bucket(days: str | Column) -> Column:
     return F.when(days.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(LATE_LABEL)))
 
 
+def present(df_columns: list[str], wanted: list[str]) -> list[str]:
+    """The wanted columns that exist, in the wanted order (for selecting what a source has)."""
+    have = set(df_columns)
+    return [c for c in wanted if c in have]
+
+
 def batch_label(d: dt.date) -> str:
     """Batch id of an extract day: 'batch_' followed by yyyyMMdd."""
     return "batch_" + d.strftime("%Y%m%d")

@@ -335,8 +335,8 @@ def raw_table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dedupe_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows in and rows left after removing exact repeats, per raw table.
 
-    A deduplicated copy of each table is written; the counts are observed while
-    it is written.
+    A deduplicated copy of each table is written; the counts are read from the
+    written copy (file footers).
     """
     f = feeds(spark, raw_dir)
     wh = fresh_warehouse(spark, "dedupe")

@@ -75,9 +75,9 @@ def fact_returns_load(spark: SparkSession, raw_dir: str, loaded_at: dt.datetime
     """Append the returns fact (cancelled lines of the full load) and audit it."""
     wh = full_warehouse(spark, raw_dir)
     existing = wh.read("fact_returns") if wh.has("fact_returns") else None
-    rows = fact_returns(wh.read("fact_orders"), loaded_at, existing)
-    m = wh.append("fact_returns", rows, metrics={"n": F.count(F.lit(1))})
-    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, m["n"], 0, 0)])
+    before = wh.count("fact_returns")
+    wh.append("fact_returns", fact_returns(wh.read("fact_orders"), loaded_at, existing))
+    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, wh.count("fact_returns") - before, 0, 0)])
     return wh.read("fact_returns")
 
 

@@ -106,7 +106,7 @@ def build_dim_customer(customers: DataFrame, geolocation: DataFrame, existing: D
     """Type 2 customer dimension tracking city, state and zip; coordinates carried."""
     batch = customer_rows_with_centroid(customers, geolocation)
     res = scd2_merge(existing, batch, "customer_id", "customer_key", CUSTOMER_TRACKED, CUSTOMER_CARRIED)
-    return Scd2Result(conform_to("dim_customer", res.dimension), res.outcomes, res.totals)
+    return Scd2Result(conform_to("dim_customer", res.dimension), res.outcomes, res.batch_rows)
 
 
 # products -------------------------------------------------------------------------
@@ -159,4 +159,4 @@ def build_dim_product(products: DataFrame, translation: DataFrame, existing: Dat
         F.lit(None).cast("int").alias("product_description_len"),
         F.lit(None).cast("smallint").alias("product_photos_qty"),
     )
-    return Scd2Result(conform_to("dim_product", dim), res.outcomes, res.totals)
+    return Scd2Result(conform_to("dim_product", dim), res.outcomes, res.batch_rows)

@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import row_hash
@@ -36,27 +36,12 @@ from starweave.specs import OPEN_END
 class Scd2Result:
     """``dimension``: every version after the merge. ``outcomes``: one row per
     distinct batch row with ``started`` (it opened a version) and ``expired``
-    (the version it opened closed an earlier one). ``totals``: the same counts
-    observed while the merge runs (rows, started, expired), available once the
-    dimension has been computed, so auditing a load takes no second pass."""
+    (the version it opened closed an earlier one). ``batch_rows``: the distinct
+    batch rows that were merged."""
 
     dimension: DataFrame
     outcomes: DataFrame
-    totals: Observation | None = None
-
-    def counts(self) -> tuple[int, int, int]:
-        """(inserted versions, expired versions, rows that changed nothing).
-
-        Taken from the observed totals; when the optimiser removed the merge (an
-        empty batch) nothing was observed and the outcomes are counted instead.
-        """
-        try:
-            m = self.totals.get if self.totals is not None else None
-            rows, started, expired = int(m["rows"]), int(m["started"]), int(m["expired"])
-        except Exception:
-            r = outcome_counts(self.outcomes).first()
-            return int(r["rows_inserted"] or 0), int(r["rows_updated"] or 0), int(r["rows_skipped"] or 0)
-        return started, expired, rows - started
+    batch_rows: DataFrame | None = None
 
 
 def scd2_merge(
@@ -119,13 +104,6 @@ def scd2_merge(
         (F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("row_hash"))).alias("started"),
         F.col("_prev_hash").isNotNull().alias("_has_prev"),
     )
-    totals = Observation()
-    marked = marked.observe(
-        totals,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("started")).alias("started"),
-        F.count_if(F.col("started") & F.col("_has_prev")).alias("expired"),
-    )
     outcomes = marked.select(
         key,
         F.col("_day").alias(day_col),
@@ -158,7 +136,7 @@ def scd2_merge(
     keyed = keyed.select(*out_cols)
 
     if dim is None:
-        return Scd2Result(keyed, outcomes, totals)
+        return Scd2Result(keyed, outcomes, rows)
 
     first_new = starts.groupBy(key).agg(F.min("_day").alias("_first_new"))
     old = dim.select(*out_cols).join(first_new, key, "left")
@@ -172,7 +150,7 @@ def scd2_merge(
         F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         "row_hash",
     )
-    return Scd2Result(old.unionByName(keyed), outcomes, totals)
+    return Scd2Result(old.unionByName(keyed), outcomes, rows)
 
 
 def outcome_counts(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -185,6 +163,23 @@ def outcome_counts(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return outcomes.groupBy(*by).agg(*aggs) if by else outcomes.agg(*aggs)
 
 
+def snapshot_counts(old: DataFrame | None, new: DataFrame, surrogate: str, batch_rows: DataFrame) -> tuple[int, int, int]:
+    """(versions inserted, versions expired, batch rows that changed nothing) of a
+    merge, read from the snapshots before and after it.
+
+    New versions are the keys above the old maximum; expired versions are the
+    growth in closed versions (a closed version never reopens); every batch row
+    either opened a version or changed nothing.
+    """
+    old_max, old_closed = 0, 0
+    if old is not None:
+        r = old.agg(F.max(surrogate), F.count_if(~F.col("is_current"))).first()
+        old_max, old_closed = int(r[0] or 0), int(r[1] or 0)
+    r = new.agg(F.count_if(F.col(surrogate) > F.lit(old_max)), F.count_if(~F.col("is_current"))).first()
+    inserted, closed = int(r[0] or 0), int(r[1] or 0)
+    return inserted, closed - old_closed, batch_rows.count() - inserted
+
+
 def as_of(dim: DataFrame, day) -> DataFrame:
     """Versions valid on ``day``: effective_date <= day <= expiry_date.
 

@@ -41,6 +41,7 @@ from starweave.operators.facts import (
     resolve_extract,
 )
 from starweave.operators.keys import max_key
+from starweave.operators.scd2 import snapshot_counts
 from starweave.plans.audit import AuditEntry, append_audit, audited_complete, batch_rows, next_log_id
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir
 from starweave.sources.raw import Feeds
@@ -49,8 +50,6 @@ from starweave.specs import LOAD_ORDER, spec_schema
 QUARANTINE_TABLE = "fact_quarantine"
 
 
-def _new_rows() -> dict:
-    return {"new": F.count_if(F.col("is_new"))}
 log = logging.getLogger(__name__)
 
 
@@ -59,15 +58,16 @@ class LoadRejected(ValueError):
 
 
 def _scd2_step(wh: Warehouse, table: str, build: Callable) -> tuple[int, int, int]:
-    """Merge and write a Type 2 dimension; counts are observed during the merge.
+    """Merge and write a Type 2 dimension; counts come from the snapshots before and after.
 
     Inserted = versions opened, updated = versions closed, skipped = distinct
     batch rows that opened nothing.
     """
     old = wh.read(table) if wh.has(table) else None
+    surrogate = table.replace("dim_", "") + "_key"
     res = build(old)
-    wh.write_snapshot(table, res.dimension, sort_by=[table.replace("dim_", "") + "_id"])
-    return res.counts()
+    new, _ = wh.write_snapshot(table, res.dimension, sort_by=[table.replace("dim_", "") + "_id"])
+    return snapshot_counts(old, new, surrogate, res.batch_rows)
 
 
 def newest_version_day(wh: Warehouse) -> dt.date | None:
@@ -116,19 +116,17 @@ def load_batch(
 
     def payment_types() -> tuple[int, int, int]:
         old = wh.read("dim_payment_type") if wh.has("dim_payment_type") else None
+        before = old.count() if old is not None else 0
         b = build_dim_payment_type(staging["order_payments"], old)
-        _, m = wh.write_snapshot(
-            "dim_payment_type", b.dimension.coalesce(1), metrics=_new_rows(), keep=spec_columns("dim_payment_type")
-        )
-        return m["new"], 0, 0
+        written, _ = wh.write_snapshot("dim_payment_type", b.dimension.coalesce(1), keep=spec_columns("dim_payment_type"))
+        return written.count() - before, 0, 0
 
     def sellers() -> tuple[int, int, int]:
         old = wh.read("dim_seller") if wh.has("dim_seller") else None
+        before = old.count() if old is not None else 0
         b = build_dim_seller(staging["sellers"], old)
-        _, m = wh.write_snapshot(
-            "dim_seller", b.dimension, sort_by=["seller_id"], metrics=_new_rows(), keep=spec_columns("dim_seller")
-        )
-        inserted = m["new"]
+        written, _ = wh.write_snapshot("dim_seller", b.dimension, sort_by=["seller_id"], keep=spec_columns("dim_seller"))
+        inserted = written.count() - before
         seen = on_day("sellers").select("seller_id", "file_date").distinct().count()
         return inserted, 0, seen - inserted
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ROOT_CONF = "spark.starweave.root"
@@ -117,33 +117,50 @@ class Warehouse:
         """Write ``df`` as the next snapshot of ``table``.
 
         Returns the snapshot read back and the ``metrics`` (aggregate columns)
-        observed on the rows while they were written, so counting them takes no
-        extra pass. ``keep`` names the columns written, when the metrics need
-        more than that.
+        evaluated over the written rows (a count reads only file footers).
+        ``keep`` names the columns written when ``df`` carries more.
         """
         versions = self.versions(table)
         nxt = int(versions[-1][1:]) + 1 if versions else 1
         path = f"{self.path(table)}/v{nxt:06d}"
-        values = _write_observed(
-            df, sort_by, metrics, lambda out: out.write.mode("errorifexists").parquet(path), keep
-        )
-        return self.spark.read.parquet(path), values
+        out = df.select(*keep) if keep else df
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        out.write.mode("errorifexists").parquet(path)
+        written = self.spark.read.parquet(path)
+        return written, _metrics(written, metrics)
 
     # append tables -----------------------------------------------------------
-    def append(self, table: str, df: DataFrame, metrics: dict[str, Column] | None = None) -> dict:
-        """Append rows; returns the observed ``metrics``."""
-        return _write_observed(df, None, metrics, lambda out: out.write.mode("append").parquet(self.path(table)))
-
-
-def _write_observed(df: DataFrame, sort_by, metrics, write, keep=None) -> dict:
-    out = df
-    obs = None
-    if metrics:
-        obs = Observation()
-        out = out.observe(obs, *[c.alias(n) for n, c in metrics.items()])
-    if keep:
-        out = out.select(*keep)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    write(out)
-    return dict(obs.get) if obs is not None else {}
+    def append(self, table: str, df: DataFrame) -> None:
+        """Append rows to an append-only table."""
+        df.write.mode("append").parquet(self.path(table))
+
+    def count(self, table: str) -> int:
+        """Rows of a table (0 when it does not exist); answered from file footers."""
+        return self.read(table).count() if self.has(table) else 0
+
+
+def _metrics(df: DataFrame, metrics: dict[str, Column] | None) -> dict:
+    if not metrics:
+        return {}
+    row = df.agg(*[c.alias(n) for n, c in metrics.items()]).first()
+    return {n: row[n] for n in metrics}
+
+
+def create_star_schema(wh: Warehouse, tables=None) -> list[str]:
+    """Create every warehouse table that does not exist yet, empty, with its declared
+    columns; existing tables are left as they are, so this is safe to repeat.
+    Returns the tables created."""
+    from starweave.specs import WAREHOUSE_SPECS, spec_schema
+
+    created = []
+    for table in tables or WAREHOUSE_SPECS:
+        if wh.has(table):
+            continue
+        empty = wh.spark.createDataFrame([], spec_schema(table))
+        if table in ("fact_orders", "fact_returns", "etl_audit_log"):
+            empty.write.mode("append").parquet(wh.path(table))
+        else:
+            wh.write_snapshot(table, empty)
+        created.append(table)
+    return created

@@ -17,3 +17,14 @@ def test_defaults_explicit_nulls_and_rejects(spark):
     assert {r.etl_loaded_at for r in ok.collect()} == {T0}
     ok2, _ = conform(rows, "fact_returns", T0)
     assert {r.order_id: r.cancellation_reason for r in ok2.collect()} == {"o1": None, "o3": None}
+
+
+def test_create_star_schema_is_repeatable(spark):
+    from starweave.plans.storage import Warehouse, create_star_schema, new_run_dir
+    from starweave.specs import WAREHOUSE_SPECS
+
+    wh = Warehouse(spark, new_run_dir(spark, "test-schema"))
+    assert sorted(create_star_schema(wh)) == sorted(WAREHOUSE_SPECS)
+    assert create_star_schema(wh) == []
+    assert wh.read("dim_customer").columns == [c.name for c in WAREHOUSE_SPECS["dim_customer"]]
+    assert wh.read("fact_orders").count() == 0
