@@ -2,9 +2,9 @@
 
 A global ``row_number()`` window runs in one task, and
 ``monotonically_increasing_id`` has gaps and depends on the partitioning. Instead
-the rows are range-partitioned and sorted on a total order, positions are fixed by
-a reliable checkpoint (so a recomputed task cannot renumber them), and each
-partition adds the row count of the partitions before it. The per-partition
+the rows are range-partitioned and sorted on a total order, their positions are
+written once to the shared work folder (so a recomputed task cannot renumber
+them), and each partition adds the row count of the partitions before it. The per-partition
 counts are one row per partition, so broadcasting them is bounded by the
 partition count, not by the data.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.plans.storage import ensure_checkpoint_dir
+from starweave.plans.storage import materialize
 
 
 def assign_keys(
@@ -32,14 +32,16 @@ def assign_keys(
     result does not depend on the partitioning and no range partition holds a
     run of equal sort keys.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     cols = list(df.columns)
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.select(
-        *cols,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_pos"),
-    ).checkpoint(eager=True)
+    tagged = materialize(
+        ordered.select(
+            *cols,
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_pos"),
+        ),
+        "keys",
+    )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -2,8 +2,9 @@
 
 Both run the same six steps in order (calendar, payment types, sellers,
 customers, products, facts). Each step writes its table before the next step
-reads it, then appends its audit row. A failing step appends a 'failed' row and
-re-raises, leaving earlier tables loaded.
+reads it and records one audit row; the rows are appended in load order. A
+failing step records a 'failed' row and re-raises, leaving earlier tables
+loaded and audited.
 
 * Full load (``day=None``): every feed row is the batch; on an empty warehouse
   the Type 2 dimensions are built with each extract day as a change batch.
@@ -43,7 +44,7 @@ from starweave.operators.facts import (
 from starweave.operators.keys import max_key
 from starweave.operators.scd2 import snapshot_counts
 from starweave.plans.audit import AuditEntry, append_audit, audited_complete, batch_rows, next_log_id
-from starweave.plans.storage import Warehouse, ensure_checkpoint_dir
+from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize
 from starweave.sources.raw import Feeds
 from starweave.specs import LOAD_ORDER, spec_schema
 
@@ -143,14 +144,17 @@ def load_batch(
         extract = fact_extract(
             staging["shop_orders"], staging["order_items"], staging["order_payments"], staging["order_reviews"]
         )
-        classified = resolve_extract(
-            new_lines_only(extract, existing),
-            wh.read("dim_date"),
-            wh.read("dim_customer"),
-            wh.read("dim_product"),
-            wh.read("dim_seller"),
-            wh.read("dim_payment_type"),
-        ).checkpoint(eager=True)
+        classified = materialize(
+            resolve_extract(
+                new_lines_only(extract, existing),
+                wh.read("dim_date"),
+                wh.read("dim_customer"),
+                wh.read("dim_product"),
+                wh.read("dim_seller"),
+                wh.read("dim_payment_type"),
+            ),
+            "fact-lines",
+        )
         wh.append(QUARANTINE_TABLE, quarantine_rows(classified, batch_id))
         start = max_key(existing, "order_key") if existing is not None else 0
         rows = fact_rows(classified.where(F.col("outcome") == "loaded"), batch_id, loaded_at, start)
@@ -167,16 +171,21 @@ def load_batch(
         "dim_product": products,
         "fact_orders": facts,
     }
-    log_id = next_log_id(wh)
+    # One audit row per table, in load order; they are appended together once the
+    # last table is written (or when a step fails, with the failed row last), so a
+    # load costs one small audit write rather than six.
+    entries: list[AuditEntry] = []
     for table in LOAD_ORDER:
         started = time.monotonic()
         try:
             ins, upd, skip = steps[table]()
             log.info("%s %s: %.1fs", batch_id, table, time.monotonic() - started)
         except Exception as exc:
-            append_audit(wh, [AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)[:500])], log_id)
+            entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)[:500]))
+            append_audit(wh, entries, next_log_id(wh))
             raise
-        log_id = append_audit(wh, [AuditEntry(batch_id, table, loaded_at, ins, upd, skip)], log_id)
+        entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip))
+    append_audit(wh, entries, next_log_id(wh))
     return batch_rows(wh, batch_id)
 
 

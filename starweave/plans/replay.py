@@ -47,7 +47,7 @@ from starweave.operators.keys import assign_keys, max_key
 from starweave.operators.reduce import latest_per_key
 from starweave.plans.audit import AUDIT_TABLE, AuditEntry, append_audit, audit_log, next_log_id
 from starweave.plans.load import QUARANTINE_TABLE
-from starweave.plans.storage import Warehouse, ensure_checkpoint_dir
+from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize
 from starweave.sources.raw import Feeds, extract_days
 from starweave.specs import CALENDAR_END, CALENDAR_START, LOAD_ORDER
 
@@ -182,7 +182,7 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     loaded, quarantined, fact_counts = _resolve_lines(
         staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table
     )
-    loaded = loaded.checkpoint(eager=True)
+    loaded = materialize(loaded, "replay-lines")
     wh.append(QUARANTINE_TABLE, quarantined)
     start = max_key(old_fact, "order_key") if old_fact is not None else 0
     keyed = assign_keys(loaded, ["_load_day", *LINE_KEY], "order_key", start, "long")
@@ -298,7 +298,7 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
         (cust_ok & prod_ok).alias("_resolved"),
         reason.alias("reason"),
     )
-    state = state.checkpoint(eager=True)
+    state = materialize(state, "replay-state")
     loadable = state.where(F.col("_resolved") & (F.col("reason") == ""))
     load_day = loadable.groupBy(*LINE_KEY).agg(F.min("_cd").alias("_load_day"))
     chosen = loadable.join(load_day, LINE_KEY).where(F.col("_cd") == F.col("_load_day"))

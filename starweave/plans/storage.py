@@ -53,6 +53,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame, label: str = "scratch") -> DataFrame:
+    """Write ``df`` once to a new folder under the shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but the plan runs once (a
+    DataFrame checkpoint of an unpersisted plan computes it twice) and later
+    reads get Parquet column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"scratch/{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(ROOT_CONF, None)
     if root:
