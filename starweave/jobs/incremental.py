@@ -18,10 +18,11 @@ from starweave.jobs.common import (
 )
 from starweave.operators import reports as R
 from starweave.operators.facts import fact_returns
-from starweave.plans.audit import AuditEntry, append_audit, audit_log, batch_rows
+from starweave.plans.audit import AuditEntry, append_audit, audit_log, batch_rows, run_note
 from starweave.plans.load import incremental_load as apply_day
 from starweave.plans.load import warehouse_load as full_load
 from starweave.plans.replay import replay_days
+from starweave.plans.storage import new_run_id
 from starweave.sources.raw import Feeds, extract_days
 
 LAST_BATCH_ID = "batch_last"
@@ -75,9 +76,12 @@ def fact_returns_load(spark: SparkSession, raw_dir: str, loaded_at: dt.datetime
     """Append the returns fact (cancelled lines of the full load) and audit it."""
     wh = full_warehouse(spark, raw_dir)
     existing = wh.read("fact_returns") if wh.has("fact_returns") else None
-    before = wh.count("fact_returns")
-    wh.append("fact_returns", fact_returns(wh.read("fact_orders"), loaded_at, existing))
-    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, wh.count("fact_returns") - before, 0, 0)])
+    run_id = new_run_id(RETURNS_BATCH_ID)
+    rows = fact_returns(wh.read("fact_orders"), loaded_at, existing)
+    wh.append("fact_returns", rows, run_id)
+    added = wh.spark.read.parquet(f"{wh.path('fact_returns')}/load_run={run_id}").count()
+    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, added, 0, 0, notes=run_note(run_id))])
+    wh.commit(run_id)
     return wh.read("fact_returns")
 
 

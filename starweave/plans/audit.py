@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,6 +64,31 @@ def append_audit(wh: Warehouse, entries: list[AuditEntry], first_id: int | None
     return start + len(rows) + 1
 
 
+RUN_NOTE = re.compile(r"run=([A-Za-z0-9_.-]+)")
+
+
+def run_note(run_id: str) -> str:
+    return f"run={run_id}"
+
+
+def recover_commits(wh: Warehouse) -> list[str]:
+    """Commit every run that the audit log records as complete but that has no
+    commit marker (a load stopped between its audit rows and its marker).
+
+    The audit append is the point of no return; the marker only makes the
+    appended rows visible, so finishing it is always safe. Returns the runs
+    committed now.
+    """
+    if not wh.has(AUDIT_TABLE):
+        return []
+    notes = audit_log(wh).where((F.col("status") == "success") & F.col("notes").contains("run=")).select("notes")
+    recorded = {m.group(1) for r in notes.distinct().collect() for m in [RUN_NOTE.search(r["notes"] or "")] if m}
+    missing = sorted(recorded - set(wh.committed_runs()))
+    for run in missing:
+        wh.commit(run)
+    return missing
+
+
 def batch_rows(wh: Warehouse, batch_id: str) -> DataFrame:
     """Audit rows of one batch in append order, with the reported columns."""
     return audit_log(wh).where(F.col("batch_id") == batch_id).orderBy("log_id").select(*AUDIT_COLUMNS)

@@ -43,8 +43,16 @@ from starweave.operators.facts import (
 )
 from starweave.operators.keys import max_key
 from starweave.operators.scd2 import snapshot_counts
-from starweave.plans.audit import AuditEntry, append_audit, audited_complete, batch_rows, next_log_id
-from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize
+from starweave.plans.audit import (
+    AuditEntry,
+    append_audit,
+    audited_complete,
+    batch_rows,
+    next_log_id,
+    recover_commits,
+    run_note,
+)
+from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds
 from starweave.specs import LOAD_ORDER, spec_schema
 
@@ -93,6 +101,7 @@ def load_batch(
     that day. A batch already audited as complete is not applied again.
     """
     ensure_checkpoint_dir(wh.spark)
+    recover_commits(wh)
     if audited_complete(wh, batch_id, len(LOAD_ORDER)):
         return batch_rows(wh, batch_id)
     if day is not None:
@@ -155,10 +164,10 @@ def load_batch(
             ),
             "fact-lines",
         )
-        wh.append(QUARANTINE_TABLE, quarantine_rows(classified, batch_id))
+        wh.append(QUARANTINE_TABLE, quarantine_rows(classified, batch_id), run_id)
         start = max_key(existing, "order_key") if existing is not None else 0
         rows = fact_rows(classified.where(F.col("outcome") == "loaded"), batch_id, loaded_at, start)
-        wh.append("fact_orders", rows.sortWithinPartitions(*LINE_KEY))
+        wh.append("fact_orders", rows.sortWithinPartitions(*LINE_KEY), run_id)
         counts = {r[0]: r[1] for r in classified.groupBy("outcome").count().collect()}
         loaded = counts.get("loaded", 0)
         return loaded, 0, counts.get("dropped", 0) + counts.get("quarantined", 0)
@@ -173,7 +182,10 @@ def load_batch(
     }
     # One audit row per table, in load order; they are appended together once the
     # last table is written (or when a step fails, with the failed row last), so a
-    # load costs one small audit write rather than six.
+    # load costs one small audit write rather than six. The fact rows of this run
+    # become visible when the run commits, right after its audit rows; a load
+    # stopped in between is committed by the next one (recover_commits).
+    run_id = new_run_id(batch_id)
     entries: list[AuditEntry] = []
     for table in LOAD_ORDER:
         started = time.monotonic()
@@ -184,8 +196,10 @@ def load_batch(
             entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)[:500]))
             append_audit(wh, entries, next_log_id(wh))
             raise
-        entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip))
+        note = run_note(run_id) if table == "fact_orders" else None
+        entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip, notes=note))
     append_audit(wh, entries, next_log_id(wh))
+    wh.commit(run_id)
     return batch_rows(wh, batch_id)
 
 

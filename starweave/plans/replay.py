@@ -17,9 +17,10 @@ fact rows and the same per-day audit rows with a handful of distributed joins:
   order's and line's rows, payments and reviews filed up to it, and the
   dimension versions valid on it.
 * **Audit and restart.** Every day gets its six audit rows, appended once the
-  run's tables are written. A restart resumes after the last day audited as
-  complete: dimension snapshots are pinned in the audit notes and fact rows of
-  unaudited days are ignored, so an interrupted run leaves no trace.
+  run's tables are written and its appended rows committed. A restart resumes
+  after the last day audited as complete: dimension snapshots are pinned in the
+  audit notes and rows appended by a run that never committed are never read,
+  so an interrupted run leaves no trace.
 
 Candidate days per line are bounded by how often the line and its order were
 re-sent (exact copies are removed first), so the as-of joins grow with the data,
@@ -45,9 +46,17 @@ from starweave.operators.dimensions import (
 from starweave.operators.facts import LINE_KEY, bounded_broadcast
 from starweave.operators.keys import assign_keys, max_key
 from starweave.operators.reduce import latest_per_key
-from starweave.plans.audit import AUDIT_TABLE, AuditEntry, append_audit, audit_log, next_log_id
-from starweave.plans.load import QUARANTINE_TABLE
-from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize
+from starweave.plans.audit import (
+    AUDIT_TABLE,
+    AuditEntry,
+    append_audit,
+    audit_log,
+    next_log_id,
+    recover_commits,
+    run_note,
+)
+from starweave.plans.load import QUARANTINE_TABLE, LoadRejected
+from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds, extract_days
 from starweave.specs import CALENDAR_END, CALENDAR_START, LOAD_ORDER
 
@@ -68,9 +77,19 @@ def applied_days(wh: Warehouse) -> list[dt.date]:
 
 
 def _pinned_snapshot(wh: Warehouse, table: str, day: dt.date | None) -> DataFrame | None:
-    """The dimension snapshot written by the run that completed ``day``."""
-    if day is None or not wh.has(table):
+    """The dimension snapshot written by the run that completed ``day``.
+
+    Without a completed day, the newest snapshot counts only if some load of the
+    table was audited as successful (a full load, say); snapshots left by an
+    interrupted first run are ignored.
+    """
+    if not wh.has(table):
         return None
+    if day is None:
+        if not wh.has(AUDIT_TABLE):
+            return None
+        done = audit_log(wh).where((F.col("table_name") == f"dw.{table}") & (F.col("status") == "success"))
+        return wh.read(table) if done.limit(1).count() else None
     row = (
         audit_log(wh)
         .where((F.col("batch_id") == batch_label(day)) & (F.col("table_name") == f"dw.{table}"))
@@ -83,15 +102,6 @@ def _pinned_snapshot(wh: Warehouse, table: str, day: dt.date | None) -> DataFram
     return wh.spark.read.parquet(f"{wh.path(table)}/{m.group(1)}")
 
 
-def _committed(wh: Warehouse, table: str, batch_col: str) -> DataFrame | None:
-    """Rows of an append table that belong to days audited as complete."""
-    if not wh.has(table):
-        return None
-    df = wh.read(table)
-    done = audit_log(wh).where(F.col("status") == "success").select(F.col("batch_id").alias(batch_col)).distinct()
-    return df.join(F.broadcast(done), batch_col, "left_semi")
-
-
 def _latest_as_of(rows: DataFrame, keys: list[str], probe_day: str = "_cd") -> DataFrame:
     """Per (keys, probe day): the row with the greatest file_date on or before the day."""
     return latest_per_key(rows.where(F.col("file_date") <= F.col(probe_day)), [*keys, probe_day])
@@ -106,6 +116,7 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     """
     spark = wh.spark
     ensure_checkpoint_dir(spark)
+    recover_commits(wh)
     done = applied_days(wh)
     last = done[-1] if done else None
     days_df = extract_days(feeds)
@@ -120,6 +131,14 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     staging = feeds.filed_through(final)
     fresh = {n: staging[n].where(F.col("file_date") >= F.lit(first)) for n in ("shop_customers", "products", "sellers")}
 
+    # a day older than the newest version is rejected before anything is written
+    old_cust = _pinned_snapshot(wh, "dim_customer", last)
+    old_prod = _pinned_snapshot(wh, "dim_product", last)
+    newest = [d.agg(F.max("effective_date")).first()[0] for d in (old_cust, old_prod) if d is not None]
+    newest = [d for d in newest if d is not None]
+    if newest and first < max(newest):
+        raise LoadRejected(f"extract day {first} is older than the newest version ({max(newest)})")
+
     # ---- calendar (reported on the first day when this run creates it) -------------------
     calendar_rows = 0
     if not wh.has("dim_date"):
@@ -162,10 +181,8 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     )
 
     # ---- Type 2 dimensions: all days merged in one pass ----------------------------------
-    old_cust = _pinned_snapshot(wh, "dim_customer", last)
     cust = build_dim_customer(fresh["shop_customers"], staging["geolocation"], old_cust)
     cust_dim, _ = wh.write_snapshot("dim_customer", cust.dimension, sort_by=["customer_id"])
-    old_prod = _pinned_snapshot(wh, "dim_product", last)
     prod = build_dim_product(fresh["products"], staging["category_translation"], old_prod)
     prod_dim, _ = wh.write_snapshot("dim_product", prod.dimension, sort_by=["product_id"])
 
@@ -177,13 +194,14 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     cust_counts, prod_counts = scd2_counts(cust.outcomes), scd2_counts(prod.outcomes)
 
     # ---- facts ----------------------------------------------------------------------------
-    old_fact = _committed(wh, "fact_orders", "etl_batch_id")
+    old_fact = wh.read("fact_orders") if wh.has("fact_orders") else None
+    run_id = new_run_id(f"replay-{first:%Y%m%d}-{final:%Y%m%d}")
     day_table = spark.createDataFrame([(d,) for d in days], "day date")
     loaded, quarantined, fact_counts = _resolve_lines(
         staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table
     )
     loaded = materialize(loaded, "replay-lines")
-    wh.append(QUARANTINE_TABLE, quarantined)
+    wh.append(QUARANTINE_TABLE, quarantined, run_id)
     start = max_key(old_fact, "order_key") if old_fact is not None else 0
     keyed = assign_keys(loaded, ["_load_day", *LINE_KEY], "order_key", start, "long")
     rows = conform_to(
@@ -192,7 +210,7 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
         .withColumn("etl_loaded_at", F.col("_load_day").cast("timestamp_ntz"))
         .withColumn("payment_value", F.col("payment_value").cast("decimal(10,2)")),
     )
-    wh.append("fact_orders", rows.sortWithinPartitions(*LINE_KEY))
+    wh.append("fact_orders", rows.sortWithinPartitions(*LINE_KEY), run_id)
 
     # ---- audit: six rows per day, appended last (the commit point) ---------------------------
     counts = {
@@ -219,9 +237,10 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     for d in days:
         for table in LOAD_ORDER:
             ins, upd, skip = per_day.get(table, {}).get(d, (0, 0, 0))
-            note = f"snapshot={notes[table]}" if table in notes else None
+            note = f"snapshot={notes[table]}" if table in notes else run_note(run_id) if table == "fact_orders" else None
             entries.append(AuditEntry(batch_label(d), table, midnight(d), ins, upd, skip, notes=note))
     append_audit(wh, entries, next_log_id(wh))
+    wh.commit(run_id)
     return days
 
 

@@ -17,9 +17,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROOT_CONF = "spark.starweave.root"
+RUN_COLUMN = "load_run"
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -78,6 +80,10 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run_id(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 class Warehouse:
     """Tables of one warehouse under ``root``.
 
@@ -104,15 +110,48 @@ class Warehouse:
     def has(self, table: str) -> bool:
         if self.versions(table):
             return True
+        if self._runs_of(table):
+            return True
         return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The newest snapshot, or the committed rows of an append table."""
         versions = self.versions(table)
-        path = f"{self.path(table)}/{versions[-1]}" if versions else self.path(table)
+        if versions:
+            return self._reader(schema).parquet(f"{self.path(table)}/{versions[-1]}")
+        runs = self._runs_of(table)
+        if runs:
+            df = self._reader(schema, with_run=True).parquet(self.path(table))
+            return df.where(F.col(RUN_COLUMN).isin(*runs)).drop(RUN_COLUMN)
+        return self._reader(schema).parquet(self.path(table))
+
+    def _reader(self, schema, with_run: bool = False):
         reader = self.spark.read
         if schema is not None:
+            if with_run:
+                schema = T.StructType([*schema.fields, T.StructField(RUN_COLUMN, T.StringType())])
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader
+
+    def _runs_of(self, table: str) -> list[str]:
+        """Committed runs that appended to ``table``."""
+        prefix = f"{RUN_COLUMN}="
+        folders = [d[len(prefix):] for d in list_dirs(self.spark, self.path(table)) if d.startswith(prefix)]
+        if not folders:
+            return []
+        done = set(self.committed_runs())
+        return [r for r in folders if r in done]
+
+    def committed_runs(self) -> list[str]:
+        fs, p = _jpath(self.spark, f"{self.root}/_commits")
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+    def commit(self, run_id: str) -> None:
+        """Make the rows appended by ``run_id`` visible (an empty marker file)."""
+        fs, p = _jpath(self.spark, f"{self.root}/_commits/{run_id}")
+        fs.create(p, True).close()
 
     def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
         if self.has(table):
@@ -144,9 +183,18 @@ class Warehouse:
         return written, _metrics(written, metrics)
 
     # append tables -----------------------------------------------------------
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to an append-only table."""
-        df.write.mode("append").parquet(self.path(table))
+    def append(self, table: str, df: DataFrame, run_id: str | None = None) -> None:
+        """Append rows to an append-only table.
+
+        With ``run_id`` the rows go to that run's own folder (rewritten if the run
+        is retried) and stay invisible to readers until ``commit(run_id)``; rows
+        of a run that never committed, such as one cut short by a lost executor,
+        are never read.
+        """
+        if run_id is None:
+            df.write.mode("append").parquet(self.path(table))
+        else:
+            df.write.mode("overwrite").parquet(f"{self.path(table)}/{RUN_COLUMN}={run_id}")
 
     def count(self, table: str) -> int:
         """Rows of a table (0 when it does not exist); answered from file footers."""
@@ -171,8 +219,12 @@ def create_star_schema(wh: Warehouse, tables=None) -> list[str]:
         if wh.has(table):
             continue
         empty = wh.spark.createDataFrame([], spec_schema(table))
-        if table in ("fact_orders", "fact_returns", "etl_audit_log"):
-            empty.write.mode("append").parquet(wh.path(table))
+        if table == "etl_audit_log":
+            wh.append(table, empty)
+        elif table in ("fact_orders", "fact_returns"):
+            run = new_run_id("create")
+            wh.append(table, empty, run)
+            wh.commit(run)
         else:
             wh.write_snapshot(table, empty)
         created.append(table)

@@ -103,3 +103,36 @@ def test_incremental_load_is_idempotent_and_ordered(spark, small_dir):
     assert wh.read("dim_customer").count() == dims
     with pytest.raises(LoadRejected):
         incremental_load(f, wh, days[0], "batch_old", midnight(days[0]))
+
+
+def test_replay_restart_after_interrupted_run(spark, small_dir, monkeypatch):
+    import starweave.plans.replay as replay_module
+
+    f = Feeds.read(spark, small_dir)
+    days = sorted(r[0] for r in extract_days(f).collect())
+    mid = days[len(days) // 3]
+    clean = Warehouse(spark, new_run_dir(spark, "test-restart"))
+    replay_days(f, clean)
+
+    wh = Warehouse(spark, new_run_dir(spark, "test-restart"))
+    replay_days(f, wh, through=mid)
+    real_append = replay_module.append_audit
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("executor lost before the audit rows were written")
+
+    monkeypatch.setattr(replay_module, "append_audit", crash)
+    with pytest.raises(RuntimeError):
+        replay_days(f, wh)  # tables written, audit (the commit point) never appended
+    monkeypatch.setattr(replay_module, "append_audit", real_append)
+    replay_days(f, wh)  # resumes after the last audited day
+    assert _facts(wh) == _facts(clean)
+    assert _audit(wh) == _audit(clean)
+
+
+def test_replay_rejects_days_older_than_a_full_load(spark, small_dir):
+    f = Feeds.read(spark, small_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "test-reject"))
+    warehouse_load(f, wh, "batch_full", dt.datetime(2019, 2, 1))
+    with pytest.raises(LoadRejected):
+        replay_days(f, wh)
