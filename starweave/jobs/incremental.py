@@ -18,7 +18,7 @@ from starweave.jobs.common import (
 )
 from starweave.operators import reports as R
 from starweave.operators.facts import fact_returns
-from starweave.plans.audit import AuditEntry, append_audit, audit_log, batch_rows, run_note
+from starweave.plans.audit import AuditEntry, append_audit, audit_log, batch_rows, record_load
 from starweave.plans.load import incremental_load as apply_day
 from starweave.plans.load import warehouse_load as full_load
 from starweave.plans.replay import replay_days
@@ -80,7 +80,8 @@ def fact_returns_load(spark: SparkSession, raw_dir: str, loaded_at: dt.datetime
     rows = fact_returns(wh.read("fact_orders"), loaded_at, existing)
     wh.append("fact_returns", rows, run_id)
     added = wh.spark.read.parquet(f"{wh.path('fact_returns')}/load_run={run_id}").count()
-    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, added, 0, 0, notes=run_note(run_id))])
+    record_load(wh, [(RETURNS_BATCH_ID, "fact_returns", run_id, None)])
+    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, added, 0, 0)])
     wh.commit(run_id)
     return wh.read("fact_returns")
 

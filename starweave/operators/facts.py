@@ -47,12 +47,30 @@ def latest_lines(items: DataFrame) -> DataFrame:
     )
 
 
-def fact_extract(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_extract(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    loaded: DataFrame | None = None,
+) -> DataFrame:
     """One row per order line with dates, lateness and the order's payment and review.
 
     Lines without an order and orders without lines give no row. Lateness is the
     delivered date minus the estimated date, NULL when either is missing.
+
+    ``loaded`` (rows with ``order_id`` and ``order_item_id``, e.g. the fact)
+    removes lines already loaded before anything else is joined; the order,
+    payment and review feeds are then cut to the orders still pending, so an
+    incremental load shuffles the pending lines rather than all history.
     """
+    lines = latest_lines(items).drop("file_date")
+    if loaded is not None:
+        lines = lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti")
+        pending = lines.select("order_id").distinct()
+        orders = orders.join(pending, "order_id", "left_semi")
+        payments = payments.join(pending, "order_id", "left_semi")
+        reviews = reviews.join(pending, "order_id", "left_semi")
     o = latest_orders(orders).select(
         "order_id",
         "customer_id",
@@ -61,7 +79,6 @@ def fact_extract(orders: DataFrame, items: DataFrame, payments: DataFrame, revie
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    lines = latest_lines(items).drop("file_date")
     x = lines.join(o, "order_id").join(payment_rollup(payments).drop("payments"), "order_id", "left")
     x = x.join(review_rollup(reviews).drop("reviews"), "order_id", "left")
     return x.select(
@@ -182,13 +199,6 @@ def quarantine_rows(classified: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def new_lines_only(lines: DataFrame, fact: DataFrame | None) -> DataFrame:
-    """Lines whose (order_id, order_item_id) is not yet in the fact."""
-    if fact is None:
-        return lines
-    return lines.join(fact.select(*LINE_KEY), LINE_KEY, "left_anti")
-
-
 def fact_returns(fact: DataFrame, loaded_at: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
     """One returns row per fact line whose order status is exactly 'canceled'.
 

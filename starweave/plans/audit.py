@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,25 +63,41 @@ def append_audit(wh: Warehouse, entries: list[AuditEntry], first_id: int | None
     return start + len(rows) + 1
 
 
-RUN_NOTE = re.compile(r"run=([A-Za-z0-9_.-]+)")
+LOAD_LOG = "load_log"
+LOAD_LOG_SCHEMA = "batch_id string, table_name string, run_id string, snapshot string"
 
 
-def run_note(run_id: str) -> str:
-    return f"run={run_id}"
+def load_log(wh: Warehouse) -> DataFrame:
+    """Bookkeeping of loads: which run appended a batch's rows to a table, and
+    which dimension snapshot a batch left behind."""
+    if not wh.has(LOAD_LOG):
+        return wh.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    return wh.read(LOAD_LOG)
+
+
+def record_load(wh: Warehouse, rows: list[tuple[str, str, str | None, str | None]]) -> None:
+    """Append (batch_id, table_name, run_id, snapshot) rows; written before the
+    audit rows, so a record counts only once its batch is audited."""
+    if rows:
+        wh.append(LOAD_LOG, wh.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1))
 
 
 def recover_commits(wh: Warehouse) -> list[str]:
-    """Commit every run that the audit log records as complete but that has no
-    commit marker (a load stopped between its audit rows and its marker).
+    """Commit every run whose batch the audit log records as a success for the
+    run's table but that has no commit marker (a load stopped between its audit
+    rows and its marker).
 
     The audit append is the point of no return; the marker only makes the
     appended rows visible, so finishing it is always safe. Returns the runs
     committed now.
     """
-    if not wh.has(AUDIT_TABLE):
+    if not (wh.has(AUDIT_TABLE) and wh.has(LOAD_LOG)):
         return []
-    notes = audit_log(wh).where((F.col("status") == "success") & F.col("notes").contains("run=")).select("notes")
-    recorded = {m.group(1) for r in notes.distinct().collect() for m in [RUN_NOTE.search(r["notes"] or "")] if m}
+    runs = load_log(wh).where(F.col("run_id").isNotNull()).select(
+        "batch_id", F.concat(F.lit(AUDIT_SCHEMA_PREFIX), F.col("table_name")).alias("table_name"), "run_id"
+    )
+    audited = audit_log(wh).where(F.col("status") == "success").select("batch_id", "table_name").distinct()
+    recorded = {r["run_id"] for r in runs.join(audited, ["batch_id", "table_name"], "left_semi").select("run_id").distinct().collect()}
     missing = sorted(recorded - set(wh.committed_runs()))
     for run in missing:
         wh.commit(run)

@@ -37,7 +37,6 @@ from starweave.operators.facts import (
     LINE_KEY,
     fact_extract,
     fact_rows,
-    new_lines_only,
     quarantine_rows,
     resolve_extract,
 )
@@ -49,8 +48,8 @@ from starweave.plans.audit import (
     audited_complete,
     batch_rows,
     next_log_id,
+    record_load,
     recover_commits,
-    run_note,
 )
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds
@@ -151,11 +150,15 @@ def load_batch(
     def facts() -> tuple[int, int, int]:
         existing = wh.read("fact_orders") if wh.has("fact_orders") else None
         extract = fact_extract(
-            staging["shop_orders"], staging["order_items"], staging["order_payments"], staging["order_reviews"]
+            staging["shop_orders"],
+            staging["order_items"],
+            staging["order_payments"],
+            staging["order_reviews"],
+            loaded=existing,
         )
         classified = materialize(
             resolve_extract(
-                new_lines_only(extract, existing),
+                extract,
                 wh.read("dim_date"),
                 wh.read("dim_customer"),
                 wh.read("dim_product"),
@@ -196,8 +199,8 @@ def load_batch(
             entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)[:500]))
             append_audit(wh, entries, next_log_id(wh))
             raise
-        note = run_note(run_id) if table == "fact_orders" else None
-        entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip, notes=note))
+        entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip))
+    record_load(wh, [(batch_id, "fact_orders", run_id, None), (batch_id, QUARANTINE_TABLE, run_id, None)])
     append_audit(wh, entries, next_log_id(wh))
     wh.commit(run_id)
     return batch_rows(wh, batch_id)

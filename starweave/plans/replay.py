@@ -18,8 +18,8 @@ fact rows and the same per-day audit rows with a handful of distributed joins:
   dimension versions valid on it.
 * **Audit and restart.** Every day gets its six audit rows, appended once the
   run's tables are written and its appended rows committed. A restart resumes
-  after the last day audited as complete: dimension snapshots are pinned in the
-  audit notes and rows appended by a run that never committed are never read,
+  after the last day audited as complete: dimension snapshots are pinned in a
+  small load log and rows appended by a run that never committed are never read,
   so an interrupted run leaves no trace.
 
 Candidate days per line are bounded by how often the line and its order were
@@ -30,7 +30,6 @@ not with the number of days.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,16 +50,16 @@ from starweave.plans.audit import (
     AuditEntry,
     append_audit,
     audit_log,
+    load_log,
     next_log_id,
+    record_load,
     recover_commits,
-    run_note,
 )
 from starweave.plans.load import QUARANTINE_TABLE, LoadRejected
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds, extract_days
 from starweave.specs import CALENDAR_END, CALENDAR_START, LOAD_ORDER
 
-SNAPSHOT_NOTE = re.compile(r"snapshot=(v\d+)")
 REPLAY_PREFIX = "batch_"
 DAY_BATCH = "^batch_[0-9]{8}$"
 
@@ -91,15 +90,14 @@ def _pinned_snapshot(wh: Warehouse, table: str, day: dt.date | None) -> DataFram
         done = audit_log(wh).where((F.col("table_name") == f"dw.{table}") & (F.col("status") == "success"))
         return wh.read(table) if done.limit(1).count() else None
     row = (
-        audit_log(wh)
-        .where((F.col("batch_id") == batch_label(day)) & (F.col("table_name") == f"dw.{table}"))
-        .select("notes")
+        load_log(wh)
+        .where((F.col("batch_id") == batch_label(day)) & (F.col("table_name") == table) & F.col("snapshot").isNotNull())
+        .select("snapshot")
         .first()
     )
-    m = SNAPSHOT_NOTE.search(row["notes"] or "") if row else None
-    if not m:
+    if row is None:
         return wh.read(table)
-    return wh.spark.read.parquet(f"{wh.path(table)}/{m.group(1)}")
+    return wh.spark.read.parquet(f"{wh.path(table)}/{row['snapshot']}")
 
 
 def _latest_as_of(rows: DataFrame, keys: list[str], probe_day: str = "_cd") -> DataFrame:
@@ -232,13 +230,16 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
             )
             for r in df.where(F.col("day").between(F.lit(first), F.lit(final))).collect()
         }
-    notes = {t: wh.versions(t)[-1] for t in ("dim_payment_type", "dim_seller", "dim_customer", "dim_product")}
-    entries = []
+    pins = {t: wh.versions(t)[-1] for t in ("dim_payment_type", "dim_seller", "dim_customer", "dim_product")}
+    entries, records = [], []
     for d in days:
+        label = batch_label(d)
         for table in LOAD_ORDER:
             ins, upd, skip = per_day.get(table, {}).get(d, (0, 0, 0))
-            note = f"snapshot={notes[table]}" if table in notes else run_note(run_id) if table == "fact_orders" else None
-            entries.append(AuditEntry(batch_label(d), table, midnight(d), ins, upd, skip, notes=note))
+            entries.append(AuditEntry(label, table, midnight(d), ins, upd, skip))
+        records += [(label, t, None, v) for t, v in pins.items()]
+        records += [(label, "fact_orders", run_id, None), (label, QUARANTINE_TABLE, run_id, None)]
+    record_load(wh, records)
     append_audit(wh, entries, next_log_id(wh))
     wh.commit(run_id)
     return days
