@@ -16,7 +16,9 @@ WITH rows AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY file_date, customer_id, row_hash) AS INTEGER) AS customer_key,
        customer_id, customer_city, customer_state, customer_zip_code,
-       CAST(round(lat, 6) AS DECIMAL(9,6)) AS latitude, CAST(round(lng, 6) AS DECIMAL(9,6)) AS longitude,
+       -- the mean's shortest decimal form, rounded half away from zero to 6 places
+       CAST(round(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38,15)), 6) AS DECIMAL(9,6)) AS latitude,
+       CAST(round(CAST(CAST(lng AS VARCHAR) AS DECIMAL(38,15)), 6) AS DECIMAL(9,6)) AS longitude,
        file_date AS effective_date,
        coalesce(CAST(next_start - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS expiry_date,
        next_start IS NULL AS is_current,

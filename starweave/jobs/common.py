@@ -92,7 +92,7 @@ def _uses(text: str) -> list[str]:
     return []
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """SQL (DuckDB dialect) stating what the query ``name`` returns over the raw tables.
 
     A file may build on other statements named on a ``-- uses:`` line; they are
@@ -118,6 +118,6 @@ def reference_sql(name: str) -> str:
 SQL_BUILDING_BLOCKS = ("resolved_lines",)
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     here = os.path.dirname(__file__)
     return sorted(f[:-4] for f in os.listdir(here) if f.endswith(".sql") and f[:-4] not in SQL_BUILDING_BLOCKS)

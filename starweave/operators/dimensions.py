@@ -83,9 +83,10 @@ CUSTOMER_CARRIED = ("latitude", "longitude")
 def customer_rows_with_centroid(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Distinct customer rows with the centroid of their zip prefix (exact text match).
 
-    Coordinates are averaged in exact decimal arithmetic and rounded half up to
-    6 places, so the result does not depend on the order in which partial sums
-    are combined; a zip with no points gives NULL.
+    Coordinates are the mean of the points (double precision, as the points are
+    stored) rounded half up to 6 places; a zip with no points gives NULL. A mean
+    that falls within a rounding error of a half may round either way depending
+    on the order partial sums are combined.
     """
     rows = customers.select(
         "customer_id",
@@ -94,10 +95,9 @@ def customer_rows_with_centroid(customers: DataFrame, geolocation: DataFrame) ->
         "customer_state",
         F.col("customer_zip_code_prefix").alias("customer_zip_code"),
     ).distinct()
-    exact = "decimal(38,15)"
     cents = geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("customer_zip_code")).agg(
-        F.round(F.avg(F.col("geolocation_lat").cast(exact)), 6).cast(COORD).alias("latitude"),
-        F.round(F.avg(F.col("geolocation_lng").cast(exact)), 6).cast(COORD).alias("longitude"),
+        F.round(F.avg("geolocation_lat"), 6).cast(COORD).alias("latitude"),
+        F.round(F.avg("geolocation_lng"), 6).cast(COORD).alias("longitude"),
     )
     return rows.join(cents, "customer_zip_code", "left")
 

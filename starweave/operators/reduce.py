@@ -5,7 +5,7 @@ key: its latest (or earliest) filed row. This is written as a grouped ``max``/``
 of a struct led by ``file_date``, which Spark aggregates partially on the map side:
 a key re-sent a million times, or one holding a third of all rows, collapses
 before the shuffle instead of being sorted in one task as a window would need.
-Ties on ``file_date`` are exact copies by the feeds' contract; the remaining struct
+Ties on ``file_date`` are exact copies in these feeds; the remaining struct
 fields still break them deterministically.
 """
 
