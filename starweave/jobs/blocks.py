@@ -33,7 +33,6 @@ from starweave.operators.rollups import geo_centroid as centroids
 from starweave.operators.rollups import payment_rollup as pay_rollup
 from starweave.operators.rollups import review_rollup as rev_rollup
 from starweave.operators.scd2 import as_of
-from starweave.plans.audit import audit_log
 from starweave.plans.load import QUARANTINE_TABLE, warehouse_load as run_full_load
 from starweave.plans.storage import new_run_dir
 from starweave.sources.staging import csv_roundtrip, stage_extracts
@@ -175,10 +174,6 @@ def build_dim_date_frame(spark: SparkSession) -> DataFrame:
     return calendar_frame(spark)
 
 
-def etl_audit_log(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit_log(full_warehouse(spark, raw_dir))
-
-
 # --- extract pieces ----------------------------------------------------------------
 
 

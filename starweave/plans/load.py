@@ -30,7 +30,6 @@ from starweave.operators.dimensions import (
     build_dim_payment_type,
     build_dim_product,
     build_dim_seller,
-    customer_rows_with_centroid,
     spec_columns,
 )
 from starweave.operators.facts import (
@@ -53,7 +52,7 @@ from starweave.plans.audit import (
 )
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds
-from starweave.specs import LOAD_ORDER, spec_schema
+from starweave.specs import LOAD_ORDER
 
 QUARANTINE_TABLE = "fact_quarantine"
 
@@ -214,31 +213,3 @@ def warehouse_load(feeds: Feeds, wh: Warehouse, batch_id: str, loaded_at: dt.dat
 def incremental_load(feeds: Feeds, wh: Warehouse, day: dt.date, batch_id: str, loaded_at: dt.datetime) -> DataFrame:
     """Apply one later extract day to a loaded warehouse."""
     return load_batch(feeds, wh, batch_id, loaded_at, day)
-
-
-def quarantine_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("order_id", T.StringType()),
-            T.StructField("order_item_id", T.ShortType()),
-            T.StructField("seller_id", T.StringType()),
-            T.StructField("purchase_date", T.DateType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField("etl_batch_id", T.StringType()),
-        ]
-    )
-
-
-__all__ = [
-    "LoadRejected",
-    "QUARANTINE_TABLE",
-    "customer_rows_with_centroid",
-    "incremental_load",
-    "load_batch",
-    "newest_version_day",
-    "quarantine_schema",
-    "spec_schema",
-    "warehouse_load",
-]

@@ -69,10 +69,17 @@ def materialize(df: DataFrame, label: str = "scratch") -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
+    """``spark.starweave.root`` if set, else ``<spark.checkpoint.dir>/starweave``.
+
+    The configured checkpoint folder is used rather than the per-application
+    folder Spark creates inside it, so a restarted application finds the
+    warehouses and run folders of the one before it.
+    """
     root = spark.conf.get(ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/starweave"
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return base.rstrip("/") + "/starweave"
 
 
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
