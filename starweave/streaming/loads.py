@@ -21,7 +21,15 @@ from starweave.plans.replay import replay_days
 from starweave.plans.storage import Warehouse, new_run_dir
 from starweave.sources.raw import Feeds, read_raw
 from starweave.specs import GROWING_TABLES, RAW_SCHEMAS
-from starweave.streaming.state import EpochAppend, EpochState, feed_stream, rows_of, run_available, tagged_feed_stream
+from starweave.streaming.state import (
+    EpochAppend,
+    EpochLog,
+    EpochState,
+    feed_stream,
+    rows_of,
+    run_available,
+    tagged_feed_stream,
+)
 
 # A line counts for its purchase day only if it arrives at most this many days later.
 LATENESS_DAYS = 30
@@ -30,24 +38,37 @@ LATENESS_DAYS = 30
 # --- current orders -------------------------------------------------------------------
 
 
-def stream_order_status_upsert(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+def stream_order_status_upsert(
+    spark: SparkSession, raw_dir: str, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Keep each order's latest extracted row from the order feed read as a stream.
 
     A stored row is replaced only by a row whose file_date is not older, so
-    out-of-order arrival cannot roll a status back.
+    out-of-order arrival cannot roll a status back. Each micro-batch writes only
+    the orders it changed; the table is the latest row per order over them.
     """
     root = root or new_run_dir(spark, "stream-orders")
-    state = EpochState(spark, f"{root}/current_orders")
+
+    def latest(df: DataFrame) -> DataFrame:
+        return latest_per_key(df, ["order_id"])
+
+    state = EpochLog(spark, f"{root}/current_orders", latest)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         if state.committed(epoch):
             return
-        incoming = latest_per_key(batch, ["order_id"])
+        incoming = latest(batch)
         prev = state.before(epoch)
-        merged = incoming if prev is None else latest_per_key(prev.unionByName(incoming), ["order_id"])
-        state.write(epoch, merged)
+        if prev is None:
+            state.write(epoch, incoming)
+            return
+        stored = prev.select("order_id", F.col("file_date").alias("_stored"))
+        changed = incoming.join(stored, "order_id", "left").where(
+            F.col("_stored").isNull() | (F.col("file_date") >= F.col("_stored"))
+        ).drop("_stored")
+        state.write(epoch, changed, prev)
 
-    run_available(feed_stream(spark, raw_dir, "shop_orders"), merge, f"{root}/_checkpoint")
+    run_available(feed_stream(spark, raw_dir, "shop_orders", max_files), merge, f"{root}/_checkpoint")
     out = state.latest()
     return out if out is not None else spark.createDataFrame([], RAW_SCHEMAS["shop_orders"])
 
@@ -55,17 +76,24 @@ def stream_order_status_upsert(spark: SparkSession, raw_dir: str, root: str | No
 # --- seller running totals ---------------------------------------------------------------
 
 
-def stream_seller_running_totals(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+def stream_seller_running_totals(
+    spark: SparkSession, raw_dir: str, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Running line counts and revenue per seller, each line counted once.
 
-    State: the lines seen (earliest row per line) and additive buckets per
-    (seller, arrival day). A micro-batch adds its new lines to their buckets; a
-    copy filed earlier than the stored one moves the line between buckets. The
-    totals are the sums over a seller's buckets, so the seller holding a tenth
-    of all lines is never recomputed from its lines.
+    State: the lines seen (earliest row per line, kept as per-epoch deltas of
+    new or moved lines) and additive buckets per (seller, arrival day). A
+    micro-batch adds its new lines to their buckets; a copy filed earlier than
+    the stored one moves the line between buckets. The totals are the sums over
+    a seller's buckets, so the seller holding a tenth of all lines is never
+    recomputed from its lines.
     """
     root = root or new_run_dir(spark, "stream-sellers")
-    lines_state = EpochState(spark, f"{root}/lines")
+
+    def earliest(df: DataFrame) -> DataFrame:
+        return earliest_per_key(df, LINE_KEY)
+
+    lines_state = EpochLog(spark, f"{root}/lines", earliest)
     buckets_state = EpochState(spark, f"{root}/buckets")
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -87,7 +115,6 @@ def stream_seller_running_totals(spark: SparkSession, raw_dir: str, root: str |
         if prev_lines is None:
             changed = inc.withColumn("_old_day", F.lit(None).cast("date"))
             deltas = contribution(changed, "seller_id", "file_date", "price", 1)
-            lines = inc
         else:
             old = prev_lines.select(
                 *LINE_KEY,
@@ -100,16 +127,15 @@ def stream_seller_running_totals(spark: SparkSession, raw_dir: str, root: str |
             deltas = contribution(changed, "seller_id", "file_date", "price", 1).unionByName(
                 contribution(changed.where(F.col("_old_day").isNotNull()), "_old_seller", "_old_day", "_old_price", -1)
             )
-            lines = earliest_per_key(prev_lines.unionByName(inc), LINE_KEY)
         if prev_buckets is not None:
             deltas = prev_buckets.unionByName(deltas)
         buckets = deltas.groupBy("seller_id", "day").agg(
             F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("priced").alias("priced")
         ).where(F.col("lines") != 0)
-        lines_state.write(epoch, lines)
+        lines_state.write(epoch, changed.select(*inc.columns), prev_lines)
         buckets_state.write(epoch, buckets)
 
-    run_available(feed_stream(spark, raw_dir, "order_items"), merge, f"{root}/_checkpoint")
+    run_available(feed_stream(spark, raw_dir, "order_items", max_files), merge, f"{root}/_checkpoint")
     buckets = buckets_state.latest()
     if buckets is None:
         return spark.createDataFrame([], "seller_id string, lines bigint, revenue decimal(20,2), first_file_date date, last_file_date date")
@@ -132,7 +158,10 @@ def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[Ep
     when it arrived at most ``LATENESS_DAYS`` after the purchase day, otherwise
     sent to the late side output. Decided lines leave the state.
     """
-    orders_state = EpochState(spark, f"{root}/order_first")
+    def first_order(df: DataFrame) -> DataFrame:
+        return earliest_per_key(df, ["order_id"])
+
+    orders_state = EpochLog(spark, f"{root}/order_first", first_order)
     pending_state = EpochState(spark, f"{root}/pending_lines")
     counted = EpochAppend(spark, f"{root}/counted_lines")
     late = EpochAppend(spark, f"{root}/late_lines")
@@ -144,7 +173,14 @@ def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[Ep
             rows_of(batch, "shop_orders").select("order_id", "order_purchase_timestamp", "file_date"), ["order_id"]
         )
         prev_orders = orders_state.before(epoch)
-        orders = new_orders if prev_orders is None else earliest_per_key(prev_orders.unionByName(new_orders), ["order_id"])
+        if prev_orders is None:
+            orders, order_delta = new_orders, new_orders
+        else:
+            known = prev_orders.select("order_id", F.col("file_date").alias("_known"))
+            order_delta = new_orders.join(known, "order_id", "left").where(
+                F.col("_known").isNull() | (F.col("file_date") < F.col("_known"))
+            ).drop("_known")
+            orders = first_order(prev_orders.unionByName(order_delta))
         new_lines = earliest_per_key(
             rows_of(batch, "order_items").select(*LINE_KEY, "price", "file_date"), LINE_KEY
         )
@@ -164,7 +200,7 @@ def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[Ep
             epoch,
             matched.where(F.col("days_late") > LATENESS_DAYS).select(*LINE_KEY, "purchase_date", "arrival_date", "days_late"),
         )
-        orders_state.write(epoch, orders)
+        orders_state.write(epoch, order_delta, prev_orders)
         pending_state.write(epoch, waiting.join(matched.select(*LINE_KEY), LINE_KEY, "left_anti"))
         matched.unpersist()
 

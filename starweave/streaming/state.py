@@ -7,9 +7,11 @@ struct with its declared columns, so one ``foreachBatch`` sees all feeds of a
 micro-batch together.
 
 State that a ``foreachBatch`` function keeps between micro-batches is written
-as one snapshot per epoch (``e000000007``). A redelivered epoch finds its own
-snapshot already committed and does nothing; the state an epoch starts from is
-the newest snapshot of an earlier epoch, so a replay never sees its own output.
+per epoch: small tables as one snapshot per epoch (``EpochState``), keyed state
+as the rows an epoch changed plus periodic compactions (``EpochLog``). A
+redelivered epoch finds its own output already committed and does nothing; the
+state an epoch starts from is built from earlier epochs only, so a replay never
+sees its own output.
 """
 
 from __future__ import annotations
@@ -24,8 +26,12 @@ from starweave.specs import RAW_SCHEMAS
 
 
 def feed_stream(spark: SparkSession, raw_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One raw feed read as a stream with its declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """One raw feed read as a stream with its declared schema.
+
+    A feed's files are ``<name>.parquet`` and, as later files arrive,
+    ``<name>-<anything>.parquet``; ``max_files`` caps the files per micro-batch.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(raw_dir)
@@ -87,6 +93,54 @@ class EpochState:
         df.write.mode("overwrite").parquet(f"{self.path}/e{epoch:09d}")
 
 
+class EpochLog:
+    """Keyed state kept as one delta per epoch plus periodic compacted snapshots.
+
+    A micro-batch writes only the rows it changed (``d000000007``); the state
+    before epoch ``e`` is ``reduce`` over the newest compacted snapshot older
+    than ``e`` and the deltas after it. Every ``compact_every`` epochs the
+    reduced state is also written whole (``c000000007``), which bounds how many
+    deltas a read combines. ``reduce`` must pick one row per key in a way that
+    does not depend on the order of its input (a grouped max or min).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 32):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
+
+    def _done(self, prefix: str) -> list[int]:
+        out = []
+        for d in list_dirs(self.spark, self.path):
+            if d.startswith(prefix) and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS"):
+                out.append(int(d[1:]))
+        return sorted(out)
+
+    def committed(self, epoch: int) -> bool:
+        return epoch in self._done("d")
+
+    def before(self, epoch: int) -> DataFrame | None:
+        snaps = [c for c in self._done("c") if c < epoch]
+        base = snaps[-1] if snaps else -1
+        parts = [f"{self.path}/c{base:09d}"] if snaps else []
+        parts += [f"{self.path}/d{d:09d}" for d in self._done("d") if base < d < epoch]
+        if not parts:
+            return None
+        return self.reduce(self.spark.read.parquet(*parts))
+
+    def latest(self) -> DataFrame | None:
+        done = self._done("d")
+        return self.before(done[-1] + 1) if done else None
+
+    def write(self, epoch: int, delta: DataFrame, previous: DataFrame | None = None) -> None:
+        """Write this epoch's changed rows; ``previous`` is the state it started from."""
+        if epoch % self.compact_every == 0 and epoch > 0:
+            whole = delta if previous is None else self.reduce(previous.unionByName(delta))
+            whole.write.mode("overwrite").parquet(f"{self.path}/c{epoch:09d}")
+        delta.write.mode("overwrite").parquet(f"{self.path}/d{epoch:09d}")
+
+
 class EpochAppend:
     """An append-only table written as one folder per epoch (rewritten on redelivery)."""
 

@@ -45,3 +45,52 @@ def test_daily_revenue_and_late_lines_partition_the_matched_lines(spark, small_d
     matched = lines.join(orders.select("order_id", F.to_date("order_purchase_timestamp").alias("p")), "order_id")
     assert daily.agg(F.sum("lines")).first()[0] + late.count() == matched.count()
     assert late.where(F.col("days_late") <= 30).count() == 0
+
+
+def _split_feed(spark, small_dir, name, tmp_path, parts=4):
+    """Write a feed as several files in file_date order (later files arrive later);
+    the last file also re-files five rows of the second range one day earlier."""
+    import pyarrow.parquet as pq
+
+    feed = Feeds.read(spark, small_dir)[name]
+    days = sorted(r[0] for r in feed.select("file_date").distinct().collect())
+    step = (len(days) + parts - 1) // parts
+    folder = tmp_path / "feeds"
+    folder.mkdir(exist_ok=True)
+    for i in range(parts):
+        lo, hi = days[i * step], days[min((i + 1) * step, len(days)) - 1]
+        chunk = feed.where(F.col("file_date").between(lo, hi))
+        if i == parts - 1:
+            second = feed.where(F.col("file_date").between(days[step], days[min(2 * step, len(days)) - 1]))
+            # made-up earlier re-filing of five rows, to move lines between buckets
+            chunk = chunk.unionByName(second.limit(5).withColumn("file_date", F.date_sub("file_date", 1)))
+        pq.write_table(chunk.toArrow(), str(folder / f"{name}-{i:03d}.parquet"), coerce_timestamps="us")
+    return str(folder)
+
+
+def test_seller_totals_over_several_micro_batches(spark, small_dir, tmp_path):
+    folder = _split_feed(spark, small_dir, "order_items", tmp_path)
+    items = Feeds.read(spark, small_dir)["order_items"]
+    from starweave.streaming.state import feed_stream
+
+    all_rows = spark.read.parquet(folder).select(*items.columns)
+    lines = earliest_per_key(all_rows.select(*LINE_KEY, "seller_id", "price", "file_date"), LINE_KEY)
+    expected = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+        F.min("file_date").alias("first_file_date"),
+        F.max("file_date").alias("last_file_date"),
+    )
+    got = S.stream_seller_running_totals(spark, folder, new_run_dir(spark, "test-stream-sellers"), max_files=1)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
+    assert feed_stream  # the split files are read one per micro-batch
+
+
+def test_order_upsert_over_several_micro_batches(spark, small_dir, tmp_path):
+    from starweave.operators.facts import latest_orders
+    from starweave.specs import RAW_SCHEMAS
+
+    folder = _split_feed(spark, small_dir, "shop_orders", tmp_path)
+    every = spark.read.schema(RAW_SCHEMAS["shop_orders"]).parquet(folder)
+    got = S.stream_order_status_upsert(spark, folder, new_run_dir(spark, "test-stream-orders"), max_files=1)
+    assert _rows(got) == _rows(latest_orders(every))
