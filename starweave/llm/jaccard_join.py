@@ -6,8 +6,8 @@ their prefixes. Documents of equal size and prefix form one group; groups that s
 enough of their prefixes are expanded into members, and these are compared in full.
 
 Very frequent shingles reach a prefix only in texts that consist of them, such as the
-near copies of one text. Those are first compared with the least document that shares
-the shingle, and afterwards only texts not yet connected are paired.
+near copies of one text. Those are first compared with a few typical documents that
+share the shingle, and afterwards only texts not yet connected are paired.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from starweave.plans.storage import materialize
 WORDS_AT_ONCE = 2_000_000
 FREQUENT_SHINGLES = 1 << 18
 FREQUENT_IN_LOT = 3
+TYPICAL_TEXTS = 4
+SHARED_AT_LEAST = 3
 
 
 @dataclass(frozen=True)
@@ -151,29 +153,38 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFr
 
 
 def _first_pairs(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Members with the head of their group, and heads with the least head that shares a frequent shingle."""
-    late = F.slice("prefix", F.size("prefix") - F.col("frequent") + 1, F.col("frequent"))
-    shared = groups.where("frequent > 0").select("head", F.explode(late).alias("shingle"))
-    least = shared.groupBy("shingle").agg(F.min("head").alias("b"))
-    stars = shared.join(least, "shingle").where("head <> b").select(F.col("head").alias("a"), "b")
+    """Members with the head of their group, and heads with the typical heads that share a frequent shingle.
+
+    Among near copies of one text the typical ones have the fewest shingles of their
+    own. Two copies may each be like a third but not like each other, so several are tried.
+    """
+    own = F.size("prefix") - F.col("frequent")
+    late = F.slice("prefix", own + 1, F.col("frequent"))
+    shared = groups.where("frequent > 0").select("head", own.alias("own"), F.explode(late).alias("shingle"))
+    typical = shared.groupBy("shingle", F.pmod(F.xxhash64("head"), F.lit(TYPICAL_TEXTS))).agg(F.min(F.struct("own", "head")).alias("first"))
+    typical = typical.select("shingle", F.col("first.head").alias("b"))
+    stars = shared.join(typical, "shingle").where("head <> b").select(F.col("head").alias("a"), "b")
     return stars.union(members.select("id", "head")).distinct()
 
 
 def _group_pairs(groups: DataFrame, how: Similarity) -> DataFrame:
-    """Heads of groups in different parts that share enough of their prefixes."""
-    rows = groups.select("head", "part", "n", F.explode("prefix").alias("shingle"))
+    """Heads of groups in different parts that share enough of their prefixes.
+
+    Of two similar sets that have at least ``overlap`` shingles in common, the k-th
+    common one has at most size - overlap foreign ones before it in either order.
+    """
+    rows = groups.select("head", "part", "n", F.posexplode("prefix").alias("place", "shingle"))
     parts = rows.groupBy("shingle").agg(F.min("part").alias("main"), F.max("part").alias("other")).where("main < other")
     shared = materialize(rows.join(parts.drop("other"), "shingle"), "similar")
     x, y = shared.where("part <> main").alias("x"), shared.alias("y")
     once = (F.col("y.part") == F.col("y.main")) | (F.col("x.head") < F.col("y.head"))
     sizes = how.share * F.greatest("x.n", "y.n") <= how.whole * F.least("x.n", "y.n")
-    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.part") != F.col("y.part")) & once & sizes)
-    lower = F.col("x.head") < F.col("y.head")
-    ends = [F.when(lower, F.col(f"{s}.{c}")).otherwise(F.col(f"{o}.{c}")) for s, o in ("xy", "yx") for c in ("head", "n")]
-    counted = met.groupBy(*[e.alias(n) for e, n in zip(ends, ("a", "n_a", "b", "n_b"))]).agg(F.count("*").alias("common"))
-    # The set whose prefix ends first has all but its few foreign shingles in the other's prefix.
-    least = [how.prefix(F.col(n)) - F.col(n) + how.overlap(F.col("n_a"), F.col("n_b")) for n in ("n_a", "n_b")]
-    return counted.where(F.col("common") >= F.least(*least)).select("a", "b")
+    foreign = {s: F.col(f"{s}.n") - how.overlap(F.col("x.n"), F.col("y.n")) for s in "xy"}
+    need = F.least(F.lit(SHARED_AT_LEAST), *[how.prefix(F.col(f"{s}.n")) - foreign[s] for s in "xy"])
+    early = (F.col("x.place") < foreign["x"] + need) & (F.col("y.place") < foreign["y"] + need)
+    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.part") != F.col("y.part")) & once & sizes & early)
+    met = met.select(F.greatest("x.head", "y.head").alias("a"), F.least("x.head", "y.head").alias("b"), need.alias("need"))
+    return met.groupBy("a", "b", "need").agg(F.count("*").alias("common")).where("common >= need").select("a", "b")
 
 
 def similar_documents(documents: DataFrame, how: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -201,8 +212,8 @@ def similar_documents(documents: DataFrame, how: Similarity = Similarity(), id_c
     alike = members.join(links, (F.col("id") == F.col("a")) & (F.col("head") == F.col("b")), "left")
     alone = alike.where("a is null").select(F.col("id").alias("own"), "prefix_id")
     more = groups.join(broadcast_if_small(materialize(alone, "similar")), "prefix_id").withColumn("head", F.col("own")).select(groups.columns)
-    parts = links.groupBy("a").agg(F.min("b").alias("b"))
-    heads = groups.union(more).join(parts, F.col("head") == F.col("a"), "left").withColumn("part", F.coalesce("b", "head"))
+    parts = connected_components(links)
+    heads = groups.union(more).join(parts, F.col("head") == F.col("node"), "left").withColumn("part", F.coalesce("component", "head"))
     pairs = materialize(_group_pairs(heads.select("head", "part", "n", "prefix"), how), "similar")
 
     expand = alike.where("a is not null").select("head", F.col("id").alias("member"))
