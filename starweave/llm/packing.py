@@ -13,10 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BUCKETS_PER_PARTITION = 8
+from starweave.llm.words import mix
+
+BUCKETS_PER_PARTITION = 2
 MAX_BITS = 20
 
-#: ``bucket`` is -1 for what the sending task has decided: ``a`` has row numbers, ``b`` positions.
+#: ``bucket`` is negative for what the sending task has decided: ``a`` has row numbers, ``b`` positions.
 PACKED = "bucket int, a binary, b binary, c binary, d binary"
 _PACKED = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in "abcd"]])
 
@@ -40,7 +42,8 @@ def deal(bits: int, decided: tuple[np.ndarray, np.ndarray], groups: list[list[np
     rows = zip(range(1 << bits), *columns)
     kept = [r for r in rows if any(r[1:])]
     if len(decided[0]):
-        kept.append((-1, decided[0].tobytes(), decided[1].tobytes(), b"", b""))
+        spread = int(decided[0][0]) % (1 << bits)  # else one task would get them all
+        kept.append((-1 - spread, decided[0].tobytes(), decided[1].tobytes(), b"", b""))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*kept), _PACKED)], schema=_PACKED) if kept else pa.RecordBatch.from_pylist([], schema=_PACKED)
 
 
@@ -56,3 +59,11 @@ def gather(batches: Iterator[pa.RecordBatch], kinds: tuple[type, ...]) -> Iterat
                 into.append(np.frombuffer(data, kind))
     for bucket in list(held):
         yield bucket, [np.concatenate(parts) for parts in held.pop(bucket)]
+
+
+def by_row(bits: int, found: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Pack arrays of row numbers and places, a bucket having all places of its rows."""
+    rows, places = [np.concatenate([np.zeros(0, k), *[f[i] for f in found]]).astype(k) for i, k in enumerate((np.int64, np.int32))]
+    code = mix(rows.view(np.uint64))
+    order = np.argsort(code)
+    return deal(bits, (rows[:0], places[:0]), [[code[order], rows[order], places[order]]])

@@ -18,12 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.llm.common import broadcast_if_small, shuffle_partitions, with_unique_ids
-from starweave.llm.packing import PACKED, bucket_bits, deal, gather
+from starweave.llm.packing import PACKED, bucket_bits, by_row, deal, gather
 from starweave.llm.words import EXACT, rolling, word_blocks
 from starweave.plans.storage import materialize
 
@@ -31,13 +31,29 @@ WORDS_AT_ONCE = 2_000_000
 _PLACES = pa.schema([("row", pa.int64()), ("places", pa.list_(pa.int32()))])
 
 
-def _places(rows: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One record per row number with its places."""
-    order = np.argsort(rows, kind="stable")
-    rows, places = rows[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])) if len(rows) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(first, len(rows)).astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(rows[first]), pa.ListArray.from_arrays(offsets, pa.array(places))], schema=_PLACES)
+def _lists(window: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One record per row number with its places in order, or with the stretches that windows there cover.
+
+    A stretch is its first word and the one after its last.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (_, rows, places) in gather(batches, (np.uint64, np.int64, np.int32)):
+            order = np.lexsort((places, rows))
+            rows, places = rows[order], places[order]
+            new_row = np.concatenate([[True], rows[1:] != rows[:-1]])
+            if window:
+                first = new_row | np.concatenate([[True], places[1:] > places[:-1] + window])
+                last = np.append(first[1:], True)
+                values = np.stack([places[first], places[last] + window], axis=1).astype(np.int32).ravel()
+                row_of_value = np.repeat(rows[first], 2)
+            else:
+                values, row_of_value = places, rows
+            starts = np.flatnonzero(np.concatenate([[True], row_of_value[1:] != row_of_value[:-1]]))
+            offsets = pa.array(np.append(starts, len(values)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(rows[new_row]), pa.ListArray.from_arrays(offsets, pa.array(values))], schema=_PLACES)
+
+    return run
 
 
 def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
@@ -81,16 +97,21 @@ def _blocks(size: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
-def _repeated_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_blocks(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Places of fixed blocks that rolling blocks match more than once, their own match included."""
-    for bucket, arrays in gather(batches, (np.uint64, np.uint64, np.int64, np.int32)):
-        if bucket < 0:
-            yield _places(*arrays)
-            continue
-        probe, key, row, place = arrays
-        probe = np.sort(probe)
-        twice = np.searchsorted(probe, key, "right") - np.searchsorted(probe, key, "left") > 1
-        yield _places(row[twice], place[twice])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for bucket, arrays in gather(batches, (np.uint64, np.uint64, np.int64, np.int32)):
+            if bucket >= 0:
+                probe, key, row, place = arrays
+                probe = np.sort(probe)
+                twice = np.searchsorted(probe, key, "right") - np.searchsorted(probe, key, "left") > 1
+                arrays = [row[twice], place[twice]]
+            found.append(arrays)
+        yield by_row(bits, found)
+
+    return run
 
 
 def _later_ones(key: np.ndarray, row: np.ndarray, place: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -141,40 +162,19 @@ def _windows(size: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later_windows(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Places of windows whose words occur earlier."""
-    for bucket, arrays in gather(batches, (np.uint64, np.int64, np.int32)):
-        if bucket >= 0:
-            (_, row, place), later = _later_ones(*arrays)
-            arrays = [row[later], place[later]]
-        yield _places(*arrays)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for bucket, arrays in gather(batches, (np.uint64, np.int64, np.int32)):
+            if bucket >= 0:
+                (_, row, place), later = _later_ones(*arrays)
+                arrays = [row[later], place[later]]
+            found.append(arrays)
+        yield by_row(bits, found)
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _merged(places: pa.Array) -> pa.Array:
-    """Sorted, without repeats."""
-    return pa.array([np.unique(p.values.to_numpy()) for p in places], pa.list_(pa.int32()))
-
-
-def _collected(places: DataFrame) -> DataFrame:
-    joined = places.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return joined.select("row", _merged("places").alias("places"))
-
-
-def covered(window_length: int, places: Column) -> Column:
-    """First and last word (exclusive) of each stretch that windows at ``places`` cover, in one list."""
-
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def stretches(lists: pa.Array) -> pa.Array:
-        out = []
-        for item in lists:
-            at = item.values.to_numpy()
-            gap = np.flatnonzero(np.diff(at) > window_length)
-            first, last = at[np.concatenate([[0], gap + 1])], at[np.append(gap, len(at) - 1)] + window_length
-            out.append(np.stack([first, last], axis=1).ravel())
-        return pa.array(out, pa.list_(pa.int32()))
-
-    return stretches(places)
+    return run
 
 
 _KEPT = T.StructType(
@@ -202,12 +202,15 @@ def earlier_passages(rows: DataFrame, window: int) -> DataFrame:
     partitions = shuffle_partitions(rows)
     bits = bucket_bits(partitions)
     texts = rows.select("row", "text")
-    blocks = texts.mapInArrow(_blocks((window + 1) // 2, bits), PACKED).repartition(partitions, "bucket")
-    anchors = materialize(_collected(blocks.mapInArrow(_repeated_blocks, "row long, places array<int>")), "repeats")
+
+    def exchange(packed: DataFrame, find: Callable, lists: Callable) -> DataFrame:
+        found = packed.repartition(partitions, "bucket").mapInArrow(find, PACKED)
+        return materialize(found.repartition(partitions, "bucket").mapInArrow(lists, "row long, places array<int>"), "repeats")
+
+    anchors = exchange(texts.mapInArrow(_blocks((window + 1) // 2, bits), PACKED), _repeated_blocks(bits), _lists(None))
     near = texts.join(broadcast_if_small(anchors), "row").select("row", "text", "places")
-    windows = near.mapInArrow(_windows(window, bits), PACKED).repartition(partitions, "bucket")
-    later = _collected(windows.mapInArrow(_later_windows, "row long, places array<int>"))
-    return materialize(later.select("row", covered(window, F.col("places")).alias("removed")), "repeats")
+    removed = exchange(near.mapInArrow(_windows(window, bits), PACKED), _later_windows(bits), _lists(window))
+    return removed.withColumnRenamed("places", "removed")
 
 
 def remove_repeats(documents: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
