@@ -64,7 +64,8 @@ def fill(spans: list[Span], capacity: int, divisible: bool) -> list[int]:
 
 def least_capacity(spans: list[Span], shards: int, divisible: bool) -> int:
     """The smallest capacity with which ``shards`` shards hold all spans."""
-    low, high = 1, max(1, sum(s.size for s in spans))
+    low = max([1, *(s.size for s in spans if s.whole or not divisible)])
+    high = max(low, sum(s.size for s in spans))
     while low < high:
         middle = (low + high) // 2
         if len(fill(spans, middle, divisible)) <= shards:

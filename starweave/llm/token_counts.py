@@ -3,7 +3,8 @@
 Most pre-tokens of ordinary text are themselves vocabulary entries. For each
 entry it is established once, with the tokenizer itself, whether its string
 encodes alone to exactly one token; such pre-tokens are then counted without
-merging, and only the others are encoded. Counts equal those of the tokenizer.
+merging, and only the others are merged, by a faster library with the same merges.
+Counts equal those of the tokenizer.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +38,20 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
+def merger(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Encodes a text by the tokenizer's merges, whose order its token numbers must follow."""
+    model = json.loads(tokenizer_json)["model"]
+    numbers = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if numbers != sorted(numbers):
+        raise ValueError("the token numbers do not follow the merges")
+    # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    merged = {*numbers, *(model["vocab"][c] for c in byte)}
+    ranks = {bytes(byte[c] for c in token): n for token, n in model["vocab"].items() if n in merged}
+    return tiktoken.Encoding("merges", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """Vocabulary strings that encode alone to one token."""
     added = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
@@ -45,8 +61,8 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(s for s, e in zip(strings, encoded, strict=True) if len(e.ids) == 1)
 
 
-def disputed_characters(tokenizer: Tokenizer) -> str:
-    """Characters that the pattern, as compiled here, splits otherwise than the tokenizer.
+def disputed_characters(tokenizer: Tokenizer, merge: Callable[[str], list[int]]) -> str:
+    """Characters at which texts are split otherwise here than by the tokenizer.
 
     Regular-expression libraries follow different Unicode versions, so recently
     assigned letters may differ. Texts that hold one are left to the tokenizer.
@@ -55,7 +71,8 @@ def disputed_characters(tokenizer: Tokenizer) -> str:
 
     def differing(codes: range) -> list[str]:
         probe = "".join(f"a{chr(c)}1 {chr(c)}. " for c in codes)
-        if split(probe) == [probe[a:b] for _, (a, b) in cut(probe)]:
+        pieces = [probe[a:b] for _, (a, b) in cut(probe)]
+        if split(probe) == pieces and merge(probe) == [n for p in pieces for n in merge(p)] == tokenizer.encode(probe).ids:
             return []
         if len(codes) == 1:
             return [chr(codes[0])]
@@ -81,14 +98,14 @@ class _WordCounts(dict):
 
 def text_counter(tokenizer_json: str, whole: frozenset[str], disputed: str) -> Callable[[str], int]:
     """A function that gives the number of tokens of a text."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer, merge = Tokenizer.from_str(tokenizer_json), merger(tokenizer_json)
     split = regex.compile(PRE_TOKENS).findall
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    unusual = regex.compile("|".join([*map(regex.escape, added), *([f"[{regex.escape(disputed)}\U00024000-\U0010FFFF]"])]))
+    unusual = regex.compile("|".join([*map(regex.escape, added), f"[{regex.escape(disputed)}\U00024000-\U0010FFFF]"]))
     blank_before_space = regex.compile(r"[\s\x1c-\x1f\x85] ")
 
     def pieces(text: str) -> int:
-        return sum(1 if p in whole else len(tokenizer.encode(p, add_special_tokens=False).ids) for p in split(text))
+        return sum(1 if p in whole else len(merge(p)) for p in split(text))
 
     of_word = _WordCounts(pieces)
 
@@ -115,7 +132,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     """
     source = read_tokenizer(tokenizer_path)
     tokenizer = Tokenizer.from_str(source)
-    whole, disputed = whole_tokens(tokenizer), disputed_characters(tokenizer)
+    whole, disputed = whole_tokens(tokenizer), disputed_characters(tokenizer, merger(source))
 
     @F.arrow_udf("long")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
