@@ -34,7 +34,7 @@ from starweave.operators.rollups import payment_rollup as pay_rollup
 from starweave.operators.rollups import review_rollup as rev_rollup
 from starweave.operators.scd2 import as_of
 from starweave.plans.load import QUARANTINE_TABLE, warehouse_load as run_full_load
-from starweave.plans.storage import new_run_dir
+from starweave.plans.storage import materialize, new_run_dir
 from starweave.sources.staging import csv_roundtrip, stage_extracts
 from starweave.specs import RAW_TABLES, WAREHOUSE_SPECS
 
@@ -293,7 +293,7 @@ def customer_as_of(spark: SparkSession, raw_dir: str, day: dt.date = AS_OF_DAY)
 
 def order_status_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's latest extracted row (the current-orders table)."""
-    return latest_orders(feeds(spark, raw_dir)["shop_orders"])
+    return materialize(latest_orders(feeds(spark, raw_dir)["shop_orders"]), "current-orders")
 
 
 # --- checks and profiles ------------------------------------------------------------

@@ -80,8 +80,8 @@ def fact_returns_load(spark: SparkSession, raw_dir: str, loaded_at: dt.datetime
     rows = fact_returns(wh.read("fact_orders"), loaded_at, existing)
     wh.append("fact_returns", rows, run_id)
     added = wh.spark.read.parquet(f"{wh.path('fact_returns')}/load_run={run_id}").count()
-    record_load(wh, [(RETURNS_BATCH_ID, "fact_returns", run_id, None)])
-    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, added, 0, 0)])
+    record_load(wh, [(RETURNS_BATCH_ID, "fact_returns", run_id, None)], run_id)
+    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, added, 0, 0)], run_id=run_id)
     wh.commit(run_id)
     return wh.read("fact_returns")
 

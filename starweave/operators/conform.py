@@ -2,7 +2,7 @@
 
 Columns the writer omitted take their declared default (or NULL); a column the
 writer gave explicitly keeps its value, NULL included. A value that does not fit
-its declared type (a cast that fails, a number too large for its precision,
+its declared type (a cast that fails or rounds, a number too large for its precision,
 text longer than the column allows) is not silently changed: its row is
 rejected instead.
 """
@@ -41,6 +41,9 @@ def conform(
             given = F.col(c.name)
             cast = given.try_cast(c.dtype)
             checks.append(F.when(given.isNotNull() & cast.isNull(), F.lit(f"{c.name}: does not fit {c.dtype.simpleString()}")))
+            if isinstance(c.dtype, T.NumericType):
+                exact = given.try_cast("decimal(38,10)")
+                checks.append(F.when(exact != cast.cast("decimal(38,10)"), F.lit(f"{c.name}: changed by {c.dtype.simpleString()}")))
             if c.max_len is not None:
                 checks.append(F.when(F.length(given.cast("string")) > c.max_len, F.lit(f"{c.name}: longer than {c.max_len}")))
             values.append(cast.alias(c.name))

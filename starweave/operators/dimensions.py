@@ -35,6 +35,14 @@ class DimBuild:
     dimension: DataFrame
 
 
+def _with_absent_members(built: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
+    """The built dimension plus the existing members that the batch does not hold."""
+    if existing is None:
+        return built
+    absent = existing.join(built.select(key), key, "left_anti").withColumn("is_new", F.lit(False))
+    return built.unionByName(absent.select(*built.columns))
+
+
 # payment types ---------------------------------------------------------------
 
 
@@ -42,7 +50,7 @@ def build_dim_payment_type(payments: DataFrame, existing: DataFrame | None = Non
     """Distinct non-NULL payment types as exact text; known types keep their keys."""
     types = payments.where(F.col("payment_type").isNotNull()).select("payment_type").distinct()
     keyed = new_member_keys(types, existing, ["payment_type"], "payment_type_key")
-    return DimBuild(conform_to("dim_payment_type", keyed, "is_new"))
+    return DimBuild(_with_absent_members(conform_to("dim_payment_type", keyed, "is_new"), existing, "payment_type"))
 
 
 # sellers -----------------------------------------------------------------------
@@ -71,7 +79,7 @@ def build_dim_seller(sellers: DataFrame, existing: DataFrame | None = None) -> D
     """
     members = seller_members(sellers)
     keyed = new_member_keys(members, existing, ["seller_id"], "seller_key", order_by=["file_date", "seller_id"])
-    return DimBuild(conform_to("dim_seller", keyed, "is_new"))
+    return DimBuild(_with_absent_members(conform_to("dim_seller", keyed, "is_new"), existing, "seller_id"))
 
 
 # customers ----------------------------------------------------------------------

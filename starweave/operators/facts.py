@@ -19,22 +19,9 @@ from starweave.operators.keys import assign_keys
 from starweave.operators.reduce import latest_per_key
 from starweave.operators.rollups import payment_rollup, review_rollup
 
-# Lookups smaller than this many rows are broadcast; larger ones take a shuffle
-# join, where adaptive execution still splits a hot key (a seller holding a tenth
-# of all lines) across tasks.
-BROADCAST_ROWS = 2_000_000
-
 LINE_KEY = ["order_id", "order_item_id"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is at most ``max_rows``.
-
-    Meant for materialised dimension tables, where the count reads file metadata.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def latest_orders(orders: DataFrame) -> DataFrame:
     """Each order's row from its latest extract file (the current-orders table)."""
     return latest_per_key(orders, ["order_id"])
@@ -123,8 +110,8 @@ def current_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFra
 
 def static_keys(lines: DataFrame, dim_seller: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     """Seller and payment-type keys (NULL when unknown)."""
-    seller = bounded_broadcast(dim_seller.select("seller_id", "seller_key"))
-    ptype = bounded_broadcast(dim_payment_type.select("payment_type", "payment_type_key"))
+    seller = dim_seller.select("seller_id", "seller_key")
+    ptype = dim_payment_type.select("payment_type", "payment_type_key")
     return lines.join(seller, "seller_id", "left").join(ptype, "payment_type", "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.keys import max_key
-from starweave.plans.storage import Warehouse
+from starweave.plans.storage import Warehouse, new_run_id
 from starweave.specs import AUDIT_SCHEMA_PREFIX, spec_schema
 
 AUDIT_TABLE = "etl_audit_log"
@@ -36,12 +36,13 @@ def next_log_id(wh: Warehouse) -> int:
     return (max_key(audit_log(wh), "log_id") if wh.has(AUDIT_TABLE) else 0) + 1
 
 
-def append_audit(wh: Warehouse, entries: list[AuditEntry], first_id: int | None = None) -> int:
+def append_audit(wh: Warehouse, entries: list[AuditEntry], first_id: int | None = None, run_id: str | None = None) -> int:
     """Append entries in the given order; counts default to 0 and status to 'success'.
 
     ``log_id`` continues after the largest id in the log (or from ``first_id``),
     so later appends get larger ids. The rows are a handful of load summaries,
-    built on the driver. Returns the next free id.
+    built on the driver. With ``run_id`` they become visible when that run commits,
+    together with the rows it loaded; otherwise at once. Returns the next free id.
     """
     start = (first_id if first_id is not None else next_log_id(wh)) - 1
     rows = [
@@ -59,7 +60,10 @@ def append_audit(wh: Warehouse, entries: list[AuditEntry], first_id: int | None
         for i, e in enumerate(entries)
     ]
     df = wh.spark.createDataFrame(rows, spec_schema(AUDIT_TABLE))
-    wh.append(AUDIT_TABLE, df.coalesce(1))
+    run = run_id or new_run_id("audit")
+    wh.append(AUDIT_TABLE, df.coalesce(1), run)
+    if run_id is None:
+        wh.commit(run)
     return start + len(rows) + 1
 
 
@@ -75,49 +79,26 @@ def load_log(wh: Warehouse) -> DataFrame:
     return wh.read(LOAD_LOG)
 
 
-def record_load(wh: Warehouse, rows: list[tuple[str, str, str | None, str | None]]) -> None:
-    """Append (batch_id, table_name, run_id, snapshot) rows; written before the
-    audit rows, so a record counts only once its batch is audited."""
+def record_load(wh: Warehouse, rows: list[tuple[str, str, str | None, str | None]], run_id: str) -> None:
+    """Append (batch_id, table_name, run_id, snapshot) rows, visible once the run commits."""
     if rows:
-        wh.append(LOAD_LOG, wh.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1))
-
+        wh.append(LOAD_LOG, wh.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1), run_id)
 
-def recover_commits(wh: Warehouse) -> list[str]:
-    """Commit every run whose batch the audit log records as a success for the
-    run's table but that has no commit marker (a load stopped between its audit
-    rows and its marker).
 
-    The audit append is the point of no return; the marker only makes the
-    appended rows visible, so finishing it is always safe. Returns the runs
-    committed now.
-    """
-    if not (wh.has(AUDIT_TABLE) and wh.has(LOAD_LOG)):
-        return []
-    runs = load_log(wh).where(F.col("run_id").isNotNull()).select(
-        "batch_id", F.concat(F.lit(AUDIT_SCHEMA_PREFIX), F.col("table_name")).alias("table_name"), "run_id"
-    )
-    audited = audit_log(wh).where(F.col("status") == "success").select("batch_id", "table_name").distinct()
-    recorded = {r["run_id"] for r in runs.join(audited, ["batch_id", "table_name"], "left_semi").select("run_id").distinct().collect()}
-    missing = sorted(recorded - set(wh.committed_runs()))
-    for run in missing:
-        wh.commit(run)
-    return missing
+def audited_tables(wh: Warehouse, batch_id: str | None = None) -> set[str]:
+    """Tables with a successful audit row, of one batch or of any."""
+    done = audit_log(wh).where(F.col("status") == "success")
+    done = done if batch_id is None else done.where(F.col("batch_id") == batch_id)
+    return {r[0].removeprefix(AUDIT_SCHEMA_PREFIX) for r in done.select("table_name").distinct().collect()}
 
 
 def batch_rows(wh: Warehouse, batch_id: str) -> DataFrame:
-    """Audit rows of one batch in append order, with the reported columns."""
-    return audit_log(wh).where(F.col("batch_id") == batch_id).orderBy("log_id").select(*AUDIT_COLUMNS)
+    """The newest audit row of each table of one batch in append order, with the reported columns."""
+    rows = audit_log(wh).where(F.col("batch_id") == batch_id)
+    newest = rows.groupBy("table_name").agg(F.max("log_id").alias("log_id"))
+    return rows.join(newest, ["table_name", "log_id"], "left_semi").orderBy("log_id").select(*AUDIT_COLUMNS)
 
 
 def audited_complete(wh: Warehouse, batch_id: str, tables: int = 6) -> bool:
     """True when the batch has a successful audit row for each of its tables."""
-    if not wh.has(AUDIT_TABLE):
-        return False
-    n = (
-        audit_log(wh)
-        .where((F.col("batch_id") == batch_id) & (F.col("status") == "success"))
-        .select("table_name")
-        .distinct()
-        .count()
-    )
-    return n >= tables
+    return len(audited_tables(wh, batch_id)) >= tables

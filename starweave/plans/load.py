@@ -45,10 +45,10 @@ from starweave.plans.audit import (
     AuditEntry,
     append_audit,
     audited_complete,
+    audited_tables,
     batch_rows,
     next_log_id,
     record_load,
-    recover_commits,
 )
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds
@@ -68,9 +68,10 @@ def _scd2_step(wh: Warehouse, table: str, build: Callable) -> tuple[int, int, in
     """Merge and write a Type 2 dimension; counts come from the snapshots before and after.
 
     Inserted = versions opened, updated = versions closed, skipped = distinct
-    batch rows that opened nothing.
+    batch rows that opened nothing. A snapshot that no load has audited was left by
+    one cut short; merging the same history into it again would add versions.
     """
-    old = wh.read(table) if wh.has(table) else None
+    old = wh.read(table) if table in audited_tables(wh) else None
     surrogate = table.replace("dim_", "") + "_key"
     res = build(old)
     new, _ = wh.write_snapshot(table, res.dimension, sort_by=[table.replace("dim_", "") + "_id"])
@@ -99,7 +100,6 @@ def load_batch(
     that day. A batch already audited as complete is not applied again.
     """
     ensure_checkpoint_dir(wh.spark)
-    recover_commits(wh)
     if audited_complete(wh, batch_id, len(LOAD_ORDER)):
         return batch_rows(wh, batch_id)
     if day is not None:
@@ -184,23 +184,26 @@ def load_batch(
     }
     # One audit row per table, in load order; they are appended together once the
     # last table is written (or when a step fails, with the failed row last), so a
-    # load costs one small audit write rather than six. The fact rows of this run
-    # become visible when the run commits, right after its audit rows; a load
-    # stopped in between is committed by the next one (recover_commits).
+    # load costs one small audit write rather than six. The run's fact rows, load log
+    # and audit rows become visible together, by one marker. A batch that failed goes
+    # on after its last finished table.
     run_id = new_run_id(batch_id)
     entries: list[AuditEntry] = []
+    finished = audited_tables(wh, batch_id)
     for table in LOAD_ORDER:
+        if table in finished:
+            continue
         started = time.monotonic()
         try:
             ins, upd, skip = steps[table]()
             log.info("%s %s: %.1fs", batch_id, table, time.monotonic() - started)
         except Exception as exc:
-            entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)[:500]))
+            entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)))
             append_audit(wh, entries, next_log_id(wh))
             raise
         entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip))
-    record_load(wh, [(batch_id, "fact_orders", run_id, None), (batch_id, QUARANTINE_TABLE, run_id, None)])
-    append_audit(wh, entries, next_log_id(wh))
+    record_load(wh, [(batch_id, "fact_orders", run_id, None), (batch_id, QUARANTINE_TABLE, run_id, None)], run_id)
+    append_audit(wh, entries, next_log_id(wh), run_id)
     wh.commit(run_id)
     return batch_rows(wh, batch_id)
 

@@ -42,7 +42,7 @@ from starweave.operators.dimensions import (
     conform_to,
     seller_members,
 )
-from starweave.operators.facts import LINE_KEY, bounded_broadcast
+from starweave.operators.facts import LINE_KEY
 from starweave.operators.keys import assign_keys, max_key
 from starweave.operators.reduce import latest_per_key
 from starweave.plans.audit import (
@@ -53,7 +53,6 @@ from starweave.plans.audit import (
     load_log,
     next_log_id,
     record_load,
-    recover_commits,
 )
 from starweave.plans.load import QUARANTINE_TABLE, LoadRejected
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
@@ -114,7 +113,6 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     """
     spark = wh.spark
     ensure_checkpoint_dir(spark)
-    recover_commits(wh)
     done = applied_days(wh)
     last = done[-1] if done else None
     days_df = extract_days(feeds)
@@ -210,7 +208,7 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     )
     wh.append("fact_orders", rows.sortWithinPartitions(*LINE_KEY), run_id)
 
-    # ---- audit: six rows per day, appended last (the commit point) ---------------------------
+    # ---- audit: six rows per day, visible with the facts once the run commits ----------------
     counts = {
         "dim_payment_type": type_counts,
         "dim_seller": seller_counts,
@@ -239,8 +237,8 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
             entries.append(AuditEntry(label, table, midnight(d), ins, upd, skip))
         records += [(label, t, None, v) for t, v in pins.items()]
         records += [(label, "fact_orders", run_id, None), (label, QUARANTINE_TABLE, run_id, None)]
-    record_load(wh, records)
-    append_audit(wh, entries, next_log_id(wh))
+    record_load(wh, records, run_id)
+    append_audit(wh, entries, next_log_id(wh), run_id)
     wh.commit(run_id)
     return days
 
@@ -361,7 +359,7 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
     x = x.join(
         prod_v, (x["product_id"] == prod_v["product_id"]) & F.col("_cd").between(prod_v["effective_date"], prod_v["expiry_date"]), "left"
     ).drop(prod_v["product_id"]).drop("effective_date", "expiry_date")
-    x = x.join(bounded_broadcast(types_dim.select("payment_type", "payment_type_key")), "payment_type", "left")
+    x = x.join(types_dim.select("payment_type", "payment_type_key"), "payment_type", "left")
     cal = F.broadcast(dim_date.select("full_date", "date_key"))
     x = x.join(cal.select(F.col("full_date").alias("_pd"), F.col("date_key").alias("order_purchase_date_key")), purchase == F.col("_pd"), "left")
     x = x.join(

@@ -226,9 +226,7 @@ def create_star_schema(wh: Warehouse, tables=None) -> list[str]:
         if wh.has(table):
             continue
         empty = wh.spark.createDataFrame([], spec_schema(table))
-        if table == "etl_audit_log":
-            wh.append(table, empty)
-        elif table in ("fact_orders", "fact_returns"):
+        if table in ("etl_audit_log", "fact_orders", "fact_returns"):
             run = new_run_id("create")
             wh.append(table, empty, run)
             wh.commit(run)

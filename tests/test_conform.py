@@ -28,3 +28,13 @@ def test_create_star_schema_is_repeatable(spark):
     assert create_star_schema(wh) == []
     assert wh.read("dim_customer").columns == [c.name for c in WAREHOUSE_SPECS["dim_customer"]]
     assert wh.read("fact_orders").count() == 0
+
+
+def test_values_that_a_cast_would_round_are_rejected(spark):
+    import datetime as dt
+
+    from starweave.operators.conform import conform
+
+    rows = spark.createDataFrame([("a", "10.00"), ("b", "10.005"), ("c", None)], "order_id string, original_price string")
+    ok, rejected = conform(rows, "fact_returns", dt.datetime(2019, 2, 1))
+    assert {r.order_id for r in ok.collect()} == {"a", "c"} and [r.order_id for r in rejected.collect()] == ["b"]

@@ -136,3 +136,43 @@ def test_replay_rejects_days_older_than_a_full_load(spark, small_dir):
     warehouse_load(f, wh, "batch_full", dt.datetime(2019, 2, 1))
     with pytest.raises(LoadRejected):
         replay_days(f, wh)
+
+
+@pytest.mark.parametrize("stopped_at", ["append_audit", "fact_rows"])
+def test_full_load_retried_after_a_stop_loads_every_line_once(spark, small_dir, monkeypatch, stopped_at):
+    """Stop before the commit (nothing audited) or within the fact step (failure audited)."""
+    import starweave.plans.load as load_module
+
+    f = Feeds.read(spark, small_dir)
+    at, last = dt.datetime(2019, 2, 1), sorted(r[0] for r in extract_days(f).collect())[-1]
+    wh = Warehouse(spark, new_run_dir(spark, "test-retry"))
+    message = "lost " * 200
+    real, calls = getattr(load_module, stopped_at), []
+
+    def stop(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError(message)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(load_module, stopped_at, stop)
+    with pytest.raises(RuntimeError):
+        warehouse_load(f, wh, "batch_full", at)
+    rows = warehouse_load(f, wh, "batch_full", at).collect()
+    assert [r.status for r in rows] == ["success"] * 6
+    incremental_load(f, wh, last, "batch_more", at)
+    facts = wh.read("fact_orders")
+    assert facts.count() == facts.select("order_id", "order_item_id").distinct().count() > 0
+    assert facts.count() == blocks.build_fact_orders(spark, small_dir).count()
+    assert _dim(wh, "dim_customer") == sorted(tuple(r) for r in blocks.build_dim_customer(spark, small_dir).collect())
+    if stopped_at == "fact_rows":
+        assert wh.read("etl_audit_log").where("status = 'failed'").first().notes == message
+
+
+def test_members_absent_from_a_batch_stay(spark):
+    from starweave.operators.dimensions import build_dim_payment_type
+
+    payments = lambda *types: spark.createDataFrame([(t,) for t in types], "payment_type string")
+    old = build_dim_payment_type(payments("boleto", "voucher")).dimension.drop("is_new")
+    new = build_dim_payment_type(payments("voucher", "credit_card"), old).dimension
+    assert {r.payment_type: r.payment_type_key for r in new.collect()} == {"boleto": 1, "voucher": 2, "credit_card": 3}
