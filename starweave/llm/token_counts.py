@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -96,23 +98,31 @@ class _WordCounts(dict):
         return n
 
 
+@lru_cache(maxsize=1)
 def text_counter(tokenizer_json: str, whole: frozenset[str], disputed: str) -> Callable[[str], int]:
-    """A function that gives the number of tokens of a text."""
+    """A function that gives the number of tokens of a text, made once a process."""
     tokenizer, merge = Tokenizer.from_str(tokenizer_json), merger(tokenizer_json)
     split = regex.compile(PRE_TOKENS).findall
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    unusual = regex.compile("|".join([*map(regex.escape, added), f"[{regex.escape(disputed)}\U00024000-\U0010FFFF]"]))
-    blank_before_space = regex.compile(r"[\s\x1c-\x1f\x85] ")
+    left_to_tokenizer, last = frozenset(disputed), chr(CHARACTERS[-1][1] - 1)
+    blank_before_space = re.compile(r"[\s\x1c-\x1f\x85] ")
 
     def pieces(text: str) -> int:
         return sum(1 if p in whole else len(merge(p)) for p in split(text))
 
     of_word = _WordCounts(pieces)
 
+    def unusual(text: str) -> bool:
+        # Thousands of characters are looked up in a set: a pattern would try them one by one.
+        if any(string in text for string in added):
+            return True
+        characters = () if text.isascii() else set(text)
+        return bool(characters) and (max(characters) > last or not left_to_tokenizer.isdisjoint(characters))
+
     def count(text: str) -> int:
         if not text:
             return 0
-        if unusual.search(text):
+        if unusual(text):
             return len(tokenizer.encode(text, add_special_tokens=False).ids)
         if blank_before_space.search(text):
             return pieces(text)
