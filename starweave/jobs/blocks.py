@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import row_hash as hash_columns
-from starweave.jobs.common import FULL_BATCH_ID, FULL_LOADED_AT, feeds, fresh_warehouse, full_warehouse
+from starweave.jobs.common import FULL_BATCH_ID, FULL_LOADED_AT, dimension, feeds, fresh_warehouse, full_warehouse
 from starweave.operators import approx, quality
 from starweave.operators.calendar import build_dim_date as calendar_frame
 from starweave.operators.dimensions import build_dim_customer as customer_dimension
@@ -55,22 +55,22 @@ def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_dim_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The payment-type dimension of the full load."""
-    return full_warehouse(spark, raw_dir).read("dim_payment_type")
+    return dimension(spark, raw_dir, "dim_payment_type")
 
 
 def build_dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The seller dimension of the full load."""
-    return full_warehouse(spark, raw_dir).read("dim_seller")
+    return dimension(spark, raw_dir, "dim_seller")
 
 
 def build_dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The Type 2 customer dimension of the full load."""
-    return full_warehouse(spark, raw_dir).read("dim_customer")
+    return dimension(spark, raw_dir, "dim_customer")
 
 
 def build_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The Type 2 product dimension of the full load."""
-    return full_warehouse(spark, raw_dir).read("dim_product")
+    return dimension(spark, raw_dir, "dim_product")
 
 
 def build_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def build_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The calendar of the full load."""
-    return full_warehouse(spark, raw_dir).read("dim_date")
+    return calendar_frame(spark)
 
 
 def fact_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def _classified(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def drop_unresolved_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines dropped because their customer or product has no current version."""
-    wh = full_warehouse(spark, raw_dir)
-    keyed = current_keys(_extract(spark, raw_dir), wh.read("dim_customer"), wh.read("dim_product"))
+    customers, products = (dimension(spark, raw_dir, t) for t in ("dim_customer", "dim_product"))
+    keyed = current_keys(_extract(spark, raw_dir), customers, products)
     miss_c, miss_p = F.col("customer_key").isNull(), F.col("product_key").isNull()
     return keyed.where(miss_c | miss_p).select(
         *LINE_KEY,
@@ -152,8 +152,8 @@ def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def current_key_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each line's current customer and product keys."""
-    wh = full_warehouse(spark, raw_dir)
-    keyed = current_keys(_extract(spark, raw_dir), wh.read("dim_customer"), wh.read("dim_product"))
+    customers, products = (dimension(spark, raw_dir, t) for t in ("dim_customer", "dim_product"))
+    keyed = current_keys(_extract(spark, raw_dir), customers, products)
     return keyed.select(
         *LINE_KEY,
         "customer_key",
@@ -285,7 +285,7 @@ AS_OF_DAY = dt.date(2018, 1, 1)
 
 def customer_as_of(spark: SparkSession, raw_dir: str, day: dt.date = AS_OF_DAY) -> DataFrame:
     """Customer attributes as valid on ``day``."""
-    dim = full_warehouse(spark, raw_dir).read("dim_customer")
+    dim = dimension(spark, raw_dir, "dim_customer")
     return as_of(dim, day).select(
         "customer_id", "customer_city", "customer_state", "customer_zip_code", "latitude", "longitude", "effective_date"
     )
@@ -316,9 +316,8 @@ def check_domain(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def scd2_invariants_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Type 2 invariant violations of both versioned dimensions."""
-    wh = full_warehouse(spark, raw_dir)
-    return quality.scd2_invariants(wh.read("dim_customer"), "customer_id", "customer_key", "dim_customer").unionByName(
-        quality.scd2_invariants(wh.read("dim_product"), "product_id", "product_key", "dim_product")
+    return quality.scd2_invariants(dimension(spark, raw_dir, "dim_customer"), "customer_id", "customer_key", "dim_customer").unionByName(
+        quality.scd2_invariants(dimension(spark, raw_dir, "dim_product"), "product_id", "product_key", "dim_product")
     )
 
 

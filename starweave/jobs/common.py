@@ -13,10 +13,17 @@ import datetime as dt
 import os
 import threading
 
-from pyspark.sql import SparkSession
-
+from pyspark.sql import DataFrame, SparkSession
+
+from starweave.operators.dimensions import (
+    build_dim_customer,
+    build_dim_payment_type,
+    build_dim_product,
+    build_dim_seller,
+    spec_columns,
+)
 from starweave.plans.load import warehouse_load
-from starweave.plans.storage import Warehouse, new_run_dir
+from starweave.plans.storage import Warehouse, file_stamps, new_run_dir
 from starweave.sources.raw import Feeds, raw_path
 from starweave.specs import RAW_TABLES
 
@@ -31,16 +38,10 @@ def feeds(spark: SparkSession, raw_dir: str) -> Feeds:
     return Feeds.read(spark, raw_dir)
 
 
-def _fingerprint(raw_dir: str) -> tuple:
-    parts = []
-    for name in RAW_TABLES:
-        p = raw_path(raw_dir, name)
-        try:
-            st = os.stat(p)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((name, None, None))
-    return tuple(parts)
+def _input_key(spark: SparkSession, raw_dir: str, what: str) -> tuple:
+    """Names a build of ``what`` in this session from the feeds as their files stand now."""
+    files = tuple(file_stamps(spark, raw_path(raw_dir, name)) for name in RAW_TABLES)
+    return what, spark.sparkContext.applicationId, raw_dir, files
 
 
 def fresh_warehouse(spark: SparkSession, prefix: str = "warehouse") -> Warehouse:
@@ -49,7 +50,7 @@ def fresh_warehouse(spark: SparkSession, prefix: str = "warehouse") -> Warehouse
 
 def full_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     """The warehouse fully loaded from ``raw_dir`` (built once per session and input)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), _fingerprint(raw_dir))
+    key = _input_key(spark, raw_dir, "full")
     with _lock:
         root = _built.get(key)
         if root is not None:
@@ -60,11 +61,33 @@ def full_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
         return wh
 
 
+#: How each dimension is built from the feeds that it needs.
+DIMENSIONS = {
+    "dim_payment_type": lambda f: build_dim_payment_type(f["order_payments"], None),
+    "dim_seller": lambda f: build_dim_seller(f["sellers"], None),
+    "dim_customer": lambda f: build_dim_customer(f["shop_customers"], f["geolocation"], None),
+    "dim_product": lambda f: build_dim_product(f["products"], f["category_translation"], None),
+}
+
+
+def dimension(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    """One dimension of the full load, built from its own feeds alone (once per session and input)."""
+    key, full = _input_key(spark, raw_dir, table), _input_key(spark, raw_dir, "full")
+    with _lock:
+        if full in _built:
+            return Warehouse(spark, _built[full]).read(table)
+        if key not in _built:
+            wh = fresh_warehouse(spark, table)
+            wh.write_snapshot(table, DIMENSIONS[table](feeds(spark, raw_dir)).dimension, keep=spec_columns(table))
+            _built[key] = wh.root
+        return Warehouse(spark, _built[key]).read(table)
+
+
 def replayed_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     """Every extract day of ``raw_dir`` applied in order (built once per session and input)."""
     from starweave.plans.replay import replay_days
 
-    key = ("replay", spark.sparkContext.applicationId, os.path.abspath(raw_dir), _fingerprint(raw_dir))
+    key = _input_key(spark, raw_dir, "replay")
     with _lock:
         root = _built.get(key)
         if root is not None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.jobs.common import feeds
 from starweave.operators import models as M
+from starweave.plans.storage import materialize
 
 
 def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
         f["shop_orders"], f["order_items"], f["order_payments"], f["order_reviews"], f["products"],
         f["shop_customers"], f["sellers"],
     )
-    scored, _ = M.train_review_risk(x)
+    scored, _ = M.train_review_risk(materialize(x, "features"))
     return scored
 
 
@@ -27,11 +28,11 @@ def delivery_time_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predicted transit days of test orders."""
     f = feeds(spark, raw_dir)
     x = M.transit_features(f["shop_orders"], f["order_items"], f["products"], f["shop_customers"], f["sellers"])
-    scored, _ = M.train_transit(x)
+    scored, _ = M.train_transit(materialize(x, "features"))
     return scored
 
 
 def customer_rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and money spent."""
     f = feeds(spark, raw_dir)
-    return M.rfm_segments(M.rfm_features(f["shop_orders"], f["order_items"]))
+    return M.rfm_segments(materialize(M.rfm_features(f["shop_orders"], f["order_items"]), "features"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.jobs.common import full_warehouse
+from starweave.jobs.common import dimension, full_warehouse
 from starweave.operators import reports as R
 
 
@@ -51,12 +51,12 @@ def delivery_performance_by_state(spark: SparkSession, raw_dir: str) -> DataFram
 
 def scd2_version_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products with more than one version."""
-    return R.version_audit(full_warehouse(spark, raw_dir).read("dim_product"), "product_id")
+    return R.version_audit(dimension(spark, raw_dir, "dim_product"), "product_id")
 
 
 def customer_version_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers with more than one version."""
-    return R.version_audit(full_warehouse(spark, raw_dir).read("dim_customer"), "customer_id")
+    return R.version_audit(dimension(spark, raw_dir, "dim_customer"), "customer_id")
 
 
 def seller_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def top_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
 def distinct_products_by_category(items: DataFrame, products: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct products sold per (untranslated) category; NULL is a group."""
     latest = latest_per_key(products.select("product_id", "product_category_name", "file_date"), ["product_id"])
-    sold = items.select("product_id").join(latest.select("product_id", "product_category_name"), "product_id")
+    sold = items.select("product_id").distinct().join(latest.select("product_id", "product_category_name"), "product_id")
     return sold.groupBy("product_category_name").agg(
         F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate")
     )

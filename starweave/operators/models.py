@@ -12,10 +12,11 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.facts import latest_lines, latest_orders
@@ -33,6 +34,11 @@ def is_test(order_id: str = "order_id"):
     return F.lower(F.substring(F.col(order_id), -1, 1)).isin(*TEST_SUFFIXES)
 
 
+def _of_first_line(column: str) -> Column:
+    """The value on the lowest line number that has one."""
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("order_item_id")))
+
+
 def _order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order: lines, total price, freight, weight and category count."""
     lines = latest_lines(items)
@@ -46,8 +52,8 @@ def _order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("freight_value").cast("double").alias("total_freight"),
         F.sum("product_weight_g").cast("double").alias("total_weight"),
         F.count_distinct("seller_id").alias("n_sellers"),
-        F.first("seller_id", ignorenulls=True).alias("seller_id"),
-        F.first("product_category_name", ignorenulls=True).alias("category"),
+        _of_first_line("seller_id").alias("seller_id"),
+        _of_first_line("product_category_name").alias("category"),
     )
 
 
@@ -114,34 +120,11 @@ def train_review_risk(features: DataFrame) -> tuple[DataFrame, float]:
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
     out = scored.select("order_id", "low", vector_to_array("probability")[1].alias("p_low"))
-    auc = roc_auc(out, "p_low", "low")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_low", labelCol="low", numBins=0).evaluate(out)
     log.info("review risk model: test ROC AUC %.4f", auc)
     return out.select("order_id", "p_low"), auc
 
 
-def roc_auc(df: DataFrame, score: str, label: str, bins: int = 100_000) -> float:
-    """ROC AUC from score bins: counts of positives and negatives per bin, then the
-    pairs each positive wins against lower bins (ties in a bin count half).
-
-    The bins bound the rows of the final cumulative step, whatever the data size.
-    """
-    b = F.floor(F.col(score) * bins).cast("long").alias("_b")
-    per_bin = df.groupBy(b).agg(
-        F.sum(F.col(label)).alias("_pos"), F.sum(1 - F.col(label)).alias("_neg")
-    )
-    below = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    wins = per_bin.select(
-        "_pos", "_neg", F.coalesce(F.sum("_neg").over(below), F.lit(0.0)).alias("_neg_below")
-    ).agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("w"),
-        F.sum("_pos").alias("p"),
-        F.sum("_neg").alias("n"),
-    ).first()
-    if not wins["p"] or not wins["n"]:
-        return float("nan")
-    return float(wins["w"] / (wins["p"] * wins["n"]))
-
-
 def transit_features(orders, items, products, customers, sellers) -> DataFrame:
     """Delivered orders with transit days and features known at purchase."""
     o = latest_orders(orders)

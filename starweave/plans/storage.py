@@ -35,6 +35,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_stamps(spark: SparkSession, pattern: str) -> tuple:
+    """Path, size and change time of the files that a glob pattern names, or that lie in folders it names."""
+    fs, p = _jpath(spark, pattern)
+    stamps = []
+    for found in fs.globStatus(p) or []:
+        for file in fs.listStatus(found.getPath()):
+            stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(stamps))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _jpath(spark, path)
     if not fs.exists(p):

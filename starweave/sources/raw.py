@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from starweave.specs import GROWING_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 
-def raw_path(raw_dir: str, name: str) -> str:
-    return os.path.join(raw_dir, f"{name}.parquet")
+def raw_path(raw_dir: str, name: str, suffix: str = "parquet") -> str:
+    """Pattern of a feed's files: ``<name>.parquet`` and later ones, ``<name>-<anything>.parquet``.
+
+    Each may be one file or a folder of part files. Batch reads and streams both use it.
+    """
+    return os.path.join(raw_dir, f"{name}{{,-*}}.{suffix}")
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -28,16 +33,22 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 class Feeds(Mapping):
-    """The nine raw tables as DataFrames, optionally cut at an extract day."""
+    """The nine raw tables as DataFrames, optionally cut at an extract day.
+
+    A table given as a function is read when it is first asked for, so a job needs
+    only the feeds that it uses.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         self._tables = dict(tables)
 
     @classmethod
     def read(cls, spark: SparkSession, raw_dir: str, names: Iterable[str] = RAW_TABLES) -> "Feeds":
-        return cls({n: read_raw(spark, raw_dir, n) for n in names})
+        return cls({n: partial(read_raw, spark, raw_dir, n) for n in names})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if callable(self._tables[name]):
+            self._tables[name] = self._tables[name]()
         return self._tables[name]
 
     def __iter__(self):
@@ -54,7 +65,7 @@ class Feeds(Mapping):
         return Feeds(
             {
                 n: (df.where(F.col("file_date") <= F.lit(day)) if n in GROWING_TABLES else df)
-                for n, df in self._tables.items()
+                for n, df in self.items()
             }
         )
 
@@ -62,7 +73,7 @@ class Feeds(Mapping):
         return Feeds(
             {
                 n: (df.where(F.col("file_date") < F.lit(day)) if n in GROWING_TABLES else df)
-                for n, df in self._tables.items()
+                for n, df in self.items()
             }
         )
 

@@ -43,9 +43,9 @@ def stream_order_status_upsert(
 ) -> DataFrame:
     """Keep each order's latest extracted row from the order feed read as a stream.
 
-    A stored row is replaced only by a row whose file_date is not older, so
-    out-of-order arrival cannot roll a status back. Each micro-batch writes only
-    the orders it changed; the table is the latest row per order over them.
+    The table is the latest row per order over what the micro-batches brought, so
+    out-of-order arrival cannot roll a status back. Stored orders are read only
+    when they are compacted.
     """
     root = root or new_run_dir(spark, "stream-orders")
 
@@ -57,16 +57,7 @@ def stream_order_status_upsert(
     def merge(batch: DataFrame, epoch: int) -> None:
         if state.committed(epoch):
             return
-        incoming = latest(batch)
-        prev = state.before(epoch)
-        if prev is None:
-            state.write(epoch, incoming)
-            return
-        stored = prev.select("order_id", F.col("file_date").alias("_stored"))
-        changed = incoming.join(stored, "order_id", "left").where(
-            F.col("_stored").isNull() | (F.col("file_date") >= F.col("_stored"))
-        ).drop("_stored")
-        state.write(epoch, changed, prev)
+        state.write(epoch, latest(batch), state.before(epoch))
 
     run_available(feed_stream(spark, raw_dir, "shop_orders", max_files), merge, f"{root}/_checkpoint")
     out = state.latest()
@@ -156,7 +147,8 @@ def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[Ep
     State: each order's earliest row (its purchase time) and the lines still
     waiting for their order. A line is decided once its order is known: counted
     when it arrived at most ``LATENESS_DAYS`` after the purchase day, otherwise
-    sent to the late side output. Decided lines leave the state.
+    sent to the late side output. Decided lines leave the state. A line sent again
+    in a later micro-batch is written again; readers take each line's first arrival.
     """
     def first_order(df: DataFrame) -> DataFrame:
         return earliest_per_key(df, ["order_id"])
@@ -195,7 +187,7 @@ def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[Ep
             F.col("file_date").alias("arrival_date"),
             F.datediff("file_date", "purchase_date").alias("days_late"),
         ).cache()
-        counted.write(epoch, matched.where(F.col("days_late") <= LATENESS_DAYS).select(*LINE_KEY, "purchase_date", "price"))
+        counted.write(epoch, matched.where(F.col("days_late") <= LATENESS_DAYS).select(*LINE_KEY, "purchase_date", "arrival_date", "price"))
         late.write(
             epoch,
             matched.where(F.col("days_late") > LATENESS_DAYS).select(*LINE_KEY, "purchase_date", "arrival_date", "days_late"),
@@ -209,11 +201,16 @@ def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[Ep
     return counted, late
 
 
+def _counted_lines(counted: EpochAppend) -> DataFrame:
+    """Each counted line once, as it first arrived."""
+    schema = "order_id string, order_item_id smallint, purchase_date date, arrival_date date, price decimal(10,2), epoch int"
+    return earliest_per_key(counted.read(schema).drop("epoch"), LINE_KEY, "arrival_date")
+
+
 def stream_daily_revenue_watermark(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Daily line revenue by purchase day, lines beyond the lateness limit left out."""
     counted, _ = _daily_revenue_run(spark, raw_dir, root or new_run_dir(spark, "stream-daily"))
-    rows = counted.read(schema="order_id string, order_item_id smallint, purchase_date date, price decimal(10,2), epoch int")
-    return rows.groupBy("purchase_date").agg(
+    return _counted_lines(counted).groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
@@ -222,11 +219,12 @@ def stream_daily_revenue_watermark(spark: SparkSession, raw_dir: str, root: str
 
 def stream_late_rows_quarantine(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """The order lines that arrived beyond the lateness limit (the side output)."""
-    _, late = _daily_revenue_run(spark, raw_dir, root or new_run_dir(spark, "stream-daily"))
+    counted, late = _daily_revenue_run(spark, raw_dir, root or new_run_dir(spark, "stream-daily"))
     rows = late.read(
         schema="order_id string, order_item_id smallint, purchase_date date, arrival_date date, days_late int, epoch int"
     )
-    return rows.drop("epoch")
+    lines = earliest_per_key(rows.drop("epoch"), LINE_KEY, "arrival_date")
+    return lines.join(_counted_lines(counted).select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
 # --- staging, dimension and warehouse streams ----------------------------------------------------
@@ -277,18 +275,19 @@ def stream_dim_customer(spark: SparkSession, raw_dir: str, root: str | None = No
     """Maintain the Type 2 customer dimension from the customer feed read as a stream.
 
     Each micro-batch stages its rows; complete days not yet merged are merged in
-    ascending order, and a snapshot of the dimension is written per merge.
+    ascending order, and each merge writes a new snapshot of the dimension. A run
+    goes on from the newest one.
     """
     root = root or new_run_dir(spark, "stream-customers")
     staged = {"shop_customers": EpochAppend(spark, f"{root}/staging/shop_customers")}
     dims = EpochState(spark, f"{root}/dim_customer")
     geo = read_raw(spark, raw_dir, "geolocation")
 
-    def apply_through(epoch: int, include_last: bool) -> None:
+    def apply_through(include_last: bool) -> None:
         rows = staged["shop_customers"].read()
         if rows is None:
             return
-        prev = dims.before(epoch + 1)
+        prev = dims.latest()
         done = prev.agg(F.max("effective_date")).first()[0] if prev is not None else None
         newest = rows.agg(F.max("file_date")).first()[0]
         todo = rows.select(*RAW_SCHEMAS["shop_customers"].fieldNames())
@@ -298,19 +297,16 @@ def stream_dim_customer(spark: SparkSession, raw_dir: str, root: str | None = No
             todo = todo.where(F.col("file_date") < F.lit(newest))
         if todo.limit(1).count() == 0:
             return
-        dims.write(epoch, build_dim_customer(todo, geo, prev).dimension)
+        dims.write_next(build_dim_customer(todo, geo, prev).dimension)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if dims.committed(epoch):
-            return
         _stage_batch(batch, epoch, staged, ["shop_customers"])
-        apply_through(epoch, include_last=False)
+        apply_through(include_last=False)
 
     stream = tagged_feed_stream(spark, raw_dir, ["shop_customers"])
     run_available(stream, merge, f"{root}/_checkpoint")
-    apply_through(10**9, include_last=True)
-    out = dims.latest()
-    return out
+    apply_through(include_last=True)
+    return dims.latest()
 
 
 def stream_incremental_load(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:

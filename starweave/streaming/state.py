@@ -1,7 +1,6 @@
 """Reading feeds as streams and keeping per-micro-batch state tables.
 
-The raw feeds are Parquet files in one folder; a stream reads one feed through
-the folder with a file-name filter. Several feeds can be read as one stream: each
+The raw feeds are Parquet files, or folders of them, side by side. Several feeds can be read as one stream: each
 row carries its table name, file date and, in a column named after its table, a
 struct with its declared columns, so one ``foreachBatch`` sees all feeds of a
 micro-batch together.
@@ -22,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.plans.storage import list_dirs, path_exists
+from starweave.sources.raw import raw_path
 from starweave.specs import RAW_SCHEMAS
 
 
 def feed_stream(spark: SparkSession, raw_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """One raw feed read as a stream with its declared schema.
 
-    A feed's files are ``<name>.parquet`` and, as later files arrive,
-    ``<name>-<anything>.parquet``; ``max_files`` caps the files per micro-batch.
+    Its files are those of ``raw_path``, as in batch reads; ``max_files`` caps the
+    files per micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(raw_dir)
+    return reader.parquet(raw_path(raw_dir, name))
 
 
 def tagged_feed_stream(spark: SparkSession, raw_dir: str, names: Sequence[str]) -> DataFrame:
@@ -92,6 +92,11 @@ class EpochState:
     def write(self, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/e{epoch:09d}")
 
+    def write_next(self, df: DataFrame) -> None:
+        """Write a snapshot after the newest one, which ``df`` may read."""
+        epochs = self._epochs()
+        self.write(epochs[-1] + 1 if epochs else 0, df)
+
 
 class EpochLog:
     """Keyed state kept as one delta per epoch plus periodic compacted snapshots.
