@@ -27,6 +27,7 @@ from starweave.operators.facts import (
     resolve_extract,
     role_date_keys as date_keys,
 )
+from starweave.operators.history import keys_of_purchase_date
 from starweave.operators.keys import assign_keys
 from starweave.operators.reduce import earliest_per_key
 from starweave.operators.rollups import geo_centroid as centroids
@@ -34,6 +35,7 @@ from starweave.operators.rollups import payment_rollup as pay_rollup
 from starweave.operators.rollups import review_rollup as rev_rollup
 from starweave.operators.scd2 import as_of
 from starweave.plans.load import QUARANTINE_TABLE, warehouse_load as run_full_load
+from starweave.plans.refresh import load_geography
 from starweave.plans.storage import materialize, new_run_dir
 from starweave.sources.staging import csv_roundtrip, stage_extracts
 from starweave.specs import RAW_TABLES, WAREHOUSE_SPECS
@@ -83,6 +85,30 @@ def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     return calendar_frame(spark)
 
 
+def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Zip prefixes with their usual city and state and their centre, written and audited."""
+    return load_geography(feeds(spark, raw_dir), fresh_warehouse(spark, "geography"), FULL_BATCH_ID, FULL_LOADED_AT)
+
+
+def fact_version_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fact of the full load rewritten with the member versions of each purchase date."""
+    wh = full_warehouse(spark, raw_dir)
+    days, customers, products = (wh.read(t) for t in ("dim_date", "dim_customer", "dim_product"))
+    repaired = keys_of_purchase_date(wh.read("fact_orders"), days, customers, products)
+    fact, _ = fresh_warehouse(spark, "backfill").write_snapshot("fact_orders", repaired)
+    days = F.broadcast(days.select(F.col("date_key").alias("order_purchase_date_key"), "full_date"))
+    customers = customers.select("customer_key", F.col("effective_date").alias("customer_effective_date"), "customer_state")
+    products = products.select("product_key", F.col("effective_date").alias("product_effective_date"), "product_category")
+    lines = fact.join(days, "order_purchase_date_key").join(customers, "customer_key").join(products, "product_key")
+    return lines.select(
+        *LINE_KEY,
+        F.col("full_date").alias("purchase_date"),
+        *customers.columns,
+        *products.columns,
+        "price",
+    )
+
+
 def fact_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines the full load kept out of the fact, with the failed rules."""
     q = full_warehouse(spark, raw_dir).read(QUARANTINE_TABLE)

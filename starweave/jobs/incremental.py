@@ -16,18 +16,21 @@ from starweave.jobs.common import (
     full_warehouse,
     replayed_warehouse,
 )
+from starweave.operators import history as H
 from starweave.operators import reports as R
-from starweave.operators.facts import fact_returns
-from starweave.plans.audit import AuditEntry, append_audit, audit_log, batch_rows, record_load
+from starweave.plans.audit import audit_log
 from starweave.plans.load import incremental_load as apply_day
 from starweave.plans.load import warehouse_load as full_load
+from starweave.plans.refresh import load_returns, refresh_fact
+from starweave.plans.replay import quarantine_history as replay_quarantine
 from starweave.plans.replay import replay_days
-from starweave.plans.storage import new_run_id
+from starweave.plans.storage import materialize
 from starweave.sources.raw import Feeds, extract_days
 
 LAST_BATCH_ID = "batch_last"
 LAST_LOADED_AT = dt.datetime(2019, 2, 2)
 RETURNS_BATCH_ID = "batch_returns"
+REFRESH_BATCH_ID = "batch_refresh"
 
 
 def last_extract_day(f: Feeds) -> dt.date:
@@ -73,26 +76,29 @@ def category_revenue_all_versions(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def fact_returns_load(spark: SparkSession, raw_dir: str, loaded_at: dt.datetime = FULL_LOADED_AT) -> DataFrame:
-    """Append the returns fact (cancelled lines of the full load) and audit it."""
-    wh = full_warehouse(spark, raw_dir)
-    existing = wh.read("fact_returns") if wh.has("fact_returns") else None
-    run_id = new_run_id(RETURNS_BATCH_ID)
-    rows = fact_returns(wh.read("fact_orders"), loaded_at, existing)
-    wh.append("fact_returns", rows, run_id)
-    added = wh.spark.read.parquet(f"{wh.path('fact_returns')}/load_run={run_id}").count()
-    record_load(wh, [(RETURNS_BATCH_ID, "fact_returns", run_id, None)], run_id)
-    append_audit(wh, [AuditEntry(RETURNS_BATCH_ID, "fact_returns", loaded_at, added, 0, 0)], run_id=run_id)
-    wh.commit(run_id)
-    return wh.read("fact_returns")
-
-
-__all__ = [
-    "audit_log_append",
-    "batch_rows",
-    "category_revenue_all_versions",
-    "etl_audit_recent",
-    "fact_returns_load",
-    "incremental_load",
-    "incremental_replay",
-    "replayed_warehouse",
-]
+    """The returns fact (cancelled lines of the full load), written and audited in a warehouse of its own."""
+    fact = full_warehouse(spark, raw_dir).read("fact_orders")
+    return load_returns(fact, fresh_warehouse(spark, "returns"), RETURNS_BATCH_ID, loaded_at)
+
+
+def fact_orders_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The replayed fact with the statuses, deliveries, payments and reviews known now."""
+    wh = replayed_warehouse(spark, raw_dir)
+    target = fresh_warehouse(spark, "refreshed")
+    return refresh_fact(wh.read("fact_orders"), wh, feeds(spark, raw_dir), target, REFRESH_BATCH_ID, FULL_LOADED_AT)
+
+
+def quarantine_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines in quarantine after each replayed extract day, with the reason and the day they loaded."""
+    return materialize(replay_quarantine(feeds(spark, raw_dir), replayed_warehouse(spark, raw_dir)), "quarantine-history")
+
+
+def customer_key_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each replayed line's customer version beside the current one.
+
+    Lines and revenue per pair of states are written as table ``revenue_moves``.
+    """
+    wh = replayed_warehouse(spark, raw_dir)
+    history = materialize(H.customer_key_history(wh.read("fact_orders"), wh.read("dim_customer")), "customer-keys")
+    fresh_warehouse(spark, "moves").write_snapshot("revenue_moves", H.revenue_moves(history))
+    return history

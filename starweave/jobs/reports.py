@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.jobs.common import dimension, full_warehouse
+from starweave.jobs.common import dimension, feeds, fresh_warehouse, full_warehouse
+from starweave.operators import history as H
 from starweave.operators import reports as R
+from starweave.plans.audit import audit_log
+from starweave.plans.refresh import refresh_reports
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -69,3 +72,24 @@ def payment_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and payment value per rolled-up payment type."""
     wh = full_warehouse(spark, raw_dir)
     return R.payment_type_mix(wh.read("fact_orders"), wh.read("dim_payment_type"))
+
+
+def stored_warehouse_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and revenue of the six business reports, refreshed over the stored warehouse."""
+    return refresh_reports(full_warehouse(spark, raw_dir), fresh_warehouse(spark, "reports"))
+
+
+def etl_audit_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The whole audit log of the full load, failed attempts included."""
+    return audit_log(full_warehouse(spark, raw_dir)).orderBy("log_id")
+
+
+def order_backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open and overdue orders per day and status."""
+    return H.order_backlog(feeds(spark, raw_dir)["shop_orders"])
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returning customers, orders and revenue per month of first purchase."""
+    wh = full_warehouse(spark, raw_dir)
+    return H.cohort_retention(wh.read("fact_orders"), wh.read("dim_date"), wh.read("dim_customer"))

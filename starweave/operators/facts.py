@@ -9,6 +9,8 @@ per input and no order's payments multiply its lines.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,17 @@ from starweave.operators.rollups import payment_rollup, review_rollup
 
 LINE_KEY = ["order_id", "order_item_id"]
 
+#: Fact columns that depend on the order alone and may change after a line is loaded.
+ORDER_COLUMNS = [
+    "order_status",
+    "order_delivered_date_key",
+    "delivery_days",
+    "payment_value",
+    "payment_installments",
+    "payment_type_key",
+    "review_score",
+]
+
 
 def latest_orders(orders: DataFrame) -> DataFrame:
     """Each order's row from its latest extract file (the current-orders table)."""
@@ -34,6 +47,20 @@ def latest_lines(items: DataFrame) -> DataFrame:
     )
 
 
+def order_outcomes(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per order: its latest status and dates, lateness, payment and review."""
+    o = latest_orders(orders).select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        F.to_date("order_purchase_timestamp").alias("purchase_date"),
+        F.to_date("order_delivered_customer_date").alias("delivered_date"),
+        lateness_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delivery_days"),
+    )
+    o = o.join(payment_rollup(payments).drop("payments"), "order_id", "left")
+    return o.join(review_rollup(reviews).drop("reviews"), "order_id", "left")
+
+
 def fact_extract(
     orders: DataFrame,
     items: DataFrame,
@@ -58,24 +85,15 @@ def fact_extract(
         orders = orders.join(pending, "order_id", "left_semi")
         payments = payments.join(pending, "order_id", "left_semi")
         reviews = reviews.join(pending, "order_id", "left_semi")
-    o = latest_orders(orders).select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-    )
-    x = lines.join(o, "order_id").join(payment_rollup(payments).drop("payments"), "order_id", "left")
-    x = x.join(review_rollup(reviews).drop("reviews"), "order_id", "left")
+    x = lines.join(order_outcomes(orders, payments, reviews), "order_id")
     return x.select(
         "order_id",
         "order_item_id",
         "customer_id",
         "product_id",
         "seller_id",
-        F.to_date("order_purchase_timestamp").alias("purchase_date"),
-        F.to_date("order_delivered_customer_date").alias("delivered_date"),
+        "purchase_date",
+        "delivered_date",
         "price",
         "freight_value",
         "payment_value",
@@ -83,7 +101,7 @@ def fact_extract(
         "payment_type",
         "review_score",
         "order_status",
-        lateness_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delivery_days"),
+        "delivery_days",
     )
 
 
@@ -179,6 +197,30 @@ def fact_rows(loaded: DataFrame, batch_id: str, loaded_at: dt.datetime, start_ke
     return conform_to("fact_orders", keyed)
 
 
+def refresh_lines(
+    fact: DataFrame,
+    orders: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    dim_date: DataFrame,
+    dim_payment_type: DataFrame,
+) -> DataFrame:
+    """Fact lines with what their order's status, delivery, payments and reviews say now.
+
+    Every line stays, with the keys, prices and load columns it has. ``changed`` tells
+    whether any value differs from the given one. A line whose order is in no feed
+    keeps its values.
+    """
+    now = role_date_keys(order_outcomes(orders, payments, reviews), dim_date)
+    now = now.join(dim_payment_type.select("payment_type", "payment_type_key"), "payment_type", "left")
+    current = [F.col(c).cast(fact.schema[c].dataType).alias(c) for c in ORDER_COLUMNS]
+    x = fact.join(now.select("order_id", F.struct(*current).alias("_now")), "order_id", "left")
+    differs = [~F.col(c).eqNullSafe(F.col(f"_now.{c}")) for c in ORDER_COLUMNS]
+    x = x.withColumn("changed", F.col("_now").isNotNull() & reduce(or_, differs))
+    kept = {c: F.when(F.col("changed"), F.col(f"_now.{c}")).otherwise(F.col(c)) for c in ORDER_COLUMNS}
+    return x.select(*[kept.get(c, F.col(c)).alias(c) for c in fact.columns], "changed")
+
+
 def quarantine_rows(classified: DataFrame, batch_id: str) -> DataFrame:
     """Quarantined lines with the failed rules (written beside the fact)."""
     return classified.where(F.col("outcome") == "quarantined").select(

@@ -17,7 +17,7 @@ from starweave.functions.columns import lateness_bucket, round_half_away
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 
 
-def _not_cancelled(fact: DataFrame) -> DataFrame:
+def not_cancelled(fact: DataFrame) -> DataFrame:
     """Lines whose status is neither exactly 'canceled' nor 'unavailable' (NULL excluded)."""
     return fact.where(~F.col("order_status").isin(*EXCLUDED_STATUSES))
 
@@ -28,7 +28,7 @@ def _delivered(fact: DataFrame) -> DataFrame:
 
 def _by_purchase_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     cal = F.broadcast(dim_date.select("date_key", "year", "month_num", "month_name"))
-    return _not_cancelled(fact).join(cal, fact["order_purchase_date_key"] == cal["date_key"])
+    return not_cancelled(fact).join(cal, fact["order_purchase_date_key"] == cal["date_key"])
 
 
 def monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def monthly_revenue_once_per_order(fact: DataFrame, dim_date: DataFrame) -> Data
 def weekday_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue and lines per purchase weekday (Monday 0 first), with revenue per distinct day."""
     cal = F.broadcast(dim_date.select("date_key", "day_of_week", "day_name", "is_weekend"))
-    lines = _not_cancelled(fact).join(cal, fact["order_purchase_date_key"] == cal["date_key"])
+    lines = not_cancelled(fact).join(cal, fact["order_purchase_date_key"] == cal["date_key"])
     g = lines.groupBy("day_of_week", "day_name", "is_weekend").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("line_items"),
@@ -178,7 +178,7 @@ def seller_revenue(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     The fact is aggregated on ``seller_key`` first (partial aggregation absorbs
     the seller holding a tenth of all lines) and only then joined to sellers.
     """
-    g = _not_cancelled(fact).groupBy("seller_key").agg(
+    g = not_cancelled(fact).groupBy("seller_key").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("line_items"),
         F.sum("price").alias("revenue"),

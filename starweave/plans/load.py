@@ -52,6 +52,7 @@ from starweave.plans.audit import (
 )
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.sources.raw import Feeds
+from starweave.sources.staging import stage_extracts, staged_feeds
 from starweave.specs import LOAD_ORDER
 
 QUARANTINE_TABLE = "fact_quarantine"
@@ -216,3 +217,15 @@ def warehouse_load(feeds: Feeds, wh: Warehouse, batch_id: str, loaded_at: dt.dat
 def incremental_load(feeds: Feeds, wh: Warehouse, day: dt.date, batch_id: str, loaded_at: dt.datetime) -> DataFrame:
     """Apply one later extract day to a loaded warehouse."""
     return load_batch(feeds, wh, batch_id, loaded_at, day)
+
+
+def load_from_csv(
+    csv_dir: str, staging: Warehouse, wh: Warehouse, batch_id: str, loaded_at: dt.datetime
+) -> DataFrame:
+    """Stage the header CSV files of a folder, then load the warehouse from the staging tables.
+
+    A feed without a file keeps its earlier staging table, which the load then uses.
+    Returns the batch's audit rows.
+    """
+    stage_extracts(wh.spark, csv_dir, staging, batch_id, loaded_at, suffix="csv")
+    return warehouse_load(staged_feeds(staging), wh, batch_id, loaded_at)

@@ -243,8 +243,12 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     return days
 
 
-def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table):
-    """Load day, fact columns and quarantine rows of the lines not yet loaded."""
+def _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim):
+    """Every line not yet loaded on each day (``_cd``) on which its load outcome may change.
+
+    ``_resolved`` tells whether its customer and product are known by then, ``reason``
+    names the failed load rules. Also returns the feed rows of these lines and their orders.
+    """
     items = staging["order_items"].select(
         *LINE_KEY, "product_id", "seller_id", "price", "freight_value", "file_date"
     ).distinct()
@@ -316,9 +320,50 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
         (cust_ok & prod_ok).alias("_resolved"),
         reason.alias("reason"),
     )
-    state = materialize(state, "replay-state")
+    return materialize(state, "replay-state"), line_rows, order_rows
+
+
+def _loadable(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """States in which a line can be loaded, and the first such day of each line."""
     loadable = state.where(F.col("_resolved") & (F.col("reason") == ""))
-    load_day = loadable.groupBy(*LINE_KEY).agg(F.min("_cd").alias("_load_day"))
+    return loadable, loadable.groupBy(*LINE_KEY).agg(F.min("_cd").alias("_load_day"))
+
+
+def quarantine_history(feeds: Feeds, wh: Warehouse) -> DataFrame:
+    """Lines in quarantine after each extract day of a replay, with the reason and the day they loaded.
+
+    ``wh`` is the warehouse into which all days of ``feeds`` were replayed. A line's
+    state holds until the next day on which it may change, so one row per state is
+    spread over the extract days that it covers. States per line are bounded by how
+    often the line and its order were filed.
+    """
+    days = materialize(extract_days(feeds), "extract-days")
+    first, final = days.agg(F.min("file_date"), F.max("file_date")).first()
+    dims = (wh.read(t) for t in ("dim_customer", "dim_product", "dim_seller"))
+    state, _, _ = _line_states(feeds, first, final, None, *dims)
+    _, load_day = _loadable(state)
+    following = F.lead("_cd").over(Window.partitionBy(*LINE_KEY).orderBy("_cd"))
+    spans = state.withColumn("_next", following).join(load_day, LINE_KEY, "left")
+    # least() passes over the nulls of lines that never change or load again
+    until = F.least("_next", "_load_day", F.date_add(F.lit(final), 1))
+    waiting = spans.where(F.col("_resolved") & (F.col("reason") != "") & (F.col("_cd") < until))
+    daily = waiting.select(
+        F.explode(F.sequence("_cd", F.date_sub(until, 1))).alias("extract_date"),
+        *LINE_KEY,
+        "seller_id",
+        F.to_date("order_purchase_timestamp").alias("purchase_date"),
+        "reason",
+        F.col("_load_day").alias("loaded_date"),
+    )
+    filed = F.broadcast(days.withColumnRenamed("file_date", "extract_date"))  # one row per day
+    return daily.join(filed, "extract_date", "left_semi")
+
+
+def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table):
+    """Load day, fact columns and quarantine rows of the lines not yet loaded."""
+    state, line_rows, order_rows = _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim)
+    purchase = F.to_date("order_purchase_timestamp")
+    loadable, load_day = _loadable(state)
     chosen = loadable.join(load_day, LINE_KEY).where(F.col("_cd") == F.col("_load_day"))
 
     quarantined = (
@@ -407,4 +452,4 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
     return loaded, quarantined, fact_counts
 
 
-__all__ = ["applied_days", "replay_days"]
+__all__ = ["applied_days", "quarantine_history", "replay_days"]
