@@ -171,14 +171,18 @@ def train_transit(features: DataFrame) -> tuple[DataFrame, float]:
     return scored.select("order_id", F.col("prediction").alias("predicted_days")), float(mae or 0.0)
 
 
-def rfm_features(orders, items) -> DataFrame:
-    """Per customer: days since the last order, orders, and money spent on lines."""
+def rfm_features(orders, items, payments) -> DataFrame:
+    """Per customer: days since the last order, orders, and money paid.
+
+    An order without payments counts with the price of its lines.
+    """
     o = latest_orders(orders).select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchased"))
     spend = latest_lines(items).groupBy("order_id").agg(F.sum("price").cast("double").alias("spend"))
-    per = o.join(spend, "order_id", "left").groupBy("customer_id").agg(
+    paid = payment_rollup(payments).select("order_id", F.col("payment_value").cast("double").alias("paid"))
+    per = o.join(spend, "order_id", "left").join(paid, "order_id", "left").groupBy("customer_id").agg(
         F.max("purchased").alias("last_purchase"),
         F.count(F.lit(1)).cast("double").alias("frequency"),
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("monetary"),
+        F.coalesce(F.sum(F.coalesce("paid", "spend")), F.lit(0.0)).alias("monetary"),
     )
     ref = per.agg(F.max("last_purchase")).first()[0]
     return per.select(

@@ -34,8 +34,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "file_da
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "file_date") -> DataFrame:
     """One row per key: the row with the smallest ``order_col``."""
     return _pick(df, keys, order_col, F.min)
-
-
-def first_seen(df: DataFrame, keys: Sequence[str], order_col: str = "file_date", name: str = "first_day") -> DataFrame:
-    """Earliest ``order_col`` per key."""
-    return df.groupBy(*keys).agg(F.min(order_col).alias(name))

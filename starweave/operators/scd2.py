@@ -153,16 +153,6 @@ def scd2_merge(
     return Scd2Result(old.unionByName(keyed), outcomes, rows)
 
 
-def outcome_counts(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Inserted versions, expired versions and ignored rows, optionally per column."""
-    aggs = [
-        F.count_if(F.col("started")).alias("rows_inserted"),
-        F.count_if(F.col("expired")).alias("rows_updated"),
-        F.count_if(~F.col("started")).alias("rows_skipped"),
-    ]
-    return outcomes.groupBy(*by).agg(*aggs) if by else outcomes.agg(*aggs)
-
-
 def snapshot_counts(old: DataFrame | None, new: DataFrame, surrogate: str, batch_rows: DataFrame) -> tuple[int, int, int]:
     """(versions inserted, versions expired, batch rows that changed nothing) of a
     merge, read from the snapshots before and after it.
