@@ -1,16 +1,18 @@
 """Scoring texts with an n-gram model held in a log-frequency Bloom filter.
 
 Counts of word pairs are rounded to powers of two, and a pair of level j is stored
-as the j keys (pair, 1) to (pair, j). A Bloom filter of fixed size holds all keys,
-so every task can have a copy; a pair's count is read back by asking for its keys
-until one is missing. Pair estimates are mixed with the smoothed frequency of the
-word, for which word counts are exact.
+as the j keys (pair, 1) to (pair, j). A Bloom filter that grows with the corpus holds
+the keys of all pairs; a pair's count is read back by asking for its keys until one
+is missing. Tasks get a copy of the filter, or of one part after another where it is
+too large for that. Pair estimates are mixed with the smoothed frequency of the word,
+for which word counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from starweave.llm.packing import PACKED, bucket_bits, deal, gather
 from starweave.llm.words import FOLDED, Block, mix, word_blocks
 from starweave.plans.storage import materialize
 
-FILTER_BITS = 28
+#: of the filter, as much as a task holds at once
+PART_BYTES = 1 << 27
 PROBES = 6
 COMMON_WORDS = 1 << 20
 PAIR_SHARE = 0.4
@@ -81,46 +84,83 @@ def _pair_counts(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _positions(keys: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
-    """Bit of a key's probe; a bucket of keys has its own stretch of the filter."""
-    inside = np.uint64(FILTER_BITS - bits)
+def _positions(keys: np.ndarray, level: int, probe: int, sizes: np.ndarray | np.uint64) -> np.ndarray:
+    """Bit of a key's probe in a stretch of so many bits."""
     code = mix(keys ^ np.uint64(((level * PROBES + probe + 1) * int(_NEXT)) & 0xFFFFFFFFFFFFFFFF))
-    return ((keys >> np.uint64(64 - bits)) << inside) | (code >> (np.uint64(64) - inside))
+    return ((code >> np.uint64(32)) * sizes) >> np.uint64(32)
+
+
+def _filter_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretch of the filter that holds all pairs of a bucket, as long as they need."""
+    for bucket, arrays in gather(batches, (np.uint64, np.uint32)):
+        keys, n = _counted(arrays[0], arrays[1].astype(np.int64))
+        levels = np.log2(n).astype(np.int64) + 1
+        size = 8 * int(levels.sum() * PROBES / np.log(2) / 8 + 1)
+        bits = np.zeros(size, bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            held = keys[levels >= level]
+            for probe in range(PROBES):
+                bits[_positions(held, level, probe, np.uint64(size))] = True
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([size // 8]), pa.array([packed])], ["bucket", "bytes", "stretch"])
 
 
-def _filter_parts(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The stretch of the filter that holds a bucket's pairs, the most frequent first."""
-    size = 1 << (FILTER_BITS - bits)
-    room = int(size * np.log(2) / PROBES)
+@dataclass
+class PairFilter:
+    """Stretches of the filter for the buckets ``first`` to ``end - 1`` of all ``2**bits``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, arrays in gather(batches, (np.uint64, np.uint32)):
-            keys, n = _counted(arrays[0], arrays[1].astype(np.int64))
-            keys, n = keys[n > 1], n[n > 1]
-            levels = np.log2(n).astype(np.int64)
-            order = np.argsort(-levels, kind="stable")
-            order = order[np.cumsum(levels[order]) <= room]
-            keys, levels = keys[order], levels[order]
-            part = np.zeros(size, bool)
-            for level in range(1, int(levels.max(initial=0)) + 1):
-                for probe in range(PROBES):
-                    part[_positions(keys[levels >= level], level, probe, bits) & np.uint64(size - 1)] = True
-            packed = np.packbits(part, bitorder="little").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packed])], ["bucket", "part"])
+    bits: int
+    first: int
+    end: int
+    starts: np.ndarray
+    sizes: np.ndarray
+    data: np.ndarray
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether a pair belongs to these buckets."""
+        bucket = keys >> np.uint64(64 - self.bits)
+        return (bucket >= self.first) & (bucket < self.end)
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """Rounded count of each pair of these buckets, by asking for its keys level by level."""
+        bucket = (keys >> np.uint64(64 - self.bits)).astype(np.int64) - self.first
+        found, left = np.zeros(len(keys)), np.arange(len(keys))
+        for level in range(1, 64):
+            for probe in range(PROBES):
+                at = self.starts[bucket[left]] + _positions(keys[left], level, probe, self.sizes[bucket[left]])
+                left = left[(self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+            if not len(left):
+                break
+            found[left] = 1.4 * 2.0 ** (level - 1) if level > 1 else 1.0
+        return found
 
-    return run
+
+def filter_parts(stretches: DataFrame, bits: int) -> Iterator[PairFilter]:
+    """The stored stretches, in parts of at most ``PART_BYTES`` or one stretch."""
+    sizes = np.ones(1 << bits, np.int64)  # a bucket without pairs has an empty byte
+    for row in stretches.select("bucket", "bytes").collect():
+        sizes[row["bucket"]] = row["bytes"]
+    first = 0
+    while first < len(sizes):
+        end = max(first + 1, first + int(np.searchsorted(np.cumsum(sizes[first:]), PART_BYTES, "right")))
+        ends = np.cumsum(sizes[first:end])
+        starts = ends - sizes[first:end]
+        data = np.zeros(ends[-1], np.uint8)
+        for row in stretches.where(F.col("bucket").between(first, end - 1)).select("bucket", "stretch").toLocalIterator():
+            at = starts[row["bucket"] - first]
+            data[at : at + len(row["stretch"])] = np.frombuffer(row["stretch"], np.uint8)
+        yield PairFilter(bits, first, end, (8 * starts).astype(np.uint64), (8 * sizes[first:end]).astype(np.uint64), data)
+        first = end
 
 
 @dataclass
-class PairModel:
-    """What a task needs to score texts; all of it has a fixed greatest size."""
+class WordModel:
+    """Counts of common words, in the order of their hashes, and the totals of all."""
 
     words: np.ndarray
     counts: np.ndarray
     all_tokens: int
     distinct_tokens: int
-    filter: np.ndarray
-    bits: int
 
     @property
     def log_total(self) -> float:
@@ -134,37 +174,23 @@ class PairModel:
         at[at == len(self.words)] = 0
         return np.where(self.words[at] == words, self.counts[at], 0)
 
-    def pair_count(self, keys: np.ndarray) -> np.ndarray:
-        """Rounded count of each pair, by asking for its keys level by level."""
-        found, left = np.zeros(len(keys)), np.arange(len(keys))
-        for level in range(1, 64):
-            for probe in range(PROBES):
-                at = _positions(keys[left], level, probe, self.bits)
-                left = left[(self.filter[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-            if not len(left):
-                break
-            found[left] = 1.4 * 2.0**level
-        return found
 
-
-def train_model(texts: DataFrame) -> tuple[PairModel, DataFrame]:
-    """Count the words and word pairs of a table of one text column.
-
-    Returns the model and the stored counts of all words.
-    """
+def count_words(texts: DataFrame) -> tuple[WordModel, DataFrame]:
+    """The model of single words of a text column, and the stored counts of all words."""
     counts = materialize(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = most_frequent(counts, COMMON_WORDS).toArrow()
     words = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
+    return WordModel(words[order], common["n"].to_numpy()[order], *totals), counts
+
+
+def count_pairs(texts: DataFrame) -> Iterator[PairFilter]:
+    """The filter of all word pairs of a text column, part by part."""
     partitions = shuffle_partitions(texts)
     bits = bucket_bits(partitions, most=16)
     packed = texts.mapInArrow(_pair_counts(bits), PACKED).repartition(partitions, "bucket")
-    held_pairs = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    width = len(held_pairs) >> bits
-    for row in packed.mapInArrow(_filter_parts(bits), "bucket int, part binary").toLocalIterator():
-        held_pairs[row["bucket"] * width : (row["bucket"] + 1) * width] = np.frombuffer(row["part"], np.uint8)
-    return PairModel(words[order], common["n"].to_numpy()[order], *totals, held_pairs, bits), counts
+    return filter_parts(materialize(packed.mapInArrow(_filter_stretches, "bucket int, bytes long, stretch binary"), "lm"), bits)
 
 
 _SCORED = T.StructType(
@@ -179,12 +205,17 @@ _SCORED = T.StructType(
 )
 
 
-def _score_common(text: Column, shared) -> Column:
-    """Log-probabilities of a text's common words, and its other words with their numbers."""
+def _score_common(text: Column, shared_words, shared_pairs) -> Column:
+    """Log-probabilities of a text's common words, and its other words with their numbers.
+
+    ``score`` covers the pairs of this part of the filter; the first part also
+    brings all that concerns single words.
+    """
 
     @F.arrow_udf(_SCORED)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model: PairModel = shared.value
+        model: WordModel = shared_words.value
+        part: PairFilter = shared_pairs.value
         total = 10**model.log_total
         for texts in batches:
             columns: list[list[np.ndarray]] = [[], [], [], []]
@@ -193,21 +224,25 @@ def _score_common(text: Column, shared) -> Column:
             for block in word_blocks(texts, FOLDED):
                 words, bounds = tokens(block)
                 before, keys = pairs(words, bounds)
-                n = model.count(words)
-                known = n > 0
-                before_n = np.empty_like(n)
-                before_n[1:] = n[:-1]
-                before_n[bounds[:-1]] = model.count(np.array([END]))[0]
+                here = part.holds(keys)
+                needed = here | (part.first == 0)
+                needed[:-1] |= here[1:]
+                n = np.zeros(len(words), np.int64)
+                n[needed] = model.count(words[needed])
+                before_n = np.concatenate([model.count(before[:1]), n[:-1]])
+                known = (n > 0) & (part.first == 0)
                 alone = (n + 0.5) / total
-                follows = np.minimum(model.pair_count(keys) / np.maximum(before_n, 1), 1.0)
-                mixed = np.where(before_n > 0, PAIR_SHARE * follows + (1 - PAIR_SHARE) * alone, alone)
                 base = np.where(known, np.log10(alone), 0.0)
-                held = np.where(known, np.log10(mixed), np.where(before_n > 0, np.log10(1 - PAIR_SHARE), 0.0))
-                for into, what in zip(columns, (np.diff(bounds), *[np.add.reduceat(v, bounds[:-1]) for v in (known.astype(np.int64), base, held)])):
+                held = np.zeros(len(words))
+                at = np.flatnonzero(here & (n > 0))
+                held[at] = np.log10(_mixed(alone[at], before_n[at], part.count(keys[at])))
+                at = np.flatnonzero(here & (n == 0) & (before_n > 0))
+                held[at] = np.log10(1 - PAIR_SHARE)
+                for into, what in zip(columns, (np.diff(bounds) * (part.first == 0), *[np.add.reduceat(v, bounds[:-1]) for v in (known.astype(np.int64), base, held)])):
                     into.append(what)
-                unknown = np.flatnonzero(~known)
-                for part in np.split(words[unknown], np.searchsorted(unknown, bounds[1:-1])):
-                    found, count = np.unique(part, return_counts=True)
+                unknown = np.flatnonzero((n == 0) & (part.first == 0))
+                for row in np.split(words[unknown], np.searchsorted(unknown, bounds[1:-1])):
+                    found, count = np.unique(row, return_counts=True)
                     rare.append(found.view(np.int64))
                     times.append(count)
             lists = [_lists(x) for x in (rare, times)]
@@ -217,6 +252,12 @@ def _score_common(text: Column, shared) -> Column:
     return score(text)
 
 
+def _mixed(alone: np.ndarray, before_n: np.ndarray, pair_n: np.ndarray) -> np.ndarray:
+    """Probability of words from their smoothed frequency and the counts of their predecessor and pair."""
+    follows = np.minimum(pair_n / np.maximum(before_n, 1), 1.0)
+    return np.where(before_n > 0, PAIR_SHARE * follows + (1 - PAIR_SHARE) * alone, alone)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
@@ -231,9 +272,16 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1, id
     scored one by one.
     """
     rows = with_unique_ids(documents, id_column, text_column).withColumn("held_out", checksum_part("id", folds) == held_out_fold)
-    model, counts = train_model(rows.where(~F.col("held_out")).select("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    scored = materialize(rows.select("row", "id", "held_out", _score_common(F.col("text"), shared).alias("s")).select("row", "id", "held_out", "s.*"), "lm")
+    learnt = rows.where(~F.col("held_out")).select("text")
+    model, counts = count_words(learnt)
+    share = documents.sparkSession.sparkContext.broadcast
+    words, parts = share(model), []
+    for part in count_pairs(learnt):
+        held = share(part)
+        scored = rows.select("row", "id", "held_out", _score_common(F.col("text"), words, held).alias("s"))
+        parts.append(materialize(scored.select("row", "id", "held_out", "s.*"), "lm"))
+        held.unpersist()
+    scored = reduce(DataFrame.union, parts)
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
     seen = F.coalesce("n", F.lit(0))
     rest = (
@@ -244,13 +292,19 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1, id
             F.sum(F.col("times") * (F.log10(seen + 0.5) - F.lit(model.log_total))).alias("more"),
         )
     )
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(rest, "row", "left").select(
-        F.col("id").alias(id_column),
-        "held_out",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model.all_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_common", "base", "score")]
+    once = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("n_rare", "more")]
+    return (
+        scored.join(rest, "row", "left")
+        .groupBy("row", "id", "held_out")
+        .agg(*sums, *once)
+        .select(
+            F.col("id").alias(id_column),
+            "held_out",
+            "n_tokens",
+            (F.col("n_common") + F.col("n_rare")).alias("n_known"),
+            F.lit(model.all_tokens).cast("long").alias("train_tokens"),
+            (F.col("base") + F.col("more")).alias("base_score"),
+            (F.col("score") + F.col("more")).alias("score"),
+        )
     )

@@ -12,6 +12,7 @@ from llm_samples import by_id, fold, words
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starweave.llm import ngram_lm
 from starweave.llm.mixture import mix_sources, repeat_for_mix
 from starweave.llm.ngram_lm import score_texts
 from starweave.llm.pii import fit_field, pattern_spans, personal_data, stretches
@@ -50,6 +51,26 @@ def test_base_score_is_exact_and_the_model_uses_context(documents, texts, untidy
     assert score_texts(untidy).count() == 9 and score_texts(empty).count() == 0
 
 
+def test_score_uses_every_pair_however_the_filter_is_parted(documents, texts, monkeypatch):
+    tokens = [[None, *words(fold(t)), None] for t in texts]
+    learnt = [t for i, t in enumerate(tokens) if zlib.crc32(str(3 * i).encode()) % 5 != 1]
+    seen, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
+    total = sum(seen.values()) + 0.5 * (len(seen) + 1)
+    rounded = lambda n: n if n < 2 else 1.4 * 2 ** (n.bit_length() - 1)
+
+    def log_probability(before, word):
+        alone = (seen[word] + 0.5) / total
+        return math.log10(0.4 * min(rounded(pairs[before, word]) / seen[before], 1) + 0.6 * alone if seen[before] else alone)
+
+    found = by_id(score_texts(documents))
+    least = [sum(log_probability(*p) for p in zip(t, t[1:])) for t in tokens]
+    assert all(found[3 * i]["score"] >= s - 1e-6 for i, s in enumerate(least))
+    assert sum(r["score"] for r in found.values()) == pytest.approx(sum(least), rel=0.03)
+    monkeypatch.setattr(ngram_lm, "PART_BYTES", 2000)
+    parted = by_id(score_texts(documents))
+    assert all(tuple(parted[i].values()) == pytest.approx(tuple(r.values())) for i, r in found.items())
+
+
 def test_quality_separates_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
