@@ -26,7 +26,7 @@ from starweave.llm.words import FOLDED, Block, mix, word_blocks
 from starweave.plans.storage import materialize
 
 #: of the filter, as much as a task holds at once
-PART_BYTES = 1 << 27
+PART_BYTES = 96 << 20
 PROBES = 6
 COMMON_WORDS = 1 << 20
 PAIR_SHARE = 0.4
@@ -201,6 +201,9 @@ _SCORED = T.StructType(
         T.StructField("score", T.DoubleType()),
         T.StructField("rare", T.ArrayType(T.LongType())),
         T.StructField("times", T.ArrayType(T.LongType())),
+        T.StructField("word", T.ArrayType(T.LongType())),
+        T.StructField("before", T.ArrayType(T.LongType())),
+        T.StructField("together", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -208,8 +211,9 @@ _SCORED = T.StructType(
 def _score_common(text: Column, shared_words, shared_pairs) -> Column:
     """Log-probabilities of a text's common words, and its other words with their numbers.
 
-    ``score`` covers the pairs of this part of the filter; the first part also
-    brings all that concerns single words.
+    ``score`` covers the pairs of two common words in this part of the filter; its
+    other pairs are listed as ``word``, ``before`` and ten times their count
+    (``together``). The first part also brings all that concerns single words.
     """
 
     @F.arrow_udf(_SCORED)
@@ -221,6 +225,7 @@ def _score_common(text: Column, shared_words, shared_pairs) -> Column:
             columns: list[list[np.ndarray]] = [[], [], [], []]
             rare: list[np.ndarray] = []
             times: list[np.ndarray] = []
+            open_pairs: list[list[np.ndarray]] = [[], [], []]
             for block in word_blocks(texts, FOLDED):
                 words, bounds = tokens(block)
                 before, keys = pairs(words, bounds)
@@ -234,10 +239,13 @@ def _score_common(text: Column, shared_words, shared_pairs) -> Column:
                 alone = (n + 0.5) / total
                 base = np.where(known, np.log10(alone), 0.0)
                 held = np.zeros(len(words))
-                at = np.flatnonzero(here & (n > 0))
+                both = (n > 0) & (before_n > 0)
+                at = np.flatnonzero(here & both)
                 held[at] = np.log10(_mixed(alone[at], before_n[at], part.count(keys[at])))
-                at = np.flatnonzero(here & (n == 0) & (before_n > 0))
-                held[at] = np.log10(1 - PAIR_SHARE)
+                at = np.flatnonzero(here & ~both)
+                together = np.rint(10 * part.count(keys[at])).astype(np.int64)
+                for into, what in zip(open_pairs, (words[at].view(np.int64), before[at].view(np.int64), together)):
+                    into += np.split(what, np.searchsorted(at, bounds[1:-1]))
                 for into, what in zip(columns, (np.diff(bounds) * (part.first == 0), *[np.add.reduceat(v, bounds[:-1]) for v in (known.astype(np.int64), base, held)])):
                     into.append(what)
                 unknown = np.flatnonzero((n == 0) & (part.first == 0))
@@ -245,7 +253,7 @@ def _score_common(text: Column, shared_words, shared_pairs) -> Column:
                     found, count = np.unique(row, return_counts=True)
                     rare.append(found.view(np.int64))
                     times.append(count)
-            lists = [_lists(x) for x in (rare, times)]
+            lists = [_lists(x) for x in (rare, times, *open_pairs)]
             kinds = (np.int64, np.int64, np.float64, np.float64)
             yield pa.StructArray.from_arrays([*[pa.array(np.concatenate([np.zeros(0, k), *c]).astype(k)) for c, k in zip(columns, kinds)], *lists], _SCORED.names)
 
@@ -258,6 +266,23 @@ def _mixed(alone: np.ndarray, before_n: np.ndarray, pair_n: np.ndarray) -> np.nd
     return np.where(before_n > 0, PAIR_SHARE * follows + (1 - PAIR_SHARE) * alone, alone)
 
 
+def _score_rare(columns: list[str], shared_words) -> Column:
+    """Log-probability of a row's listed pairs, given the counts of its rare words."""
+
+    @F.arrow_udf(T.DoubleType())
+    def score(word: pa.Array, before: pa.Array, together: pa.Array, found: pa.Array, times: pa.Array) -> pa.Array:
+        model: WordModel = shared_words.value
+        flat = lambda a: a.flatten().to_numpy(zero_copy_only=False)
+        rare, at = np.unique(flat(found).astype(np.int64).view(np.uint64), return_index=True)
+        known = WordModel(rare, flat(times).astype(np.int64)[at], 0, 0)
+        n, before_n = [np.maximum(model.count(w), known.count(w)) for w in (flat(c).astype(np.int64).view(np.uint64) for c in (word, before))]
+        parts = np.log10(_mixed((n + 0.5) / 10**model.log_total, before_n, flat(together) / 10))
+        row = np.repeat(np.arange(len(word)), word.value_lengths().to_numpy(zero_copy_only=False))
+        return pa.array(np.bincount(row, parts, len(word)).astype(float))
+
+    return score(*columns)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
@@ -267,9 +292,9 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1, id
     """Per document its log10 probability under single words (``base_score``) and under the model.
 
     The model learns from all documents outside the held-out fold. Words too rare for
-    the table that every task holds get their exact counts by a join. A null or empty
-    text is one end token. A null id counts to fold 0; rows that repeat an id are
-    scored one by one.
+    the table that every task holds get their exact counts by a join, and their pairs
+    are scored after it. A null or empty text is one end token. A null id counts to
+    fold 0; rows that repeat an id are scored one by one.
     """
     rows = with_unique_ids(documents, id_column, text_column).withColumn("held_out", checksum_part("id", folds) == held_out_fold)
     learnt = rows.where(~F.col("held_out")).select("text")
@@ -290,12 +315,15 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1, id
         .agg(
             F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_rare"),
             F.sum(F.col("times") * (F.log10(seen + 0.5) - F.lit(model.log_total))).alias("more"),
+            F.collect_list(F.when(seen > 0, F.struct("word", "n"))).alias("found"),
         )
     )
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_common", "base", "score")]
     once = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("n_rare", "more")]
+    open_pairs = _score_rare(["word", "before", "together", "found.word", "found.n"], words)
     return (
         scored.join(rest, "row", "left")
+        .withColumn("score", F.col("score") + open_pairs)
         .groupBy("row", "id", "held_out")
         .agg(*sums, *once)
         .select(
@@ -305,6 +333,6 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1, id
             (F.col("n_common") + F.col("n_rare")).alias("n_known"),
             F.lit(model.all_tokens).cast("long").alias("train_tokens"),
             (F.col("base") + F.col("more")).alias("base_score"),
-            (F.col("score") + F.col("more")).alias("score"),
+            "score",
         )
     )

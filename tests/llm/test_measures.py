@@ -71,6 +71,13 @@ def test_score_uses_every_pair_however_the_filter_is_parted(documents, texts, mo
     assert all(tuple(parted[i].values()) == pytest.approx(tuple(r.values())) for i, r in found.items())
 
 
+def test_score_is_the_same_with_few_common_words(documents, monkeypatch):
+    found = by_id(score_texts(documents))
+    monkeypatch.setattr(ngram_lm, "COMMON_WORDS", 8)
+    joined = by_id(score_texts(documents))
+    assert all(tuple(joined[i].values()) == pytest.approx(tuple(r.values())) for i, r in found.items())
+
+
 def test_quality_separates_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
