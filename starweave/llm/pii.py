@@ -1,7 +1,7 @@
 """Personal data in texts: exact patterns, and a semi-Markov model for what they miss.
 
 E-mail and IP addresses, card numbers and phone numbers in their regular form are
-found by pattern. Around digits and at-signs a semi-Markov conditional random field
+found by pattern. In the words around digits and at-signs a semi-Markov conditional random field
 then scores whole spans of a few words, by what the span looks like as one piece,
 and the best division of the stretch into spans is found by dynamic programming.
 The field is trained on the corpus itself: pattern matches are the examples, shown
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from starweave.llm.words import text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_WORDS = 5
+MAX_WORDS = 7
 TRAINING_STRETCHES = 600
 
 Span = tuple[str, int, int]
@@ -36,6 +36,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _CUE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_NEXT_WORD = re.compile(r"[\x20\x09-\x0D]([^\x20\x09-\x0D]+)")
+_BLANK = frozenset("\x20\t\n\v\f\r")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -73,28 +75,50 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def stretches(text: str, taken: list[Span]) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words that hold a digit or an at-sign, outside the spans taken."""
-    taken = sorted((start, end) for _, start, end in taken)
-    words: list[tuple[int, int]] = []
+def _word_start(text: str, at: int, least: int = 0) -> int:
+    """Start of the word that ends at ``at`` or holds it."""
+    while at > least and text[at - 1] not in _BLANK:
+        at -= 1
+    return at
+
+
+def _gaps(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """What lies between the words that the spans taken touch."""
     at = 0
-    for cue in _CUE.finditer(text):
-        if cue.start() < (words[-1][1] if words else 0):
-            continue
-        start = cue.start()
-        while start > 0 and not text[start - 1] in " \t\n\v\f\r":
-            start -= 1
-        end = _WORD.match(text, start).end()
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        free = at == len(taken) or taken[at][0] >= end
-        if words and (not free or start > words[-1][1] + 1):
+    for start, end in sorted((start, end) for _, start, end in taken):
+        if (stop := _word_start(text, start)) > at:
+            yield at, stop
+        rest = _WORD.match(text, end)
+        at = max(at, rest.end() if rest else end)
+    yield at, len(text)
+
+
+def stretches(text: str, taken: list[Span]) -> Iterator[list[tuple[int, int]]]:
+    """Neighbouring words around digits and at-signs, as far as a span can reach, outside the spans taken."""
+    for low, high in _gaps(text, taken):
+        words: list[tuple[int, int]] = []
+        done = low
+        for cue in _CUE.finditer(text, low, high):
+            if cue.start() < done:
+                continue
+            if not words or cue.start() >= words[-1][1]:
+                least = words[-1][1] if words else low
+                start = _word_start(text, cue.start(), least)
+                near = [(start, _WORD.match(text, start, high).end())]
+                while len(near) < MAX_WORDS and start - 1 > least and text[start - 2] not in _BLANK:
+                    near.append((_word_start(text, start - 1, least), start - 1))
+                    start = near[-1][0]
+                if words and start > words[-1][1] + 1:
+                    yield words
+                    words = []
+                words += near[::-1]
+            done = next(end for _, end in words[-MAX_WORDS:] if end > cue.start())
+            after = sum(start >= done for start, _ in words[-MAX_WORDS:])
+            while after < MAX_WORDS - 1 and (word := _NEXT_WORD.match(text, words[-1][1], high)):
+                words.append(word.span(1))
+                after += 1
+        if words:
             yield words
-            words = []
-        if free:
-            words.append((start, end))
-    if words:
-        yield words
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -128,12 +152,14 @@ def span_features(span: str) -> np.ndarray:
             span[:1] in ("+", "("),
             " " in span,
             any(c in "=\"/_#" for c in span),
+            bool(at) and max(len(user.split()), len(host.split())) > 1,
+            not (span[:1].isalnum() or span[:1] in ("+", "(")) or not (span[-1:].isalnum() or span[-1:] == ")"),
         ],
         float,
     )
 
 
-FEATURES = 15
+FEATURES = 17
 
 
 #: first word, last word (exclusive) and features of a span
@@ -141,11 +167,19 @@ Candidate = tuple[int, int, np.ndarray]
 
 
 def spans_of(text: str, words: list[tuple[int, int]]) -> Iterator[Candidate]:
-    """Every span of at most ``MAX_WORDS`` words, by last word."""
+    """Every span of at most ``MAX_WORDS`` words that can be personal data, by last word.
+
+    It has a digit or an at-sign. Only around an at-sign do words of letters belong to it.
+    """
+    has = [(bool(_CUE.search(w)), "@" in w, any(map(str.isalpha, w))) for w in (text[a:b] for a, b in words)]
     for last in range(len(words)):
-        for first in range(max(0, last + 1 - MAX_WORDS), last + 1):
-            start, end = trimmed(text, words[first][0], words[last][1])
-            yield first, last + 1, span_features(text[start:end])
+        cue = sign = plain = False
+        for first in range(last, max(-1, last - MAX_WORDS), -1):
+            cue, sign, plain = cue or has[first][0], sign or has[first][1], plain or (has[first][2] and not has[first][0])
+            if cue and (sign or not plain):
+                start, end = trimmed(text, words[first][0], words[last][1])
+                if start < words[first][1] and end > words[last][0]:  # else a shorter span is the same
+                    yield first, last + 1, span_features(text[start:end])
 
 
 @dataclass
@@ -160,14 +194,18 @@ class SpanField:
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[Span]:
         """The spans of the division with the highest score."""
-        total, back = [0.0] + [-np.inf] * len(words), [(0, -1)] * (len(words) + 1)
-        for first, end, features in spans_of(text, words):
-            scores = self.weights @ features
-            if total[end - 1] > total[end]:
-                total[end], back[end] = total[end - 1], (end - 1, -1)
-            kind = int(scores.argmax())
-            if total[first] + scores[kind] > total[end]:
-                total[end], back[end] = total[first] + scores[kind], (first, kind)
+        candidates = list(spans_of(text, words))
+        scores = np.array([f for _, _, f in candidates]).reshape(-1, FEATURES) @ self.weights.T
+        kinds, highest = scores.argmax(1).tolist(), scores.max(1).tolist()
+        total, back, at = [0.0], [(0, -1)], 0
+        for end in range(1, len(words) + 1):
+            total.append(total[-1])
+            back.append((end - 1, -1))
+            while at < len(candidates) and candidates[at][1] == end:
+                first = candidates[at][0]
+                if total[first] + highest[at] > total[end]:
+                    total[end], back[end] = total[first] + highest[at], (first, kinds[at])
+                at += 1
         found, end = [], len(words)
         while end:
             first, kind = back[end]
@@ -176,21 +214,41 @@ class SpanField:
             end = first
         return found[::-1]
 
-    def gradient(self, n: int, candidates: list[Candidate], truth: tuple[int, int, int] | None) -> np.ndarray:
-        """Of the log-likelihood of the true division of ``n`` words, which has one span or none."""
-        spans = [(first, end, features, self.weights @ features) for first, end, features in candidates]
-        before, after = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
-        before[0] = after[n] = 0.0
-        for end in range(1, n + 1):
-            before[end] = np.logaddexp.reduce([before[end - 1], *[before[f] + np.logaddexp.reduce(s) for f, e, _, s in spans if e == end]])
-        for first in range(n - 1, -1, -1):
-            after[first] = np.logaddexp.reduce([after[first + 1], *[after[e] + np.logaddexp.reduce(s) for f, e, _, s in spans if f == first]])
-        slope = np.zeros_like(self.weights)
-        for first, end, features, scores in spans:
-            slope -= np.outer(np.exp(np.minimum(before[first] + scores + after[end] - before[n], 0)), features)
-            if truth and truth[1:] == (first, end):
-                slope[truth[0]] += features
-        return slope
+
+#: number of words, candidate spans, and kind, first and last word (exclusive) of the true one
+Case = tuple[int, list[Candidate], tuple[int, int, int] | None]
+
+
+class Cases:
+    """Training stretches side by side, each with one true span or none."""
+
+    def __init__(self, cases: list[Case]):
+        flat = [(i, first, end, features) for i, (_, spans, _) in enumerate(cases) for first, end, features in spans]
+        self.case, self.first, self.end = np.array([f[:3] for f in flat], int).reshape(-1, 3).T
+        self.features = np.array([f[3] for f in flat]).reshape(-1, FEATURES)
+        self.words = np.array([n for n, _, _ in cases])
+        self.true = np.zeros((len(flat), len(KINDS)))
+        for at, (i, first, end, _) in enumerate(flat):
+            if (truth := cases[i][2]) and truth[1:] == (first, end):
+                self.true[at, truth[0]] = 1
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """Of the mean log-likelihood of the true divisions."""
+        n, most = len(self.words), int(self.words.max())
+        scores = self.features @ weights.T
+        span = np.full((n, most + 1, MAX_WORDS + 1), -np.inf)
+        span[self.case, self.first, self.end - self.first] = np.logaddexp.reduce(scores, axis=1)
+        before, after = np.full((n, most + 1), -np.inf), np.full((n, most + 1), -np.inf)
+        before[:, 0] = 0.0
+        for end in range(1, most + 1):
+            ways = [before[:, end - k] + span[:, end - k, k] for k in range(1, min(MAX_WORDS, end) + 1)]
+            before[:, end] = np.logaddexp.reduce([before[:, end - 1], *ways])
+        after[np.arange(n), self.words] = 0.0
+        for first in range(most - 1, -1, -1):
+            ways = [after[:, first + k] + span[:, first, k] for k in range(1, min(MAX_WORDS, most - first) + 1)]
+            after[:, first] = np.where(self.words == first, 0.0, np.logaddexp.reduce([after[:, first + 1], *ways]))
+        around = before[self.case, self.first] + after[self.case, self.end] - after[self.case, 0]
+        return (self.true - np.exp(np.minimum(scores + around[:, None], 0))).T @ self.features / n
 
 
 def broken_forms(kind: str, value: str) -> list[str]:
@@ -206,21 +264,29 @@ def broken_forms(kind: str, value: str) -> list[str]:
 
 
 def fit_field(examples: list[tuple[str, str]], others: list[str], rounds: int = 30) -> SpanField:
-    """Train on (kind, value) examples and on stretches that hold no personal data."""
-    cases = []
+    """Train on (kind, value) examples and on stretches that hold no personal data.
+
+    Examples are shown between words of those stretches, so that spans learn to end.
+    """
+    cases: list[Case] = []
+    plain = [w for other in others for w in other.split() if w.isalpha()] or ["word"]
     for kind, value in examples:
         for form in broken_forms(kind, value):
-            words = [m.span() for m in _WORD.finditer(form)]
-            if 0 < len(words) <= MAX_WORDS:
-                cases.append((len(words), list(spans_of(form, words)), (KINDS.index(kind), 0, len(words))))
+            n = len(_WORD.findall(form))
+            if 0 < n <= MAX_WORDS:
+                left, right = [" ".join(plain[(len(cases) * 4 + k) % len(plain)] for k in (i, i + 1)) for i in (0, 2)]
+                shown = f"{left} {form} {right}"
+                words = [m.span() for m in _WORD.finditer(shown)]
+                cases.append((len(words), list(spans_of(shown, words)), (KINDS.index(kind), 2, 2 + n)))
     for other in others:
         words = [m.span() for m in _WORD.finditer(other)][: 4 * MAX_WORDS]
         cases.append((len(words), list(spans_of(other, words)), None))
     field = SpanField(np.zeros((len(KINDS), FEATURES)))
     field.weights[:, 0] = -2.0
     squares = np.full_like(field.weights, 1e-6)
+    together = Cases(cases) if cases else None
     for _ in range(rounds if cases else 0):
-        slope = sum(field.gradient(*c) for c in cases) / len(cases) - 1e-3 * field.weights
+        slope = together.gradient(field.weights) - 1e-3 * field.weights
         squares += slope**2
         field.weights += slope / np.sqrt(squares)
     return field

@@ -119,6 +119,19 @@ def test_span_field_finds_broken_forms_and_leaves_other_numbers():
     assert found("In 2021 we shipped v3.0 with key=a1b77c19") == []
 
 
+@pytest.mark.parametrize(
+    "kind, value",
+    [("email", "john @ example.com"), ("email", "john@ example.com"), ("ip", "10 . 20 . 0 . 7"), ("phone", "(456) 555 - 2186"), ("card", "4111.1111.1111.1112")],
+)
+def test_broken_forms_are_found_among_other_words(kind, value):
+    # all values are made up for the test
+    examples = [("phone", f"+1 ({300 + i}) 555-{1000 + 7 * i}") for i in range(40)] + [("card", f"{4111111111111000 + i}") for i in range(40)]
+    examples += [("email", f"ann{i}@mail{i}.example.org") for i in range(40)] + [("ip", f"10.{i}.7.{2 * i}") for i in range(40)]
+    field = fit_field(examples, [f"we sold {i} of them in {1990 + i}" for i in range(30)] + [f"see v{i}.0 for more" for i in range(20)])
+    text = f"In 2021 they wrote to {value} and got 12 answers."
+    assert [(k, text[a:b]) for s in stretches(text, pattern_spans(text)) for k, a, b in field.best(text, s)] == [(kind, value)]
+
+
 def test_personal_data(spark, documents, untidy, empty):
     docs = spark.createDataFrame([(1, "é " + PRIVATE), (2, None), (None, "x")], "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data(docs).collect()}
