@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.llm.words import text_bytes
+from starweave.plans.storage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS = 7
+#: of each kind
 TRAINING_STRETCHES = 600
 
 Span = tuple[str, int, int]
@@ -303,12 +305,21 @@ def _examples(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.string()))
 
 
-def train_field(documents: DataFrame, text_column: str = "text", max_examples: int = TRAINING_STRETCHES) -> SpanField:
-    """Fit on at most ``max_examples`` distinct stretches of the corpus, chosen by hash."""
+def training_sample(documents: DataFrame, text_column: str = "text", most: int = TRAINING_STRETCHES) -> list[tuple[str, str]]:
+    """Of each kind, and of other stretches (kind ``""``), at most ``most`` distinct ones, chosen by hash."""
     held = documents.where(F.col(text_column).rlike("[0-9@]")).select(F.explode(_examples(text_column)).alias("example"))
-    sample = held.distinct().orderBy(F.xxhash64("example"), "example").limit(max_examples)
-    rows = [r.example.partition(":") for r in sample.collect()]
-    return fit_field([(k, v) for k, _, v in rows if k], [v for k, _, v in rows if not k])
+    held = materialize(held.distinct(), "personal")
+    found = []
+    for kind in (*KINDS, ""):
+        sample = held.where(F.col("example").startswith(f"{kind}:")).orderBy(F.xxhash64("example"), "example").limit(most)
+        found += [(kind, r.example[len(kind) + 1 :]) for r in sample.collect()]
+    return found
+
+
+def train_field(documents: DataFrame, text_column: str = "text") -> SpanField:
+    """Fit on a bounded sample of the corpus that has examples of every kind present."""
+    rows = training_sample(documents, text_column)
+    return fit_field([(k, v) for k, v in rows if k], [v for k, v in rows if not k])
 
 
 _SPANS = T.ArrayType(

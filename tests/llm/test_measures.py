@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from starweave.llm import ngram_lm
 from starweave.llm.mixture import mix_sources, repeat_for_mix
 from starweave.llm.ngram_lm import score_texts
-from starweave.llm.pii import fit_field, pattern_spans, personal_data, stretches
+from starweave.llm.pii import fit_field, pattern_spans, personal_data, stretches, training_sample
 from starweave.llm.quality import keep_good, score_quality
 from starweave.llm.shards import Span, assign_shards, fill, least_capacity, shard_table
 from starweave.llm.token_counts import count_tokens
@@ -132,6 +132,13 @@ def test_broken_forms_are_found_among_other_words(kind, value):
     assert [(k, text[a:b]) for s in stretches(text, pattern_spans(text)) for k, a, b in field.best(text, s)] == [(kind, value)]
 
 
+def test_training_sample_has_rare_kinds(spark):
+    # made-up texts: one address among very many numbers
+    docs = spark.createDataFrame([(f"item {i} of lot {7 * i}",) for i in range(3000)] + [("ann@mail.example.org",)], "text string")
+    sample = training_sample(docs)
+    assert ("email", "ann@mail.example.org") in sample and len(sample) == 601
+
+
 def test_personal_data(spark, documents, untidy, empty):
     docs = spark.createDataFrame([(1, "é " + PRIVATE), (2, None), (None, "x")], "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data(docs).collect()}
