@@ -9,6 +9,7 @@ driver sees a bounded table whatever the number of texts.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,31 +65,51 @@ def fill(spans: list[Span], capacity: int, divisible: bool) -> list[int]:
 
 def least_capacity(spans: list[Span], shards: int, divisible: bool) -> int:
     """The smallest capacity with which ``shards`` shards hold all spans."""
-    low = max([1, *(s.size for s in spans if s.whole or not divisible)])
-    high = max(low, sum(s.size for s in spans))
+    return shared_capacity([spans], shards, divisible)
+
+
+def shared_capacity(parts: list[list[Span]], shards: int, divisible: bool) -> int:
+    """The same for several parts of the corpus that share no shard."""
+    low = max([1, *(s.size for spans in parts for s in spans if s.whole or not divisible)])
+    high = max([low, *(sum(s.size for s in spans) for spans in parts)])
     while low < high:
         middle = (low + high) // 2
-        if len(fill(spans, middle, divisible)) <= shards:
+        if sum(len(fill(spans, middle, divisible)) for spans in parts) <= shards:
             high = middle
         else:
             low = middle + 1
     return low
 
 
-def undecided(spans: list[Span], shards: int) -> set[str]:
+def undecided(parts: list[list[Span]], shards: int) -> set[str]:
     """Prefixes of several groups in which a cut of the best partition may lie."""
-    low, high = least_capacity(spans, shards, True), least_capacity(spans, shards, False)
-    early, late = fill(spans, low, False), fill(spans, high, True)
-    found = {s.prefix for s in spans if not s.whole and s.size > low}
-    for shard in range(shards - 1):
-        first = early[shard] if shard < len(early) else len(spans) - 1
-        last = late[shard] if shard < len(late) else len(spans) - 1
-        found.update(s.prefix for s in spans[first : last + 1] if not s.whole)
+    low, high = shared_capacity(parts, shards, True), shared_capacity(parts, shards, False)
+    found = set()
+    for spans in parts:
+        early, late = fill(spans, low, False), fill(spans, high, True)
+        found.update(s.prefix for s in spans if not s.whole and s.size > low)
+        for shard in range(min(shards, max(len(early), len(late))) - 1):
+            first = early[shard] if shard < len(early) else len(spans) - 1
+            last = late[shard] if shard < len(late) else len(spans) - 1
+            found.update(s.prefix for s in spans[first : last + 1] if not s.whole)
     return found
 
 
+def without_largest(parts: list[list[Span]], capacity: int) -> tuple[list[list[Span]], Span | None]:
+    """The parts left when a group that fills a whole shard is taken out, and that group."""
+    for at, spans in enumerate(parts):
+        for i, span in enumerate(spans):
+            if span.whole and span.size == capacity:
+                return [*parts[:at], *[p for p in (spans[:i], spans[i + 1 :]) if p], *parts[at + 1 :]], span
+    return parts, None
+
+
 def shard_cuts(rows: DataFrame, shards: int) -> list[str]:
-    """First key of every shard but the first, for a stored table of ``key`` and ``size``."""
+    """First key of every shard but the first, for a stored table of ``key`` and ``size``.
+
+    A group as large as the capacity has a shard of its own, and the capacity of the
+    other shards is searched anew without it.
+    """
 
     def spans(table: DataFrame, digits: int) -> list[Span]:
         sums = table.groupBy(F.substring("key", 1, digits).alias("prefix")).agg(
@@ -99,15 +120,28 @@ def shard_cuts(rows: DataFrame, shards: int) -> list[str]:
             for r in sums.collect()
         ]
 
-    known = sorted(spans(rows, FIRST_DIGITS), key=lambda s: s.prefix)
-    while open_ones := undecided(known, shards):
-        found = [s for s in known if s.prefix not in open_ones]
+    def divided(parts: list[list[Span]], open_ones: set[str]) -> list[list[Span]]:
+        finer = defaultdict(list)
         for digits in sorted({len(p) for p in open_ones}):
             inside = F.substring("key", 1, digits).isin([p for p in open_ones if len(p) == digits])
-            found += spans(rows.where(inside), digits + MORE_DIGITS)
-        known = sorted(found, key=lambda s: s.prefix)
-    ends = fill(known, least_capacity(known, shards, False), False)
-    return [known[e].prefix for e in ends[:-1] if e < len(known)]
+            for span in spans(rows.where(inside), digits + MORE_DIGITS):
+                finer[span.prefix[:digits]].append(span)
+        return [[f for s in part for f in (sorted(finer[s.prefix], key=lambda x: x.prefix) if s.prefix in open_ones else [s])] for part in parts]
+
+    parts = [p for p in [sorted(spans(rows, FIRST_DIGITS), key=lambda s: s.prefix)] if p]
+    starts: list[str] = []
+    while parts:
+        while open_ones := undecided(parts, shards - len(starts)):
+            parts = divided(parts, open_ones)
+        capacity = shared_capacity(parts, shards - len(starts), False)
+        rest, alone = without_largest(parts, capacity)
+        if not alone:
+            break
+        parts = rest
+        starts.append(alone.prefix)
+    for part in parts:
+        starts += [part[e].prefix for e in [0, *fill(part, capacity, False)[:-1]] if e < len(part)]
+    return sorted(starts)[1:]
 
 
 def shard_of(key: Column, cuts: list[str]) -> Column:
@@ -129,7 +163,7 @@ def shard_table(documents: DataFrame, shards: int = 16, id_column: str = "doc_id
     """Per document its size, text checksum, shard and slot within the shard.
 
     The largest shard is as small as contiguous cuts allow; a text group larger
-    than a fair share makes it larger. Slots count from 0 without gaps in each
+    than a fair share has a shard of its own, and the others are even without it. Slots count from 0 without gaps in each
     shard. Null texts are grouped with empty ones. Repeated rows and null ids get
     slots of their own. With fewer groups than shards some shards stay empty.
     """

@@ -183,6 +183,12 @@ def test_shards_are_as_even_as_groups_allow(documents, texts, shards):
     assert max(size.values()) == smallest([groups[k] for k in sorted(groups)], shards)
 
 
+def test_shards_beside_a_very_large_group_are_even(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id < 1000, 'one text', concat('text ', id)) as text")
+    sizes = sorted(r["sum(size)"] for r in shard_table(docs, 16).groupBy("shard").sum("size").collect())
+    assert len(sizes) == 16 and sizes[-1] == 9000 and sizes[-2] < 1.2 * (sum(sizes) - 9000) / 15
+
+
 def test_shards_with_untidy_rows(untidy, empty):
     assert sorted(r.slot for r in shard_table(untidy, 1).collect()) == list(range(9))
     assert shard_table(empty).count() == 0 and assign_shards(untidy).columns == untidy.columns
