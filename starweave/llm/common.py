@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from starweave.plans.storage import materialize
 
 SMALL_ROWS = 500_000
+SMALL_LIST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS, ints: str | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` narrow rows.
 
+    ``ints`` names a column of int arrays, which may hold ``SMALL_LIST_BYTES`` in all.
     Give it a stored table, as it is counted. Above the bound the join is left to
     Spark, which shuffles both sides and splits skewed keys.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    listed = F.coalesce(F.sum(F.size(ints).cast("long")), F.lit(0)) if ints else F.lit(0)
+    rows, held = df.agg(F.count("*"), listed).first()
+    return F.broadcast(df) if rows <= max_rows and 4 * held <= SMALL_LIST_BYTES else df
 
 
 def checksum_part(id_column: str, parts: int) -> Column:

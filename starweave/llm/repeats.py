@@ -208,7 +208,7 @@ def earlier_passages(rows: DataFrame, window: int) -> DataFrame:
         return materialize(found.repartition(partitions, "bucket").mapInArrow(lists, "row long, places array<int>"), "repeats")
 
     anchors = exchange(texts.mapInArrow(_blocks((window + 1) // 2, bits), PACKED), _repeated_blocks(bits), _lists(None))
-    near = texts.join(broadcast_if_small(anchors), "row").select("row", "text", "places")
+    near = texts.join(broadcast_if_small(anchors, ints="places"), "row").select("row", "text", "places")
     removed = exchange(near.mapInArrow(_windows(window, bits), PACKED), _later_windows(bits), _lists(window))
     return removed.withColumnRenamed("places", "removed")
 
@@ -221,6 +221,6 @@ def remove_repeats(documents: DataFrame, window: int = 20, id_column: str = "doc
     that share an id, or have none, count as documents in the order of their texts.
     """
     rows = with_unique_ids(documents, id_column, text_column)
-    removed = broadcast_if_small(earlier_passages(rows, window))
+    removed = broadcast_if_small(earlier_passages(rows, window), ints="removed")
     kept = rows.join(removed, "row", "left").select(F.col("id").alias(id_column), _kept("text", "removed").alias("kept"))
     return kept.select(id_column, "kept.*")

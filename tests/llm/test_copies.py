@@ -7,6 +7,7 @@ import pytest
 from llm_samples import by_id, fold, words
 
 from starweave.llm import exact_dedup
+from starweave.llm.common import broadcast_if_small
 from starweave.llm.components import connected_components
 from starweave.llm.decontaminate import contamination, decontaminate
 from starweave.llm.exact_dedup import exact_duplicates, group_contents
@@ -124,6 +125,13 @@ def test_remove_repeats(documents, texts, size):
     assert [tuple(found[3 * i].values())[1:] for i in range(len(texts))] == want
 
 
+def test_few_rows_with_long_lists_are_not_broadcast(spark):
+    lists = lambda n: spark.range(200).selectExpr("id", f"sequence(1, {n}) as places")
+    short, long = lists(10), lists(100_000)
+    assert broadcast_if_small(short, ints="places") is not short
+    assert broadcast_if_small(long, ints="places") is long
+
+
 def test_remove_repeats_with_untidy_rows(untidy, empty):
     rows = remove_repeats(untidy, 20).collect()
     assert sorted(r.n_removed for r in rows) == [0, 0, 0, 0, 0, 0, 60, 60, 60]
