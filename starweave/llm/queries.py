@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes a session and the folder that holds ``documents.parquet`` and
-its companions, and returns one row per document.
+its companions, and returns one row per document unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from starweave.llm.mixture import mix_sources
 from starweave.llm.ngram_lm import score_texts
 from starweave.llm.pii import personal_data
 from starweave.llm.quality import score_quality
+from starweave.llm.ranked_search import search_documents
 from starweave.llm.repeats import remove_repeats
 from starweave.llm.shards import shard_table
 from starweave.llm.token_counts import count_tokens
+from starweave.llm.web_archive import archive_pages
+from starweave.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +77,18 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return personal_data(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per web page: what its record in the written archives holds."""
+    return archive_pages(_table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 greatest principal components."""
+    return whiten(_table(spark, folder, "embeddings"), components=32)

@@ -2,12 +2,14 @@
 
 Splitting and hashing run on the UTF-8 bytes of whole batches, so no Python
 object is made per word. A word is a maximal run of word bytes; its 64-bit hash
-depends only on its bytes. Texts are handled in blocks of half a megabyte, a
+depends only on its bytes. Words of over 256 bytes get a cryptographic hash, as long
+words with equal polynomial hashes are easy to make. Texts are handled in blocks of half a megabyte, a
 longer text is a block of its own.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
+LONG_WORD = 256
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -34,6 +37,7 @@ class ByteClass:
 
     def __init__(self, word_bytes: np.ndarray, fold_case: bool):
         self.is_word = word_bytes
+        self.fold_case = fold_case
         code = mix(np.arange(1, 257, dtype=np.uint64) * ODD) | np.uint64(1)
         if fold_case:
             code[ord("A") : ord("Z") + 1] = code[ord("a") : ord("z") + 1]
@@ -145,6 +149,9 @@ def _split(data: np.ndarray, offsets: np.ndarray, first_row: int, kind: ByteClas
         hashes = mix(np.add.reduceat(kind.code[data] * up[:n], starts) * down[starts])
     else:
         hashes = np.zeros(0, np.uint64)
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        word = data[starts[i] : ends[i]].tobytes()
+        hashes[i] = int.from_bytes(hashlib.blake2b(word.lower() if kind.fold_case else word, digest_size=8).digest(), "little")
     return Block(first_row, np.searchsorted(starts, offsets), hashes, starts, ends, data, offsets)
 
 
