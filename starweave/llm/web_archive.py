@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.common import broadcast_if_small
+from starweave.llm.common import broadcast_if_small, shuffle_partitions
 from starweave.plans.storage import materialize, new_run_dir
 
 ARCHIVE_BYTES = 1 << 30
@@ -273,8 +273,8 @@ def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
             record = parse_record(reader.read(*place))
             yield record if payload else (*record[:-1], None)
 
-    part = F.floor(F.col("offset") / (1 << 26))
-    dealt = captures.repartition("file", part).sortWithinPartitions("file", "offset")
+    part = F.floor(F.col("offset") / (1 << 22))  # a number of partitions, as Spark would merge them by the size of these rows
+    dealt = captures.repartition(shuffle_partitions(captures), "file", part).sortWithinPartitions("file", "offset")
     return dealt.mapInArrow(lambda b: _batches(records(b), _RECORD), RECORD)
 
 
