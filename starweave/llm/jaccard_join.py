@@ -8,6 +8,10 @@ enough of their prefixes are expanded into members, and these are compared in fu
 Very frequent shingles reach a prefix only in texts that consist of them, such as the
 near copies of one text. Those are first compared with a few typical documents that
 share the shingle, and afterwards only texts not yet connected are paired.
+
+Each set also has a sketch: for 256 ranges of hashes, whether it holds an odd number of
+shingles there. Two sets differ in at least as many shingles as their sketches have
+unequal bits, which rules out most pairs among distant copies of one text at once.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ FREQUENT_SHINGLES = 1 << 18
 FREQUENT_IN_LOT = 3
 TYPICAL_TEXTS = 4
 SHARED_AT_LEAST = 3
+SKETCH_BITS = 256
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,12 @@ class Similarity:
         return F.ceil(self.share * (a + b) / (self.share + self.whole))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the numbers of shingles in equal ranges of hashes, as 64-bit integers."""
+    ranges = (shingles >> np.uint64(65 - SKETCH_BITS.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(ranges, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles in rising order of hash; a shorter text is one shingle."""
     for block in word_blocks(texts, FOLDED):
@@ -92,6 +103,7 @@ def _frequent(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 _SETS = pa.schema(
     [("id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("prefix_id", pa.binary()), ("frequent", pa.int32()), ("prefix", pa.list_(pa.int64()))]
+    + [("sketch", pa.list_(pa.int64()))]
 )
 
 
@@ -106,7 +118,7 @@ def _prefixes(how: Similarity, frequent) -> Callable[[Iterator[pa.RecordBatch]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = frequent.value
         for batch in batches:
-            sizes, digests, groups, n_late, prefixes = [], [], [], [], []
+            sizes, digests, groups, n_late, prefixes, sketches = [], [], [], [], [], []
             for found in shingle_sets(batch.column(1), how.words):
                 n = len(found)
                 need = how.prefix(n) if n else 0
@@ -120,9 +132,11 @@ def _prefixes(how: Similarity, frequent) -> Callable[[Iterator[pa.RecordBatch]],
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 groups.append(hashlib.blake2b(prefix.tobytes(), digest_size=16, key=n.to_bytes(8, "little")).digest())
                 prefixes.append(prefix.view(np.int64))
+                sketches.append(sketch(found))
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             columns = [batch.column(0), *[pa.array(c, _SETS.field(i).type) for i, c in enumerate((sizes, digests, groups, n_late), 1)], lists]
+            columns.append(pa.array(sketches, _SETS.field("sketch").type))
             yield pa.RecordBatch.from_arrays(columns, schema=_SETS)
 
     return run
@@ -172,8 +186,9 @@ def _group_pairs(groups: DataFrame, how: Similarity) -> DataFrame:
 
     Of two similar sets that have at least ``overlap`` shingles in common, the k-th
     common one has at most size - overlap foreign ones before it in either order.
+    Groups without a sketch have members of several sets, which it could not speak for.
     """
-    rows = groups.select("head", "part", "n", F.posexplode("prefix").alias("place", "shingle"))
+    rows = groups.select("head", "part", "n", "sketch", F.posexplode("prefix").alias("place", "shingle"))
     parts = rows.groupBy("shingle").agg(F.min("part").alias("main"), F.max("part").alias("other")).where("main < other")
     shared = materialize(rows.join(parts.drop("other"), "shingle"), "similar")
     x, y = shared.where("part <> main").alias("x"), shared.alias("y")
@@ -182,7 +197,9 @@ def _group_pairs(groups: DataFrame, how: Similarity) -> DataFrame:
     foreign = {s: F.col(f"{s}.n") - how.overlap(F.col("x.n"), F.col("y.n")) for s in "xy"}
     need = F.least(F.lit(SHARED_AT_LEAST), *[how.prefix(F.col(f"{s}.n")) - foreign[s] for s in "xy"])
     early = (F.col("x.place") < foreign["x"] + need) & (F.col("y.place") < foreign["y"] + need)
-    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.part") != F.col("y.part")) & once & sizes & early)
+    unequal = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    near = F.coalesce(unequal <= F.col("x.n") + F.col("y.n") - 2 * how.overlap(F.col("x.n"), F.col("y.n")), F.lit(True))
+    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.part") != F.col("y.part")) & once & sizes & early & near)
     met = met.select(F.greatest("x.head", "y.head").alias("a"), F.least("x.head", "y.head").alias("b"), need.alias("need"))
     return met.groupBy("a", "b", "need").agg(F.count("*").alias("common")).where("common >= need").select("a", "b")
 
@@ -198,23 +215,25 @@ def similar_documents(documents: DataFrame, how: Similarity = Similarity(), id_c
     often = texts.select("text").mapInArrow(_frequent(how.words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = most_frequent(materialize(often, "similar"), FREQUENT_SHINGLES).toArrow()["shingle"].to_numpy()
     frequent = documents.sparkSession.sparkContext.broadcast(np.sort(often.view(np.uint64)))
-    schema = "id long, n long, set_id binary, prefix_id binary, frequent int, prefix array<long>"
+    schema = "id long, n long, set_id binary, prefix_id binary, frequent int, prefix array<long>, sketch array<long>"
     sets = materialize(texts.mapInArrow(_prefixes(how, frequent), schema), "similar")
     linkable = sets.where("n > 0 and id is not null")
 
     first = F.min(F.struct("id", "n", "frequent", "prefix")).alias("first")
-    groups = materialize(linkable.groupBy("prefix_id").agg(first).select("prefix_id", F.col("first.id").alias("head"), "first.n", "first.frequent", "first.prefix"), "similar")
-    classes = materialize(linkable.groupBy("set_id", "prefix_id").agg(F.min("id").alias("id")), "similar")
-    members = materialize(classes.join(groups.select("prefix_id", "head"), "prefix_id").where("id <> head").select("id", "head", "prefix_id"), "similar")
+    one_set = F.when(F.min("set_id") == F.max("set_id"), F.min("sketch")).alias("sketch")
+    groups = linkable.groupBy("prefix_id").agg(first, one_set)
+    groups = materialize(groups.select("prefix_id", F.col("first.id").alias("head"), "first.n", "first.frequent", "first.prefix", "sketch"), "similar")
+    classes = materialize(linkable.groupBy("set_id", "prefix_id").agg(F.min("id").alias("id"), F.min("sketch").alias("sketch")), "similar")
+    members = materialize(classes.join(groups.select("prefix_id", "head"), "prefix_id").where("id <> head").select("id", "head", "prefix_id", "sketch"), "similar")
     links = similar_pairs(materialize(_first_pairs(groups, members), "similar"), texts, how)
 
     # Members unlike the head of their group stand for themselves from here on.
     alike = members.join(links, (F.col("id") == F.col("a")) & (F.col("head") == F.col("b")), "left")
-    alone = alike.where("a is null").select(F.col("id").alias("own"), "prefix_id")
-    more = groups.join(broadcast_if_small(materialize(alone, "similar")), "prefix_id").withColumn("head", F.col("own")).select(groups.columns)
+    alone = alike.where("a is null").select(F.col("id").alias("own"), "prefix_id", "sketch")
+    more = groups.drop("sketch").join(broadcast_if_small(materialize(alone, "similar")), "prefix_id").withColumn("head", F.col("own")).select(groups.columns)
     parts = connected_components(links)
     heads = groups.union(more).join(parts, F.col("head") == F.col("node"), "left").withColumn("part", F.coalesce("component", "head"))
-    pairs = materialize(_group_pairs(heads.select("head", "part", "n", "prefix"), how), "similar")
+    pairs = materialize(_group_pairs(heads.select("head", "part", "n", "prefix", "sketch"), how), "similar")
 
     expand = alike.where("a is not null").select("head", F.col("id").alias("member"))
     for end in ("a", "b"):

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 from llm_samples import by_id, fold, words
 
@@ -11,7 +12,7 @@ from starweave.llm.common import broadcast_if_small
 from starweave.llm.components import connected_components
 from starweave.llm.decontaminate import contamination, decontaminate
 from starweave.llm.exact_dedup import exact_duplicates, group_contents
-from starweave.llm.jaccard_join import Similarity, keep_one_of_similar, similar_documents
+from starweave.llm.jaccard_join import Similarity, keep_one_of_similar, similar_documents, sketch
 from starweave.llm.repeats import remove_repeats
 
 
@@ -175,3 +176,11 @@ def test_decontaminate_drops_documents_and_cuts_passages(spark, documents, empty
     assert kept == {2: "Before. ! After " + "word " * 400, 3: "clean", 4: None}
     assert decontaminate(documents, benchmark.limit(0)).count() == documents.count()
     assert decontaminate(empty, benchmark).columns == empty.columns
+
+
+def test_sketches_never_show_more_differences_than_there_are():
+    rng = np.random.default_rng(4)
+    for n in (0, 1, 30, 900):
+        both, a, b = (rng.integers(0, 1 << 63, k).astype(np.uint64) * np.uint64(2) for k in (100, n, 2 * n))
+        unequal = sum(int(x ^ y).bit_count() for x, y in zip(*[sketch(np.concatenate([both, c])).view(np.uint64) for c in (a, b)]))
+        assert unequal <= 3 * n and (n != 30 or unequal > 50)
