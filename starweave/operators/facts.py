@@ -62,30 +62,21 @@ def order_outcomes(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -
 
 
 def fact_extract(
-    orders: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
-    loaded: DataFrame | None = None,
+    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, without_order: bool = False
 ) -> DataFrame:
     """One row per order line with dates, lateness and the order's payment and review.
 
-    Lines without an order and orders without lines give no row. Lateness is the
-    delivered date minus the estimated date, NULL when either is missing.
-
-    ``loaded`` (rows with ``order_id`` and ``order_item_id``, e.g. the fact)
-    removes lines already loaded before anything else is joined; the order,
-    payment and review feeds are then cut to the orders still pending, so an
-    incremental load shuffles the pending lines rather than all history.
+    Orders without lines give no row. Lines without an order give none either, unless
+    ``without_order`` asks for them; ``has_order`` and the line's ``file_date`` are then
+    added. Lateness is the delivered date minus the estimated date, NULL when either is
+    missing.
     """
-    lines = latest_lines(items).drop("file_date")
-    if loaded is not None:
-        lines = lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti")
-        pending = lines.select("order_id").distinct()
-        orders = orders.join(pending, "order_id", "left_semi")
-        payments = payments.join(pending, "order_id", "left_semi")
-        reviews = reviews.join(pending, "order_id", "left_semi")
-    x = lines.join(order_outcomes(orders, payments, reviews), "order_id")
+    outcomes = order_outcomes(orders, payments, reviews)
+    if without_order:
+        x = latest_lines(items).join(outcomes.withColumn("has_order", F.lit(True)), "order_id", "left")
+        x = x.withColumn("has_order", F.coalesce("has_order", F.lit(False)))
+    else:
+        x = latest_lines(items).join(outcomes, "order_id")
     return x.select(
         "order_id",
         "order_item_id",
@@ -102,6 +93,7 @@ def fact_extract(
         "review_score",
         "order_status",
         "delivery_days",
+        *(["has_order", "file_date"] if without_order else []),
     )
 
 

@@ -67,24 +67,6 @@ def append_audit(wh: Warehouse, entries: list[AuditEntry], first_id: int | None
     return start + len(rows) + 1
 
 
-LOAD_LOG = "load_log"
-LOAD_LOG_SCHEMA = "batch_id string, table_name string, run_id string, snapshot string"
-
-
-def load_log(wh: Warehouse) -> DataFrame:
-    """Bookkeeping of loads: which run appended a batch's rows to a table, and
-    which dimension snapshot a batch left behind."""
-    if not wh.has(LOAD_LOG):
-        return wh.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-    return wh.read(LOAD_LOG)
-
-
-def record_load(wh: Warehouse, rows: list[tuple[str, str, str | None, str | None]], run_id: str) -> None:
-    """Append (batch_id, table_name, run_id, snapshot) rows, visible once the run commits."""
-    if rows:
-        wh.append(LOAD_LOG, wh.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1), run_id)
-
-
 def audited_tables(wh: Warehouse, batch_id: str | None = None) -> set[str]:
     """Tables with a successful audit row, of one batch or of any."""
     done = audit_log(wh).where(F.col("status") == "success")

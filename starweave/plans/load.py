@@ -8,10 +8,15 @@ loaded and audited.
 
 * Full load (``day=None``): every feed row is the batch; on an empty warehouse
   the Type 2 dimensions are built with each extract day as a change batch.
-* Incremental load (``day=d``): the staging is the feeds filed up to ``d``; only
-  rows filed on ``d`` are merged into the Type 2 dimensions; unseen payment
-  types, sellers and order lines are added. Running a day again adds nothing,
-  and a day older than the newest version is rejected.
+* Incremental load (``day=d``): only rows filed on ``d`` are merged into the Type 2
+  dimensions; unseen payment types, sellers and order lines are added. It reads the
+  rows filed since the last load and those that wait (``plans.waiting``), not all
+  history. Running a day again adds nothing, and a day older than the newest version
+  is rejected. Rows that turn up later under an earlier day need a full load.
+
+Dimension snapshots, facts, waiting rows and audit rows become visible together when the
+load commits. A load cut short therefore leaves nothing that a retry could mistake for
+earlier data, and the retry reports the same counts as a clean load.
 """
 
 from __future__ import annotations
@@ -40,7 +45,7 @@ from starweave.operators.facts import (
     resolve_extract,
 )
 from starweave.operators.keys import max_key
-from starweave.operators.scd2 import snapshot_counts
+from starweave.operators.scd2 import Scd2Result, snapshot_counts
 from starweave.plans.audit import (
     AuditEntry,
     append_audit,
@@ -48,10 +53,10 @@ from starweave.plans.audit import (
     audited_tables,
     batch_rows,
     next_log_id,
-    record_load,
 )
-from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
-from starweave.sources.raw import Feeds
+from starweave.plans.storage import PARTLY, Warehouse, ensure_checkpoint_dir, materialize, new_run_id
+from starweave.plans.waiting import all_waiting, covered_through, keep_waiting, waiting_with
+from starweave.sources.raw import Feeds, newest_file_day
 from starweave.sources.staging import stage_extracts, staged_feeds
 from starweave.specs import LOAD_ORDER
 
@@ -65,20 +70,6 @@ class LoadRejected(ValueError):
     """The load day is older than the newest dimension version."""
 
 
-def _scd2_step(wh: Warehouse, table: str, build: Callable) -> tuple[int, int, int]:
-    """Merge and write a Type 2 dimension; counts come from the snapshots before and after.
-
-    Inserted = versions opened, updated = versions closed, skipped = distinct
-    batch rows that opened nothing. A snapshot that no load has audited was left by
-    one cut short; merging the same history into it again would add versions.
-    """
-    old = wh.read(table) if table in audited_tables(wh) else None
-    surrogate = table.replace("dim_", "") + "_key"
-    res = build(old)
-    new, _ = wh.write_snapshot(table, res.dimension, sort_by=[table.replace("dim_", "") + "_id"])
-    return snapshot_counts(old, new, surrogate, res.batch_rows)
-
-
 def newest_version_day(wh: Warehouse) -> dt.date | None:
     days = []
     for t in ("dim_customer", "dim_product"):
@@ -108,72 +99,75 @@ def load_batch(
         if newest is not None and day < newest:
             raise LoadRejected(f"load day {day} is older than the newest version ({newest})")
         staging = feeds.filed_through(day)
-
-        def on_day(name: str) -> DataFrame:
-            return feeds[name].where(F.col("file_date") == F.lit(day))
+        on_day = feeds.filed_between(day, day)
+        covered = covered_through(wh)
+        recent = staging if covered is None else feeds.filed_between(min(covered + dt.timedelta(days=1), day), day)
     else:
-        staging = feeds
+        staging = on_day = recent = feeds
+        covered = None
+    run_id = new_run_id(batch_id)
+    written: dict[str, DataFrame] = {}
+
+    def stored(table: str) -> DataFrame | None:
+        """A table as this load has written it, or else as earlier loads left it."""
+        if table in written:
+            return written[table]
+        return wh.read(table) if wh.has(table) else None
+
+    def write(table: str, rows: DataFrame, sort_by: list[str] | None = None) -> int:
+        written[table], n = wh.write_snapshot(table, rows, sort_by, {"n": F.count("*")}, spec_columns(table), run_id)
+        return n["n"]
 
-        def on_day(name: str) -> DataFrame:
-            return feeds[name]
+    def versioned(table: str, build: Callable[[DataFrame | None], Scd2Result]) -> tuple[int, int, int]:
+        """Merge a Type 2 dimension: versions opened and closed, batch rows that opened none."""
+        old, member = stored(table), table.removeprefix("dim_")
+        merged = build(old)
+        write(table, merged.dimension, [f"{member}_id"])
+        return snapshot_counts(old, written[table], f"{member}_key", merged.batch_rows)
 
     def calendar() -> tuple[int, int, int]:
-        if wh.has("dim_date"):
-            return 0, 0, 0
-        _, m = wh.write_snapshot("dim_date", build_dim_date(wh.spark).coalesce(1), metrics={"n": F.count(F.lit(1))})
-        return m["n"], 0, 0
+        return (0 if wh.has("dim_date") else write("dim_date", build_dim_date(wh.spark).coalesce(1))), 0, 0
 
     def payment_types() -> tuple[int, int, int]:
-        old = wh.read("dim_payment_type") if wh.has("dim_payment_type") else None
+        old = stored("dim_payment_type")
         before = old.count() if old is not None else 0
-        b = build_dim_payment_type(staging["order_payments"], old)
-        written, _ = wh.write_snapshot("dim_payment_type", b.dimension.coalesce(1), keep=spec_columns("dim_payment_type"))
-        return written.count() - before, 0, 0
+        return write("dim_payment_type", build_dim_payment_type(recent["order_payments"], old).dimension.coalesce(1)) - before, 0, 0
 
     def sellers() -> tuple[int, int, int]:
-        old = wh.read("dim_seller") if wh.has("dim_seller") else None
+        old = stored("dim_seller")
         before = old.count() if old is not None else 0
-        b = build_dim_seller(staging["sellers"], old)
-        written, _ = wh.write_snapshot("dim_seller", b.dimension, sort_by=["seller_id"], keep=spec_columns("dim_seller"))
-        inserted = written.count() - before
-        seen = on_day("sellers").select("seller_id", "file_date").distinct().count()
+        inserted = write("dim_seller", build_dim_seller(recent["sellers"], old).dimension, ["seller_id"]) - before
+        seen = (recent if covered else on_day)["sellers"].select("seller_id", "file_date").distinct().count()
         return inserted, 0, seen - inserted
 
     def customers() -> tuple[int, int, int]:
-        batch = on_day("shop_customers")
-        return _scd2_step(wh, "dim_customer", lambda old: build_dim_customer(batch, staging["geolocation"], old))
+        return versioned("dim_customer", lambda old: build_dim_customer(on_day["shop_customers"], staging["geolocation"], old))
 
     def products() -> tuple[int, int, int]:
-        batch = on_day("products")
-        return _scd2_step(wh, "dim_product", lambda old: build_dim_product(batch, staging["category_translation"], old))
+        return versioned("dim_product", lambda old: build_dim_product(on_day["products"], staging["category_translation"], old))
 
     def facts() -> tuple[int, int, int]:
-        existing = wh.read("fact_orders") if wh.has("fact_orders") else None
+        existing = stored("fact_orders")
+        use_stored = covered is not None and existing is not None
+        found = waiting_with(recent, staging, wh) if use_stored else all_waiting(staging, existing)
         extract = fact_extract(
-            staging["shop_orders"],
-            staging["order_items"],
-            staging["order_payments"],
-            staging["order_reviews"],
-            loaded=existing,
+            found.rows["shop_orders"],
+            found.rows["order_items"],
+            found.rows["order_payments"],
+            found.rows["order_reviews"],
+            without_order=True,
         )
-        classified = materialize(
-            resolve_extract(
-                extract,
-                wh.read("dim_date"),
-                wh.read("dim_customer"),
-                wh.read("dim_product"),
-                wh.read("dim_seller"),
-                wh.read("dim_payment_type"),
-            ),
-            "fact-lines",
-        )
-        wh.append(QUARANTINE_TABLE, quarantine_rows(classified, batch_id), run_id)
+        dims = [stored(d) for d in ("dim_date", "dim_customer", "dim_product", "dim_seller", "dim_payment_type")]
+        outcome = F.when(F.col("has_order"), F.col("outcome")).otherwise(F.lit("no_order"))
+        lines = materialize(resolve_extract(extract, *dims).withColumn("outcome", outcome), "fact-lines")
+        wh.append(QUARANTINE_TABLE, quarantine_rows(lines, batch_id), run_id)
         start = max_key(existing, "order_key") if existing is not None else 0
-        rows = fact_rows(classified.where(F.col("outcome") == "loaded"), batch_id, loaded_at, start)
+        rows = fact_rows(lines.where(F.col("outcome") == "loaded"), batch_id, loaded_at, start)
         wh.append("fact_orders", rows.sortWithinPartitions(*LINE_KEY), run_id)
-        counts = {r[0]: r[1] for r in classified.groupBy("outcome").count().collect()}
-        loaded = counts.get("loaded", 0)
-        return loaded, 0, counts.get("dropped", 0) + counts.get("quarantined", 0)
+        keep_waiting(wh, found, lines, day or newest_file_day(staging), run_id)
+        counts = {r[0]: r[1] for r in lines.groupBy("outcome").count().collect()}
+        skipped = counts.get("dropped", 0) + counts.get("quarantined", 0)
+        return counts.get("loaded", 0), 0, skipped + (counts.get("no_order", 0) if day else 0)
 
     steps = {
         "dim_date": calendar,
@@ -183,12 +177,9 @@ def load_batch(
         "dim_product": products,
         "fact_orders": facts,
     }
-    # One audit row per table, in load order; they are appended together once the
-    # last table is written (or when a step fails, with the failed row last), so a
-    # load costs one small audit write rather than six. The run's fact rows, load log
-    # and audit rows become visible together, by one marker. A batch that failed goes
-    # on after its last finished table.
-    run_id = new_run_id(batch_id)
+    # One audit row per table, in load order. They are appended together, and one marker
+    # makes them visible with everything that the run has written. If a step fails, the
+    # tables finished before it are kept and audited, and the batch goes on after them.
     entries: list[AuditEntry] = []
     finished = audited_tables(wh, batch_id)
     for table in LOAD_ORDER:
@@ -200,10 +191,10 @@ def load_batch(
             log.info("%s %s: %.1fs", batch_id, table, time.monotonic() - started)
         except Exception as exc:
             entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)))
-            append_audit(wh, entries, next_log_id(wh))
+            append_audit(wh, entries, next_log_id(wh), run_id + PARTLY)
+            wh.commit(run_id + PARTLY)
             raise
         entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip))
-    record_load(wh, [(batch_id, "fact_orders", run_id, None), (batch_id, QUARANTINE_TABLE, run_id, None)], run_id)
     append_audit(wh, entries, next_log_id(wh), run_id)
     wh.commit(run_id)
     return batch_rows(wh, batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starweave.operators import reports as R
 from starweave.operators.facts import fact_returns, refresh_lines
 from starweave.operators.geography import build_dim_geography
-from starweave.plans.audit import AuditEntry, append_audit, audit_log, record_load
+from starweave.plans.audit import AuditEntry, append_audit, audit_log
 from starweave.plans.storage import Warehouse, materialize, new_run_id
 from starweave.sources.raw import Feeds
 
@@ -86,7 +86,6 @@ def load_returns(fact: DataFrame, wh: Warehouse, batch_id: str, loaded_at: dt.da
     run_id = new_run_id(batch_id)
     wh.append("fact_returns", fact_returns(fact, loaded_at, existing), run_id)
     added = wh.spark.read.parquet(f"{wh.path('fact_returns')}/load_run={run_id}").count()
-    record_load(wh, [(batch_id, "fact_returns", run_id, None)], run_id)
     append_audit(wh, [AuditEntry(batch_id, "fact_returns", loaded_at, added, 0, 0)], run_id=run_id)
     wh.commit(run_id)
     return wh.read("fact_returns")

@@ -16,11 +16,9 @@ fact rows and the same per-day audit rows with a handful of distributed joins:
   loaded. The fact row is then built from the staging as of that day: the
   order's and line's rows, payments and reviews filed up to it, and the
   dimension versions valid on it.
-* **Audit and restart.** Every day gets its six audit rows, appended once the
-  run's tables are written and its appended rows committed. A restart resumes
-  after the last day audited as complete: dimension snapshots are pinned in a
-  small load log and rows appended by a run that never committed are never read,
-  so an interrupted run leaves no trace.
+* **Audit and restart.** Every day gets its six audit rows. They become visible
+  together with all tables of the run by one marker, so an interrupted run leaves no
+  trace and a restart resumes after the last day audited as complete.
 
 Candidate days per line are bounded by how often the line and its order were
 re-sent (exact copies are removed first), so the as-of joins grow with the data,
@@ -50,9 +48,7 @@ from starweave.plans.audit import (
     AuditEntry,
     append_audit,
     audit_log,
-    load_log,
     next_log_id,
-    record_load,
 )
 from starweave.plans.load import QUARANTINE_TABLE, LoadRejected
 from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materialize, new_run_id
@@ -74,29 +70,8 @@ def applied_days(wh: Warehouse) -> list[dt.date]:
     return sorted(r["run_at"].date() for r in done.select("run_at").collect())
 
 
-def _pinned_snapshot(wh: Warehouse, table: str, day: dt.date | None) -> DataFrame | None:
-    """The dimension snapshot written by the run that completed ``day``.
-
-    Without a completed day, the newest snapshot counts only if some load of the
-    table was audited as successful (a full load, say); snapshots left by an
-    interrupted first run are ignored.
-    """
-    if not wh.has(table):
-        return None
-    if day is None:
-        if not wh.has(AUDIT_TABLE):
-            return None
-        done = audit_log(wh).where((F.col("table_name") == f"dw.{table}") & (F.col("status") == "success"))
-        return wh.read(table) if done.limit(1).count() else None
-    row = (
-        load_log(wh)
-        .where((F.col("batch_id") == batch_label(day)) & (F.col("table_name") == table) & F.col("snapshot").isNotNull())
-        .select("snapshot")
-        .first()
-    )
-    if row is None:
-        return wh.read(table)
-    return wh.spark.read.parquet(f"{wh.path(table)}/{row['snapshot']}")
+def _stored(wh: Warehouse, table: str) -> DataFrame | None:
+    return wh.read(table) if wh.has(table) else None
 
 
 def _latest_as_of(rows: DataFrame, keys: list[str], probe_day: str = "_cd") -> DataFrame:
@@ -124,12 +99,13 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     if not days:
         return []
     first, final = days[0], days[-1]
+    run_id = new_run_id(f"replay-{first:%Y%m%d}-{final:%Y%m%d}")
     staging = feeds.filed_through(final)
     fresh = {n: staging[n].where(F.col("file_date") >= F.lit(first)) for n in ("shop_customers", "products", "sellers")}
 
     # a day older than the newest version is rejected before anything is written
-    old_cust = _pinned_snapshot(wh, "dim_customer", last)
-    old_prod = _pinned_snapshot(wh, "dim_product", last)
+    old_cust = _stored(wh, "dim_customer")
+    old_prod = _stored(wh, "dim_product")
     newest = [d.agg(F.max("effective_date")).first()[0] for d in (old_cust, old_prod) if d is not None]
     newest = [d for d in newest if d is not None]
     if newest and first < max(newest):
@@ -137,13 +113,13 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
 
     # ---- calendar (reported on the first day when this run creates it) -------------------
     calendar_rows = 0
-    if not wh.has("dim_date"):
-        _, m = wh.write_snapshot("dim_date", build_dim_date(spark).coalesce(1), metrics={"n": F.count(F.lit(1))})
+    dim_date = _stored(wh, "dim_date")
+    if dim_date is None:
+        dim_date, m = wh.write_snapshot("dim_date", build_dim_date(spark).coalesce(1), metrics={"n": F.count("*")}, run_id=run_id)
         calendar_rows = int(m["n"])
-    dim_date = wh.read("dim_date")
 
     # ---- payment types: enter on the first day they are filed ----------------------------
-    old_types = _pinned_snapshot(wh, "dim_payment_type", last)
+    old_types = _stored(wh, "dim_payment_type")
     firsts = (
         staging["order_payments"]
         .where(F.col("payment_type").isNotNull())
@@ -156,11 +132,11 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     types_dim = conform_to("dim_payment_type", new_types)
     if old_types is not None:
         types_dim = old_types.unionByName(types_dim)
-    types_dim, _ = wh.write_snapshot("dim_payment_type", types_dim.coalesce(1))
+    types_dim, _ = wh.write_snapshot("dim_payment_type", types_dim.coalesce(1), run_id=run_id)
     type_counts = new_types.groupBy(F.col("file_date").alias("day")).agg(F.count(F.lit(1)).alias("ins"))
 
     # ---- sellers: first attributes, enter on their first day -----------------------------
-    old_sellers = _pinned_snapshot(wh, "dim_seller", last)
+    old_sellers = _stored(wh, "dim_seller")
     members = seller_members(staging["sellers"])
     if old_sellers is not None:
         members = members.join(old_sellers.select("seller_id"), "seller_id", "left_anti")
@@ -168,7 +144,7 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     seller_dim = conform_to("dim_seller", new_sellers)
     if old_sellers is not None:
         seller_dim = old_sellers.unionByName(seller_dim)
-    seller_dim, _ = wh.write_snapshot("dim_seller", seller_dim, sort_by=["seller_id"])
+    seller_dim, _ = wh.write_snapshot("dim_seller", seller_dim, sort_by=["seller_id"], run_id=run_id)
     seller_rows = fresh["sellers"].select("seller_id", "file_date").distinct()
     seller_ins = new_sellers.groupBy(F.col("file_date").alias("day")).agg(F.count(F.lit(1)).alias("ins"))
     seller_seen = seller_rows.groupBy(F.col("file_date").alias("day")).agg(F.count(F.lit(1)).alias("seen"))
@@ -178,9 +154,9 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
 
     # ---- Type 2 dimensions: all days merged in one pass ----------------------------------
     cust = build_dim_customer(fresh["shop_customers"], staging["geolocation"], old_cust)
-    cust_dim, _ = wh.write_snapshot("dim_customer", cust.dimension, sort_by=["customer_id"])
+    cust_dim, _ = wh.write_snapshot("dim_customer", cust.dimension, sort_by=["customer_id"], run_id=run_id)
     prod = build_dim_product(fresh["products"], staging["category_translation"], old_prod)
-    prod_dim, _ = wh.write_snapshot("dim_product", prod.dimension, sort_by=["product_id"])
+    prod_dim, _ = wh.write_snapshot("dim_product", prod.dimension, sort_by=["product_id"], run_id=run_id)
 
     def scd2_counts(outcomes: DataFrame) -> DataFrame:
         return outcomes.groupBy(F.col("file_date").alias("day")).agg(
@@ -191,7 +167,6 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
 
     # ---- facts ----------------------------------------------------------------------------
     old_fact = wh.read("fact_orders") if wh.has("fact_orders") else None
-    run_id = new_run_id(f"replay-{first:%Y%m%d}-{final:%Y%m%d}")
     day_table = spark.createDataFrame([(d,) for d in days], "day date")
     loaded, quarantined, fact_counts = _resolve_lines(
         staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table
@@ -228,16 +203,12 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
             )
             for r in df.where(F.col("day").between(F.lit(first), F.lit(final))).collect()
         }
-    pins = {t: wh.versions(t)[-1] for t in ("dim_payment_type", "dim_seller", "dim_customer", "dim_product")}
-    entries, records = [], []
+    entries = []
     for d in days:
         label = batch_label(d)
         for table in LOAD_ORDER:
             ins, upd, skip = per_day.get(table, {}).get(d, (0, 0, 0))
             entries.append(AuditEntry(label, table, midnight(d), ins, upd, skip))
-        records += [(label, t, None, v) for t, v in pins.items()]
-        records += [(label, "fact_orders", run_id, None), (label, QUARANTINE_TABLE, run_id, None)]
-    record_load(wh, records, run_id)
     append_audit(wh, entries, next_log_id(wh), run_id)
     wh.commit(run_id)
     return days
@@ -430,13 +401,8 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
         "order_status",
     )
 
-    # per-day fact counts: loaded that day; lines in the extract by then but not loaded
-    extract_day = (
-        line_rows.groupBy(*LINE_KEY, "order_id").agg(F.min("file_date").alias("_l"))
-        .join(order_rows.groupBy("order_id").agg(F.min("file_date").alias("_o")), "order_id")
-        .select(*LINE_KEY, F.greatest("_l", "_o", F.lit(first)).alias("day"))
-        .where(F.col("day") <= F.lit(final))
-    )
+    # per-day fact counts: loaded that day; lines filed by then but not loaded
+    extract_day = line_rows.groupBy(*LINE_KEY).agg(F.greatest(F.min("file_date"), F.lit(first)).alias("day"))
 
     def fact_counts(keyed: DataFrame) -> DataFrame:
         entered = extract_day.groupBy("day").agg(F.count(F.lit(1)).alias("_in"))

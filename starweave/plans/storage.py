@@ -3,7 +3,8 @@
 Parquet tables take neither ``MERGE`` nor ``UPDATE``, and overwriting a directory
 that the same plan reads destroys it. So a rewritten table (a dimension) is kept
 as numbered snapshots: each write goes to a new ``v000001``-style directory and a
-reader takes the newest one that Spark committed (it carries ``_SUCCESS``).
+reader takes the newest one that Spark committed (it carries ``_SUCCESS``). A load names
+its snapshots after its run (``v000001-<run>``), and they count once the run commits.
 Append-only tables (facts, quarantine, audit log) take ``mode("append")`` writes.
 One writer per warehouse is assumed.
 
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 
 ROOT_CONF = "spark.starweave.root"
 RUN_COLUMN = "load_run"
+#: Ends the name of the run that keeps the finished tables of a load that failed.
+PARTLY = "-finished"
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -52,6 +55,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _jpath(spark, path)
+    fs.mkdirs(p)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; it must be set (a shared folder on a cluster)."""
     sc = spark.sparkContext
@@ -117,12 +125,18 @@ class Warehouse:
 
     # snapshot tables -------------------------------------------------------
     def versions(self, table: str) -> list[str]:
-        base = self.path(table)
-        return [
-            d
-            for d in list_dirs(self.spark, base)
-            if d.startswith("v") and path_exists(self.spark, f"{base}/{d}/_SUCCESS")
-        ]
+        """Snapshot folders that readers may see, oldest first."""
+        base, done = self.path(table), None
+        found = []
+        for d in list_dirs(self.spark, base):
+            if not d.startswith("v") or not path_exists(self.spark, f"{base}/{d}/_SUCCESS"):
+                continue
+            run = d.partition("-")[2]
+            if run and done is None:
+                done = set(self.committed_runs())
+            if not run or run in done or run + PARTLY in done:
+                found.append(d)
+        return found
 
     def has(self, table: str) -> bool:
         if self.versions(table):
@@ -182,16 +196,18 @@ class Warehouse:
         sort_by: list[str] | None = None,
         metrics: dict[str, Column] | None = None,
         keep: list[str] | None = None,
+        run_id: str | None = None,
     ) -> tuple[DataFrame, dict]:
         """Write ``df`` as the next snapshot of ``table``.
 
         Returns the snapshot read back and the ``metrics`` (aggregate columns)
         evaluated over the written rows (a count reads only file footers).
-        ``keep`` names the columns written when ``df`` carries more.
+        ``keep`` names the columns written when ``df`` carries more. With ``run_id``
+        other readers see the snapshot once that run commits.
         """
         versions = self.versions(table)
-        nxt = int(versions[-1][1:]) + 1 if versions else 1
-        path = f"{self.path(table)}/v{nxt:06d}"
+        nxt = int(versions[-1][1:7]) + 1 if versions else 1
+        path = f"{self.path(table)}/v{nxt:06d}" + (f"-{run_id}" if run_id else "")
         out = df.select(*keep) if keep else df
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)

@@ -69,6 +69,15 @@ class Feeds(Mapping):
             }
         )
 
+    def filed_between(self, first: dt.date, last: dt.date) -> "Feeds":
+        """Growing feeds cut to rows filed on the days from ``first`` to ``last``."""
+        return Feeds(
+            {
+                n: (df.where(F.col("file_date").between(F.lit(first), F.lit(last))) if n in GROWING_TABLES else df)
+                for n, df in self.items()
+            }
+        )
+
     def filed_before(self, day: dt.date) -> "Feeds":
         return Feeds(
             {
@@ -86,3 +95,12 @@ def extract_days(feeds: Mapping[str, DataFrame]) -> DataFrame:
             d = feeds[n].select("file_date").distinct()
             days = d if days is None else days.unionByName(d)
     return days.distinct()
+
+
+def newest_file_day(feeds: Mapping[str, DataFrame]) -> dt.date:
+    """The latest file date of the growing feeds; the day before all others if they are empty."""
+    newest = None
+    for name in GROWING_TABLES:
+        day = feeds[name].agg(F.max("file_date").alias("day"))
+        newest = day if newest is None else newest.unionByName(day)
+    return newest.agg(F.max("day")).first()[0] or dt.date.min

@@ -5,20 +5,21 @@ Every job processes what is available (``trigger(availableNow=True)``) with its
 progress in a checkpoint folder, so running it again after a stop resumes where
 it left off; every write is keyed by the micro-batch epoch, so a redelivered
 micro-batch changes nothing. Extract days are applied only once they are
-complete: a day is complete when a later day has arrived, and the last day when
-the input is exhausted.
+complete: when every feed has delivered a later day, or the input is exhausted.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators.dimensions import build_dim_customer
 from starweave.operators.facts import LINE_KEY
 from starweave.operators.reduce import earliest_per_key, latest_per_key
-from starweave.plans.replay import replay_days
-from starweave.plans.storage import Warehouse, new_run_dir
+from starweave.plans.replay import applied_days, replay_days
+from starweave.plans.storage import Warehouse, list_dirs, make_dir, new_run_dir
 from starweave.sources.raw import Feeds, read_raw
 from starweave.specs import GROWING_TABLES, RAW_SCHEMAS
 from starweave.streaming.state import (
@@ -271,70 +272,109 @@ def stream_stage_extracts(spark: SparkSession, raw_dir: str, root: str | None =
     return out
 
 
+def _complete_through(staged: dict[str, EpochAppend]) -> dt.date | None:
+    """The last extract day that every feed has gone beyond, None while a feed has no rows."""
+    newest = []
+    for table in staged.values():
+        rows = table.read()
+        newest.append(rows.agg(F.max("file_date")).first()[0] if rows is not None else None)
+    return None if None in newest else min(newest) - dt.timedelta(days=1)
+
+
+class Attempts:
+    """Numbered folders under ``path`` for a result that may have to be built anew.
+
+    Days are applied in order and never again. If rows of a day arrive after that day was
+    applied, the result goes on in the next folder, from the first day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def current(self) -> str:
+        """The newest folder's path; a folder is begun by an empty ``_begun`` folder in it."""
+        return f"{self.path}/{max(list_dirs(self.spark, self.path), default='a000000')}"
+
+    def start_next(self) -> None:
+        number = int(self.current().rpartition("/a")[2]) + 1
+        make_dir(self.spark, f"{self.path}/a{number:06d}/_begun")
+
+
+def _stage_and_check(batch: DataFrame, epoch: int, staged: dict[str, EpochAppend], attempts: Attempts, applied: dt.date | None) -> None:
+    """Stage a micro-batch, starting anew if it has rows of a day already applied.
+
+    A micro-batch delivered again after it was staged has been checked before.
+    """
+    if applied is not None and not any(t.has(epoch) for t in staged.values()):
+        if not batch.where(F.col("file_date") <= F.lit(applied)).isEmpty():
+            attempts.start_next()
+    _stage_batch(batch, epoch, staged, staged)
+
+
 def stream_dim_customer(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Maintain the Type 2 customer dimension from the customer feed read as a stream.
 
-    Each micro-batch stages its rows; complete days not yet merged are merged in
-    ascending order, and each merge writes a new snapshot of the dimension. A run
-    goes on from the newest one.
+    Each micro-batch stages its rows; days that the feed has gone beyond are merged in
+    ascending order, and each merge writes a new snapshot of the dimension. At the end of
+    the input its last day is merged too. Should more rows of a merged day arrive in a
+    later run, the dimension is built again from all staged rows, so none are lost.
     """
     root = root or new_run_dir(spark, "stream-customers")
     staged = {"shop_customers": EpochAppend(spark, f"{root}/staging/shop_customers")}
-    dims = EpochState(spark, f"{root}/dim_customer")
+    attempts = Attempts(spark, f"{root}/dim_customer")
     geo = read_raw(spark, raw_dir, "geolocation")
 
-    def apply_through(include_last: bool) -> None:
+    def newest_version() -> dt.date | None:
+        dim = EpochState(spark, attempts.current()).latest()
+        return dim.agg(F.max("effective_date")).first()[0] if dim is not None else None
+
+    def apply_through(last: dt.date | None) -> None:
         rows = staged["shop_customers"].read()
         if rows is None:
             return
-        prev = dims.latest()
-        done = prev.agg(F.max("effective_date")).first()[0] if prev is not None else None
-        newest = rows.agg(F.max("file_date")).first()[0]
+        dims, done = EpochState(spark, attempts.current()), newest_version()
         todo = rows.select(*RAW_SCHEMAS["shop_customers"].fieldNames())
         if done is not None:
             todo = todo.where(F.col("file_date") > F.lit(done))
-        if not include_last:
-            todo = todo.where(F.col("file_date") < F.lit(newest))
-        if todo.limit(1).count() == 0:
-            return
-        dims.write_next(build_dim_customer(todo, geo, prev).dimension)
+        if last is not None:
+            todo = todo.where(F.col("file_date") <= F.lit(last))
+        if not todo.isEmpty():
+            dims.write_next(build_dim_customer(todo, geo, dims.latest()).dimension)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        _stage_batch(batch, epoch, staged, ["shop_customers"])
-        apply_through(include_last=False)
+        _stage_and_check(batch, epoch, staged, attempts, newest_version())
+        complete = _complete_through(staged)
+        if complete is not None:
+            apply_through(complete)
 
     stream = tagged_feed_stream(spark, raw_dir, ["shop_customers"])
     run_available(stream, merge, f"{root}/_checkpoint")
-    apply_through(include_last=True)
-    return dims.latest()
+    apply_through(None)
+    return EpochState(spark, attempts.current()).latest()
 
 
 def stream_incremental_load(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Run the incremental load over the growing feeds read as one stream.
 
-    Each micro-batch stages its rows; every complete extract day not yet
-    audited is applied, in ascending order, as its own load with its own audit
-    rows. Once the input is exhausted the last day is applied too. Returns the
-    fact table.
+    Each micro-batch stages its rows; every extract day that all feeds have gone beyond
+    and that is not yet audited is applied, in ascending order, as its own load with its
+    own audit rows. Once the input is exhausted the remaining days are applied too. Should
+    more rows of an applied day arrive in a later run, a new warehouse is loaded from all
+    staged rows, so none are lost. Returns the fact table.
     """
     root = root or new_run_dir(spark, "stream-load")
     staged = {n: EpochAppend(spark, f"{root}/staging/{n}") for n in GROWING_TABLES}
-    wh = Warehouse(spark, f"{root}/warehouse")
+    attempts = Attempts(spark, f"{root}/warehouse")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        _stage_batch(batch, epoch, staged, GROWING_TABLES)
-        f = _staged_feeds(spark, raw_dir, staged)
-        newest = batch.agg(F.max("file_date")).first()[0]
-        if newest is not None:
-            replay_days(f, wh, through=newest - _one_day())
+        days = applied_days(Warehouse(spark, attempts.current()))
+        _stage_and_check(batch, epoch, staged, attempts, days[-1] if days else None)
+        complete = _complete_through(staged)
+        if complete is not None:
+            replay_days(_staged_feeds(spark, raw_dir, staged), Warehouse(spark, attempts.current()), through=complete)
 
     stream = tagged_feed_stream(spark, raw_dir, GROWING_TABLES)
     run_available(stream, merge, f"{root}/_checkpoint")
+    wh = Warehouse(spark, attempts.current())
     replay_days(_staged_feeds(spark, raw_dir, staged), wh)
     return wh.read("fact_orders")
-
-
-def _one_day():
-    import datetime as dt
-
-    return dt.timedelta(days=1)

@@ -156,6 +156,9 @@ class EpochAppend:
     def write(self, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
 
+    def has(self, epoch: int) -> bool:
+        return path_exists(self.spark, f"{self.path}/epoch={epoch}/_SUCCESS")
+
     def read(self, schema=None) -> DataFrame | None:
         if not list_dirs(self.spark, self.path):
             return None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.columns import batch_label, midnight
 from starweave.jobs import blocks, reports
+from starweave.operators.facts import LINE_KEY
 from starweave.plans.load import LoadRejected, incremental_load, warehouse_load
 from starweave.plans.replay import replay_days
 from starweave.plans.storage import Warehouse, new_run_dir
@@ -138,35 +139,94 @@ def test_replay_rejects_days_older_than_a_full_load(spark, small_dir):
         replay_days(f, wh)
 
 
-@pytest.mark.parametrize("stopped_at", ["append_audit", "fact_rows"])
-def test_full_load_retried_after_a_stop_loads_every_line_once(spark, small_dir, monkeypatch, stopped_at):
-    """Stop before the commit (nothing audited) or within the fact step (failure audited)."""
+class Killed(BaseException):
+    """Ends a load as a lost process would: nothing after it runs."""
+
+
+def _failing(monkeypatch, module, name, error):
+    """Make a function fail once."""
+    real, calls = getattr(module, name), []
+
+    def fail(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise error
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, fail)
+
+
+@pytest.mark.parametrize("one_day", [False, True])
+def test_load_stopped_at_every_step_reports_the_counts_of_a_clean_load(spark, small_dir, monkeypatch, one_day):
     import starweave.plans.load as load_module
 
     f = Feeds.read(spark, small_dir)
     at, last = dt.datetime(2019, 2, 1), sorted(r[0] for r in extract_days(f).collect())[-1]
-    wh = Warehouse(spark, new_run_dir(spark, "test-retry"))
+
+    def load(wh):
+        return incremental_load(f, wh, last, "batch_last", at) if one_day else warehouse_load(f, wh, "batch_full", at)
+
+    clean, wh = (Warehouse(spark, new_run_dir(spark, "test-retry")) for _ in range(2))
+    for w in (clean, wh) if one_day else ():
+        warehouse_load(f.filed_before(last), w, "batch_first", at)
+    expected = sorted(tuple(r) for r in load(clean).collect())
+
     message = "lost " * 200
-    real, calls = getattr(load_module, stopped_at), []
+    steps = ["build_dim_payment_type", "build_dim_seller", "build_dim_customer", "build_dim_product", "fact_rows"]
+    for step in steps if one_day else ["build_dim_date", *steps]:
+        _failing(monkeypatch, load_module, step, RuntimeError(message))
+        with pytest.raises(RuntimeError):
+            load(wh)
+    for step in ("keep_waiting", "append_audit"):
+        _failing(monkeypatch, load_module, step, Killed())
+        with pytest.raises(Killed):
+            load(wh)
+    assert sorted(tuple(r) for r in load(wh).collect()) == expected
+    assert _facts(wh) == _facts(clean) and _dim(wh, "dim_customer") == _dim(clean, "dim_customer")
+    assert {r.notes for r in wh.read("etl_audit_log").where("status = 'failed'").collect()} == {message}
+
+
+def test_killed_load_leaves_nothing_that_later_loads_see(spark, small_dir, monkeypatch):
+    import starweave.plans.load as load_module
 
-    def stop(*args, **kwargs):
-        calls.append(1)
-        if len(calls) == 1:
-            raise RuntimeError(message)
-        return real(*args, **kwargs)
+    f = Feeds.read(spark, small_dir)
+    days = sorted(r[0] for r in extract_days(f).collect())
+    wh = Warehouse(spark, new_run_dir(spark, "test-killed"))
+    warehouse_load(f.filed_before(days[-2]), wh, "batch_full", dt.datetime(2019, 2, 1))
+    before = _dim(wh, "dim_customer")
+    _failing(monkeypatch, load_module, "append_audit", Killed())
+    with pytest.raises(Killed):
+        incremental_load(f, wh, days[-1], "batch_late", midnight(days[-1]))
+    assert _dim(wh, "dim_customer") == before
+    incremental_load(f, wh, days[-2], "batch_early", midnight(days[-2]))  # an earlier day is still welcome
+
+
+def test_waiting_rows_stand_for_all_history(spark, small_dir, monkeypatch):
+    """Days loaded from waiting rows give what whole feeds give, also when an order grows or is sent again."""
+    import starweave.plans.load as load_module
 
-    monkeypatch.setattr(load_module, stopped_at, stop)
-    with pytest.raises(RuntimeError):
-        warehouse_load(f, wh, "batch_full", at)
-    rows = warehouse_load(f, wh, "batch_full", at).collect()
-    assert [r.status for r in rows] == ["success"] * 6
-    incremental_load(f, wh, last, "batch_more", at)
-    facts = wh.read("fact_orders")
-    assert facts.count() == facts.select("order_id", "order_item_id").distinct().count() > 0
-    assert facts.count() == blocks.build_fact_orders(spark, small_dir).count()
-    assert _dim(wh, "dim_customer") == sorted(tuple(r) for r in blocks.build_dim_customer(spark, small_dir).collect())
-    if stopped_at == "fact_rows":
-        assert wh.read("etl_audit_log").where("status = 'failed'").first().notes == message
+    f = Feeds.read(spark, small_dir)
+    days = sorted(r[0] for r in extract_days(f).collect())
+    start, steps = days[len(days) // 2], days[len(days) // 2 :: len(days) // 7][:3]
+    # made-up further lines of orders loaded before, filed on the second day loaded
+    more = f["order_items"].where(F.col("file_date") < F.lit(start)).orderBy("order_id", "order_item_id", "file_date").limit(40)
+    more = more.withColumn("order_item_id", (F.col("order_item_id") + 50).cast("smallint")).withColumn("file_date", F.lit(steps[1]))
+    f = f.replace(order_items=f["order_items"].unionByName(more))
+
+    def run():
+        wh = Warehouse(spark, new_run_dir(spark, "test-waiting"))
+        warehouse_load(f.filed_before(start), wh, "batch_full", dt.datetime(2019, 2, 1))
+        for day in steps:
+            incremental_load(f, wh, day, batch_label(day), midnight(day))
+        return wh
+
+    stored = run()
+    monkeypatch.setattr(load_module, "covered_through", lambda wh: None)
+    whole = run()
+    assert _facts(stored) == _facts(whole) and _audit(stored) == _audit(whole)
+    assert stored.read("fact_orders").where("order_item_id > 50").count() > 0
+    open_lines = f.filed_through(steps[-1])["order_items"].select(*LINE_KEY).distinct().join(stored.read("fact_orders"), LINE_KEY, "left_anti")
+    assert stored.read("waiting_order_items").count() == open_lines.count()
 
 
 def test_members_absent_from_a_batch_stay(spark):
