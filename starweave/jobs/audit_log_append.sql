@@ -1,5 +1,5 @@
 -- The audit log after the full load and the last extract day applied again on top of it.
--- uses: warehouse_load, resolved_lines, build_fact_orders
+-- uses: warehouse_load, build_fact_orders
 WITH last_day AS (
   SELECT max(file_date) AS d FROM (
     SELECT file_date FROM shop_orders UNION ALL SELECT file_date FROM order_items
@@ -17,7 +17,7 @@ WITH last_day AS (
   UNION ALL SELECT 5, 'dw.dim_product',
     (SELECT count(*) FROM (SELECT DISTINCT product_id, product_category_name, product_weight_g, product_length_cm,
                                            product_height_cm, product_width_cm FROM products, last_day WHERE file_date = d))
-  UNION ALL SELECT 6, 'dw.fact_orders', (SELECT count(*) FROM resolved_lines) - (SELECT count(*) FROM build_fact_orders)
+  UNION ALL SELECT 6, 'dw.fact_orders', (SELECT count(*) FROM (SELECT DISTINCT order_id, order_item_id FROM order_items)) - (SELECT count(*) FROM build_fact_orders)
 ), full_rows AS (
   SELECT CASE table_name WHEN 'dw.dim_date' THEN 1 WHEN 'dw.dim_payment_type' THEN 2 WHEN 'dw.dim_seller' THEN 3
                          WHEN 'dw.dim_customer' THEN 4 WHEN 'dw.dim_product' THEN 5 ELSE 6 END AS step, *

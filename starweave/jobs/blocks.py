@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starweave.functions.columns import row_hash as hash_columns
 from starweave.jobs.common import FULL_BATCH_ID, FULL_LOADED_AT, dimension, feeds, fresh_warehouse, full_warehouse
@@ -34,7 +35,9 @@ from starweave.operators.rollups import geo_centroid as centroids
 from starweave.operators.rollups import payment_rollup as pay_rollup
 from starweave.operators.rollups import review_rollup as rev_rollup
 from starweave.operators.scd2 import as_of
-from starweave.plans.load import QUARANTINE_TABLE, warehouse_load as run_full_load
+from starweave.plans.gate import REFUSED_SCHEMA, REFUSED_TABLE
+from starweave.plans.load import QUARANTINE_TABLE, checked_load
+from starweave.plans.load import warehouse_load as run_full_load
 from starweave.plans.refresh import load_geography
 from starweave.plans.storage import materialize, new_run_dir
 from starweave.sources.staging import csv_roundtrip, stage_extracts
@@ -55,6 +58,13 @@ def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_full_load(feeds(spark, raw_dir), wh, FULL_BATCH_ID, FULL_LOADED_AT)
 
 
+def checked_warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full build that refuses rows breaking a constraint of their table; returns every broken rule."""
+    wh = fresh_warehouse(spark, "checked")
+    checked_load(feeds(spark, raw_dir), wh, FULL_BATCH_ID, FULL_LOADED_AT)
+    return wh.read(REFUSED_TABLE, T.StructType.fromDDL(REFUSED_SCHEMA))
+
+
 def build_dim_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The payment-type dimension of the full load."""
     return dimension(spark, raw_dir, "dim_payment_type")

@@ -18,10 +18,11 @@ from starweave.jobs.common import (
 )
 from starweave.operators import history as H
 from starweave.operators import reports as R
+from starweave.operators.facts import with_cancel_date
 from starweave.plans.audit import audit_log
 from starweave.plans.load import incremental_load as apply_day
 from starweave.plans.load import warehouse_load as full_load
-from starweave.plans.refresh import load_returns, refresh_fact
+from starweave.plans.refresh import load_returns, refresh_fact, replay_returns
 from starweave.plans.replay import quarantine_history as replay_quarantine
 from starweave.plans.replay import replay_days
 from starweave.plans.storage import materialize
@@ -81,6 +82,18 @@ def fact_returns_load(spark: SparkSession, raw_dir: str, loaded_at: dt.datetime
     return load_returns(fact, fresh_warehouse(spark, "returns"), RETURNS_BATCH_ID, loaded_at)
 
 
+def fact_returns_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returns of the warehouse loaded day by day, with the day each order was cancelled.
+
+    Orders cancelled after their lines were loaded are included.
+    """
+    wh, orders = replayed_warehouse(spark, raw_dir), feeds(spark, raw_dir)["shop_orders"]
+    fact = wh.read("fact_orders")
+    returns = replay_returns(fact, orders, wh.read("dim_date"), fresh_warehouse(spark, "returns"))
+    lines = with_cancel_date(fact, orders).select(F.col("order_key").alias("return_key"), "order_item_id", "cancel_date")
+    return returns.join(lines, "return_key")
+
+
 def fact_orders_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The replayed fact with the statuses, deliveries, payments and reviews known now."""
     wh = replayed_warehouse(spark, raw_dir)

@@ -9,6 +9,17 @@ from starweave.operators import history as H
 from starweave.operators import reports as R
 from starweave.plans.audit import audit_log
 from starweave.plans.refresh import refresh_reports
+from starweave.plans.sql import query
+
+STATE_TRADE = """
+SELECT s.seller_state, c.customer_state, d.year,
+       COUNT(DISTINCT f.order_id) AS orders, COUNT(*) AS line_items, SUM(f.price) AS revenue
+FROM dw.fact_orders f
+JOIN dw.dim_seller s ON f.seller_key = s.seller_key
+JOIN dw.dim_customer c ON f.customer_key = c.customer_key
+JOIN dw.dim_date d ON f.order_purchase_date_key = d.date_key
+GROUP BY s.seller_state, c.customer_state, d.year
+"""
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -93,3 +104,8 @@ def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Returning customers, orders and revenue per month of first purchase."""
     wh = full_warehouse(spark, raw_dir)
     return H.cohort_retention(wh.read("fact_orders"), wh.read("dim_date"), wh.read("dim_customer"))
+
+
+def warehouse_sql(spark: SparkSession, raw_dir: str, text: str = STATE_TRADE) -> DataFrame:
+    """A SQL query over the tables of the fully loaded warehouse; by default the trade between states."""
+    return query(full_warehouse(spark, raw_dir), text)

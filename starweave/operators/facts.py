@@ -220,27 +220,47 @@ def quarantine_rows(classified: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def fact_returns(fact: DataFrame, loaded_at: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
-    """One returns row per fact line whose order status is exactly 'canceled'.
+def with_cancel_date(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fact lines with the day on which their order was first filed as exactly 'canceled'.
 
-    No cancellation date exists in the feeds, so ``cancel_date_key`` is NULL. The
-    return key is the fact line's own ``order_key``, so a rerun recognises lines
-    already in ``existing`` and appends none of them twice.
+    ``cancel_date`` is NULL for orders never filed so; a later status takes nothing back.
     """
-    canceled = fact.where(F.col("order_status") == "canceled")
+    canceled = orders.where(F.col("order_status") == "canceled").groupBy("order_id").agg(F.min("file_date").alias("cancel_date"))
+    return fact.join(canceled, "order_id", "left")
+
+
+def fact_returns(
+    fact: DataFrame,
+    loaded_at: dt.datetime | Column,
+    existing: DataFrame | None = None,
+    dim_date: DataFrame | None = None,
+    cancel_date: str | None = None,
+) -> DataFrame:
+    """One returns row per cancelled fact line.
+
+    With ``cancel_date``, a date column of ``fact``, these are the lines that have such a
+    date, and ``cancel_date_key`` is its key in the calendar (NULL outside it). Without,
+    they are the lines whose order status is exactly 'canceled', and the key is NULL. The
+    return key is the fact line's own ``order_key``, so a rerun recognises lines already
+    in ``existing`` and appends none of them twice.
+    """
+    if cancel_date is None:
+        canceled = fact.where(F.col("order_status") == "canceled").withColumn("cancel_date_key", F.lit(None).cast("int"))
+    else:
+        calendar = dim_date.select(F.col("full_date").alias(cancel_date), F.col("date_key").alias("cancel_date_key"))
+        canceled = fact.where(F.col(cancel_date).isNotNull()).join(F.broadcast(calendar), cancel_date, "left")
     if existing is not None:
-        canceled = canceled.join(
-            existing.select(F.col("return_key").alias("order_key")), "order_key", "left_anti"
-        )
+        canceled = canceled.join(existing.select(F.col("return_key").alias("order_key")), "order_key", "left_anti")
+    at = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
     rows = canceled.select(
         F.col("order_key").alias("return_key"),
         "order_id",
         "customer_key",
         "product_key",
-        F.lit(None).cast("int").alias("cancel_date_key"),
+        "cancel_date_key",
         F.col("price").alias("original_price"),
         "review_score",
         F.lit("customer_request").alias("cancellation_reason"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("etl_loaded_at"),
+        at.cast("timestamp_ntz").alias("etl_loaded_at"),
     )
     return conform_to("fact_returns", rows)

@@ -36,6 +36,7 @@ from starweave.operators.dimensions import (
     build_dim_product,
     build_dim_seller,
     spec_columns,
+    translate_categories,
 )
 from starweave.operators.facts import (
     LINE_KEY,
@@ -54,7 +55,8 @@ from starweave.plans.audit import (
     batch_rows,
     next_log_id,
 )
-from starweave.plans.storage import PARTLY, Warehouse, ensure_checkpoint_dir, materialize, new_run_id
+from starweave.plans.gate import FACT_COLUMNS, Gate
+from starweave.plans.storage import PARTLY, Warehouse, create_star_schema, ensure_checkpoint_dir, materialize, new_run_id
 from starweave.plans.waiting import all_waiting, covered_through, keep_waiting, waiting_with
 from starweave.sources.raw import Feeds, newest_file_day
 from starweave.sources.staging import stage_extracts, staged_feeds
@@ -85,9 +87,13 @@ def load_batch(
     batch_id: str,
     loaded_at: dt.datetime,
     day: dt.date | None = None,
+    gate: Gate | None = None,
 ) -> DataFrame:
     """Run the six load steps and return this batch's audit rows.
 
+    With a ``gate`` rows that break a constraint of their table are refused before it is
+    written, listed in ``refused_rows`` and counted as skipped.
+
     ``feeds`` are the raw feeds; with ``day`` they are cut to rows filed up to
     that day. A batch already audited as complete is not applied again.
     """
@@ -112,7 +118,14 @@ def load_batch(
         """A table as this load has written it, or else as earlier loads left it."""
         if table in written:
             return written[table]
-        return wh.read(table) if wh.has(table) else None
+        rows = wh.read(table) if wh.has(table) else None
+        return None if rows is None or rows.isEmpty() else rows
+
+    def admitted(table: str, rows: DataFrame) -> DataFrame:
+        return rows if gate is None else gate.admit_members(table, rows)
+
+    def refused(table: str) -> int:
+        return 0 if gate is None else gate.count(table)
 
     def write(table: str, rows: DataFrame, sort_by: list[str] | None = None) -> int:
         written[table], n = wh.write_snapshot(table, rows, sort_by, {"n": F.count("*")}, spec_columns(table), run_id)
@@ -123,28 +136,34 @@ def load_batch(
         old, member = stored(table), table.removeprefix("dim_")
         merged = build(old)
         write(table, merged.dimension, [f"{member}_id"])
-        return snapshot_counts(old, written[table], f"{member}_key", merged.batch_rows)
+        opened, closed, skipped = snapshot_counts(old, written[table], f"{member}_key", merged.batch_rows)
+        return opened, closed, skipped + refused(table)
 
     def calendar() -> tuple[int, int, int]:
-        return (0 if wh.has("dim_date") else write("dim_date", build_dim_date(wh.spark).coalesce(1))), 0, 0
+        return (0 if stored("dim_date") is not None else write("dim_date", build_dim_date(wh.spark).coalesce(1))), 0, 0
 
     def payment_types() -> tuple[int, int, int]:
         old = stored("dim_payment_type")
         before = old.count() if old is not None else 0
-        return write("dim_payment_type", build_dim_payment_type(recent["order_payments"], old).dimension.coalesce(1)) - before, 0, 0
+        built = build_dim_payment_type(admitted("dim_payment_type", recent["order_payments"]), old)
+        return write("dim_payment_type", built.dimension.coalesce(1)) - before, 0, refused("dim_payment_type")
 
     def sellers() -> tuple[int, int, int]:
         old = stored("dim_seller")
         before = old.count() if old is not None else 0
-        inserted = write("dim_seller", build_dim_seller(recent["sellers"], old).dimension, ["seller_id"]) - before
+        inserted = write("dim_seller", build_dim_seller(admitted("dim_seller", recent["sellers"]), old).dimension, ["seller_id"]) - before
         seen = (recent if covered else on_day)["sellers"].select("seller_id", "file_date").distinct().count()
         return inserted, 0, seen - inserted
 
     def customers() -> tuple[int, int, int]:
-        return versioned("dim_customer", lambda old: build_dim_customer(on_day["shop_customers"], staging["geolocation"], old))
+        rows = admitted("dim_customer", on_day["shop_customers"])
+        return versioned("dim_customer", lambda old: build_dim_customer(rows, staging["geolocation"], old))
 
     def products() -> tuple[int, int, int]:
-        return versioned("dim_product", lambda old: build_dim_product(on_day["products"], staging["category_translation"], old))
+        rows = on_day["products"]
+        if gate is not None:
+            rows = admitted("dim_product", translate_categories(rows, staging["category_translation"])).select(rows.columns)
+        return versioned("dim_product", lambda old: build_dim_product(rows, staging["category_translation"], old))
 
     def facts() -> tuple[int, int, int]:
         existing = stored("fact_orders")
@@ -160,6 +179,13 @@ def load_batch(
         dims = [stored(d) for d in ("dim_date", "dim_customer", "dim_product", "dim_seller", "dim_payment_type")]
         outcome = F.when(F.col("has_order"), F.col("outcome")).otherwise(F.lit("no_order"))
         lines = materialize(resolve_extract(extract, *dims).withColumn("outcome", outcome), "fact-lines")
+        if gate is not None:
+            resolved = lines.where(F.col("outcome").isin("loaded", "quarantined"))
+            fit = gate.admit("fact_orders", resolved, F.concat_ws("/", *LINE_KEY), {c: c for c in FACT_COLUMNS})
+            others = lines.where(~F.col("outcome").isin("loaded", "quarantined"))
+            rules = F.concat_ws(",", F.transform("_broken", lambda b: F.concat_ws(" ", b["column_name"], b["rule"])))
+            unfit = gate.refused["fact_orders"].withColumn("reason", rules).withColumn("outcome", F.lit("quarantined")).select(lines.columns)
+            lines = materialize(others.unionByName(fit).unionByName(unfit), "fact-lines")
         wh.append(QUARANTINE_TABLE, quarantine_rows(lines, batch_id), run_id)
         start = max_key(existing, "order_key") if existing is not None else 0
         rows = fact_rows(lines.where(F.col("outcome") == "loaded"), batch_id, loaded_at, start)
@@ -190,11 +216,15 @@ def load_batch(
             ins, upd, skip = steps[table]()
             log.info("%s %s: %.1fs", batch_id, table, time.monotonic() - started)
         except Exception as exc:
+            if gate is not None:
+                gate.write(wh, [e.table_name for e in entries], run_id + PARTLY)
             entries.append(AuditEntry(batch_id, table, loaded_at, status="failed", notes=str(exc)))
             append_audit(wh, entries, next_log_id(wh), run_id + PARTLY)
             wh.commit(run_id + PARTLY)
             raise
         entries.append(AuditEntry(batch_id, table, loaded_at, ins, upd, skip))
+    if gate is not None:
+        gate.write(wh, [e.table_name for e in entries], run_id)
     append_audit(wh, entries, next_log_id(wh), run_id)
     wh.commit(run_id)
     return batch_rows(wh, batch_id)
@@ -205,6 +235,16 @@ def warehouse_load(feeds: Feeds, wh: Warehouse, batch_id: str, loaded_at: dt.dat
     return load_batch(feeds, wh, batch_id, loaded_at, None)
 
 
+def checked_load(feeds: Feeds, wh: Warehouse, batch_id: str, loaded_at: dt.datetime, day: dt.date | None = None) -> DataFrame:
+    """A full or one-day load that refuses rows breaking a constraint of their table.
+
+    Warehouse tables that do not exist yet are created first. A refused customer, product
+    or seller row counts as never delivered, so the next row of its id is taken.
+    """
+    create_star_schema(wh)
+    return load_batch(feeds, wh, batch_id, loaded_at, day, Gate())
+
+
 def incremental_load(feeds: Feeds, wh: Warehouse, day: dt.date, batch_id: str, loaded_at: dt.datetime) -> DataFrame:
     """Apply one later extract day to a loaded warehouse."""
     return load_batch(feeds, wh, batch_id, loaded_at, day)

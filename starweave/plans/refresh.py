@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.columns import batch_label, midnight
 from starweave.operators import reports as R
-from starweave.operators.facts import fact_returns, refresh_lines
+from starweave.operators.facts import fact_returns, refresh_lines, with_cancel_date
 from starweave.operators.geography import build_dim_geography
 from starweave.plans.audit import AuditEntry, append_audit, audit_log
 from starweave.plans.storage import Warehouse, materialize, new_run_id
@@ -89,3 +90,21 @@ def load_returns(fact: DataFrame, wh: Warehouse, batch_id: str, loaded_at: dt.da
     append_audit(wh, [AuditEntry(batch_id, "fact_returns", loaded_at, added, 0, 0)], run_id=run_id)
     wh.commit(run_id)
     return wh.read("fact_returns")
+
+
+def replay_returns(fact: DataFrame, orders: DataFrame, dim_date: DataFrame, wh: Warehouse) -> DataFrame:
+    """Add the returns of every extract day to ``wh``: lines loaded by then whose order was cancelled by then.
+
+    A return's load time is the day on which both were known. Each such day has an audit
+    row, under the batch label of the day. Days applied before add nothing.
+    """
+    lines = with_cancel_date(fact, orders)
+    known = F.greatest("cancel_date", F.to_date("etl_loaded_at"))
+    existing = wh.read("fact_returns") if wh.has("fact_returns") else None
+    run_id = new_run_id("returns")
+    rows = materialize(fact_returns(lines, known, existing, dim_date, "cancel_date"), "returns")
+    wh.append("fact_returns", rows, run_id)
+    days = rows.groupBy(F.to_date("etl_loaded_at").alias("day")).count().orderBy("day").collect()
+    append_audit(wh, [AuditEntry(batch_label(r["day"]), "fact_returns", midnight(r["day"]), r["count"]) for r in days], run_id=run_id)
+    wh.commit(run_id)
+    return wh.read("fact_returns")

@@ -124,9 +124,17 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # snapshot tables -------------------------------------------------------
-    def versions(self, table: str) -> list[str]:
-        """Snapshot folders that readers may see, oldest first."""
-        base, done = self.path(table), None
+    def source(self, table: str, runs: list[str]) -> tuple[str | None, list[str]]:
+        """Where a table lies as of the committed ``runs``, and which of them an append table shows."""
+        versions = self.versions(table, runs)
+        if versions:
+            return f"{self.path(table)}/{versions[-1]}", []
+        shown = self._runs_of(table, runs)
+        return (self.path(table), shown) if shown else (None, [])
+
+    def versions(self, table: str, runs: list[str] | None = None) -> list[str]:
+        """Snapshot folders that readers may see (as of the committed ``runs``), oldest first."""
+        base, done = self.path(table), None if runs is None else set(runs)
         found = []
         for d in list_dirs(self.spark, base):
             if not d.startswith("v") or not path_exists(self.spark, f"{base}/{d}/_SUCCESS"):
@@ -164,13 +172,13 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader
 
-    def _runs_of(self, table: str) -> list[str]:
+    def _runs_of(self, table: str, runs: list[str] | None = None) -> list[str]:
         """Committed runs that appended to ``table``."""
         prefix = f"{RUN_COLUMN}="
         folders = [d[len(prefix):] for d in list_dirs(self.spark, self.path(table)) if d.startswith(prefix)]
         if not folders:
             return []
-        done = set(self.committed_runs())
+        done = set(self.committed_runs() if runs is None else runs)
         return [r for r in folders if r in done]
 
     def committed_runs(self) -> list[str]:

@@ -94,3 +94,38 @@ def test_order_upsert_over_several_micro_batches(spark, small_dir, tmp_path):
     every = spark.read.schema(RAW_SCHEMAS["shop_orders"]).parquet(folder)
     got = S.stream_order_status_upsert(spark, folder, new_run_dir(spark, "test-stream-orders"), max_files=1)
     assert _rows(got) == _rows(latest_orders(every))
+
+
+def test_late_part_of_a_day_is_not_lost(spark, small_dir, tmp_path):
+    """The last day's customers and order lines come in two deliveries, in two runs."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from starweave.plans.replay import replay_days
+    from starweave.plans.storage import Warehouse
+    from starweave.specs import GROWING_TABLES, RAW_TABLES
+
+    feeds = Feeds.read(spark, small_dir)
+    busy = feeds["order_items"].join(feeds["shop_customers"].select("file_date").distinct(), "file_date").groupBy("file_date").count()
+    day = busy.where("count > 5").agg(F.max("file_date")).first()[0]
+    feeds, folder, late = feeds.filed_through(day), tmp_path / "feeds", {}
+    folder.mkdir()
+    for name in RAW_TABLES:
+        table = feeds[name].toArrow()
+        if name in GROWING_TABLES:
+            last = pa.compute.equal(table["file_date"], day)
+            rows = table.filter(last)
+            late[name] = rows.slice(0, (rows.num_rows + 1) // 2) if name in ("shop_customers", "order_items") else rows.slice(0, 0)
+            table = pa.concat_tables([table.filter(pa.compute.invert(last)), rows.slice(late[name].num_rows)])
+        pq.write_table(table, str(folder / f"{name}.parquet"), coerce_timestamps="us")
+    roots = [new_run_dir(spark, "test-late") for _ in range(2)]
+    part = S.stream_dim_customer(spark, str(folder), roots[0]).count()
+    S.stream_incremental_load(spark, str(folder), roots[1])
+    for name, table in late.items():
+        if table.num_rows:
+            pq.write_table(table, str(folder / f"{name}-late.parquet"), coerce_timestamps="us")
+    wh = Warehouse(spark, new_run_dir(spark, "test-late"))
+    replay_days(Feeds.read(spark, str(folder)), wh)
+    customers = S.stream_dim_customer(spark, str(folder), roots[0])
+    assert customers.count() > part and _rows(customers) == _rows(wh.read("dim_customer"))
+    assert _rows(S.stream_incremental_load(spark, str(folder), roots[1])) == _rows(wh.read("fact_orders"))
