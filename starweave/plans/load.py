@@ -26,7 +26,7 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.calendar import build_dim_date
@@ -62,6 +62,8 @@ from starweave.sources.raw import Feeds, newest_file_day
 from starweave.sources.staging import stage_extracts, staged_feeds
 from starweave.specs import LOAD_ORDER
 
+VERSIONED = ("dim_customer", "dim_product")
+
 QUARANTINE_TABLE = "fact_quarantine"
 
 
@@ -74,9 +76,9 @@ class LoadRejected(ValueError):
 
 def newest_version_day(wh: Warehouse) -> dt.date | None:
     days = []
-    for t in ("dim_customer", "dim_product"):
+    for t in VERSIONED:
         if wh.has(t):
-            days.append(wh.read(t).agg(F.max("effective_date")).first()[0])
+            days.append(wh.read_open(t)[0].agg(F.max("effective_date")).first()[0])
     days = [d for d in days if d is not None]
     return max(days) if days else None
 
@@ -115,10 +117,15 @@ def load_batch(
     written: dict[str, DataFrame] = {}
 
     def stored(table: str) -> DataFrame | None:
-        """A table as this load has written it, or else as earlier loads left it."""
+        """A table as this load has written it, or else as earlier loads left it.
+
+        Of a Type 2 dimension, closed versions of earlier loads are left out.
+        """
         if table in written:
             return written[table]
-        rows = wh.read(table) if wh.has(table) else None
+        rows = None
+        if wh.has(table):
+            rows = wh.read_open(table)[0] if table in VERSIONED else wh.read(table)
         return None if rows is None or rows.isEmpty() else rows
 
     def admitted(table: str, rows: DataFrame) -> DataFrame:
@@ -127,15 +134,20 @@ def load_batch(
     def refused(table: str) -> int:
         return 0 if gate is None else gate.count(table)
 
-    def write(table: str, rows: DataFrame, sort_by: list[str] | None = None) -> int:
-        written[table], n = wh.write_snapshot(table, rows, sort_by, {"n": F.count("*")}, spec_columns(table), run_id)
+    def write(table: str, rows: DataFrame, sort_by: list[str] | None = None, final: Column | None = None) -> int:
+        written[table], n = wh.write_snapshot(table, rows, sort_by, {"n": F.count("*")}, spec_columns(table), run_id, final)
         return n["n"]
 
     def versioned(table: str, build: Callable[[DataFrame | None], Scd2Result]) -> tuple[int, int, int]:
-        """Merge a Type 2 dimension: versions opened and closed, batch rows that opened none."""
+        """Merge a Type 2 dimension: versions opened and closed, batch rows that opened none.
+
+        Only current versions are read and written anew; those that the merge closes are kept apart.
+        The greatest key belongs to a current version, so new keys go on from there.
+        """
         old, member = stored(table), table.removeprefix("dim_")
         merged = build(old)
-        write(table, merged.dimension, [f"{member}_id"])
+        scattered = old is not None and wh.read_open(table)[1]
+        write(table, merged.dimension, [f"{member}_id"], None if scattered else ~F.col("is_current"))
         opened, closed, skipped = snapshot_counts(old, written[table], f"{member}_key", merged.batch_rows)
         return opened, closed, skipped + refused(table)
 

@@ -19,12 +19,12 @@ def _quoted(text: str) -> str:
 
 def _definition(wh: Warehouse, table: str, runs: list[str]) -> str:
     columns = [(c.name, c.dtype.simpleString()) for c in WAREHOUSE_SPECS[table]]
-    source, names = wh.source(table, runs)
-    if source is None:
+    sources, names = wh.sources(table, runs)
+    if not sources:
         return f"SELECT {', '.join(f'CAST(NULL AS {t}) AS {n}' for n, t in columns)} WHERE false"
     listed = ", ".join("'" + r.replace("\\", "\\\\").replace("'", "\\'") + "'" for r in names)
     where = f" WHERE {RUN_COLUMN} IN ({listed})" if names else ""
-    return f"SELECT {', '.join(n for n, _ in columns)} FROM parquet.{_quoted(source)}{where}"
+    return " UNION ALL ".join(f"SELECT {', '.join(n for n, _ in columns)} FROM parquet.{_quoted(s)}{where}" for s in sources)
 
 
 def create_views(wh: Warehouse) -> None:

@@ -6,6 +6,8 @@ as numbered snapshots: each write goes to a new ``v000001``-style directory and
 reader takes the newest one that Spark committed (it carries ``_SUCCESS``). A load names
 its snapshots after its run (``v000001-<run>``), and they count once the run commits.
 Append-only tables (facts, quarantine, audit log) take ``mode("append")`` writes.
+A snapshot can keep its final rows (closed versions of a dimension) apart. Later snapshots
+then leave them where they are, so a load writes only what can still change.
 One writer per warehouse is assumed.
 
 Scratch and warehouse folders live under the shared folder the session names in
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 
 ROOT_CONF = "spark.starweave.root"
 RUN_COLUMN = "load_run"
+PART_COLUMN = "part"
 #: Ends the name of the run that keeps the finished tables of a load that failed.
 PARTLY = "-finished"
 
@@ -124,13 +127,36 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # snapshot tables -------------------------------------------------------
-    def source(self, table: str, runs: list[str]) -> tuple[str | None, list[str]]:
-        """Where a table lies as of the committed ``runs``, and which of them an append table shows."""
+    def sources(self, table: str, runs: list[str]) -> tuple[list[str], list[str]]:
+        """Folders that hold a table as of the committed ``runs``, and which of them an append table shows."""
         versions = self.versions(table, runs)
         if versions:
-            return f"{self.path(table)}/{versions[-1]}", []
+            return self._folders(table, versions), []
         shown = self._runs_of(table, runs)
-        return (self.path(table), shown) if shown else (None, [])
+        return ([self.path(table)] if shown else []), shown
+
+    def _parts(self, path: str) -> dict[str, str]:
+        """Folders of a snapshot's ``open`` and ``final`` rows; none if it keeps all together."""
+        prefix = f"{PART_COLUMN}="
+        return {d[len(prefix) :]: f"{path}/{d}" for d in list_dirs(self.spark, path) if d.startswith(prefix)}
+
+    def _folders(self, table: str, versions: list[str]) -> list[str]:
+        """Folders of the newest snapshot's rows, the one with open rows first.
+
+        Final rows lie with the snapshot that first held them, back to the last snapshot
+        that kept all rows together; the one after it took over the final ones among them.
+        """
+        newest = f"{self.path(table)}/{versions[-1]}"
+        parts = self._parts(newest)
+        if not parts:
+            return [newest]
+        found = [parts["open"]] if "open" in parts else []
+        for version in reversed(versions):
+            parts = self._parts(f"{self.path(table)}/{version}")
+            if not parts:
+                break
+            found += [parts["final"]] if "final" in parts else []
+        return found
 
     def versions(self, table: str, runs: list[str] | None = None) -> list[str]:
         """Snapshot folders that readers may see (as of the committed ``runs``), oldest first."""
@@ -157,13 +183,23 @@ class Warehouse:
         """The newest snapshot, or the committed rows of an append table."""
         versions = self.versions(table)
         if versions:
-            return self._reader(schema).parquet(f"{self.path(table)}/{versions[-1]}")
+            return self._reader(schema).parquet(*self._folders(table, versions))
         runs = self._runs_of(table)
         if runs:
             df = self._reader(schema, with_run=True).parquet(self.path(table))
             return df.where(F.col(RUN_COLUMN).isin(*runs)).drop(RUN_COLUMN)
         return self._reader(schema).parquet(self.path(table))
 
+    def read_open(self, table: str, most_parts: int = 50) -> tuple[DataFrame, bool]:
+        """Rows of a snapshot table that can still change, and whether to keep all together next.
+
+        Once final rows lie in ``most_parts`` folders all rows come back, and the next
+        snapshot should be written without keeping any apart.
+        """
+        folders = self._folders(table, self.versions(table))
+        scattered = len(folders) > most_parts
+        return self.spark.read.parquet(*folders if scattered else folders[:1]), scattered
+
     def _reader(self, schema, with_run: bool = False):
         reader = self.spark.read
         if schema is not None:
@@ -205,22 +241,32 @@ class Warehouse:
         metrics: dict[str, Column] | None = None,
         keep: list[str] | None = None,
         run_id: str | None = None,
+        final: Column | None = None,
     ) -> tuple[DataFrame, dict]:
         """Write ``df`` as the next snapshot of ``table``.
 
         Returns the snapshot read back and the ``metrics`` (aggregate columns)
         evaluated over the written rows (a count reads only file footers).
         ``keep`` names the columns written when ``df`` carries more. With ``run_id``
-        other readers see the snapshot once that run commits.
+        other readers see the snapshot once that run commits. Rows for which ``final``
+        holds are kept apart, and some row must be open; ``df`` then comes from ``read_open``.
         """
         versions = self.versions(table)
         nxt = int(versions[-1][1:7]) + 1 if versions else 1
         path = f"{self.path(table)}/v{nxt:06d}" + (f"-{run_id}" if run_id else "")
         out = df.select(*keep) if keep else df
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
+        order = list(sort_by or [])
+        if final is not None:
+            out = out.withColumn(PART_COLUMN, F.when(final, "final").otherwise("open"))
+            order.insert(0, PART_COLUMN)
+        if order:
+            out = out.sortWithinPartitions(*order)
+        writer = out.write.mode("errorifexists")
+        (writer if final is None else writer.partitionBy(PART_COLUMN)).parquet(path)
+        parts = self._parts(path)
+        if final is not None and not parts:  # no rows, hence no file that tells the columns
+            self.spark.createDataFrame([], out.drop(PART_COLUMN).schema).write.mode("append").parquet(path)
+        written = self.spark.read.parquet(*parts.values() or [path])
         return written, _metrics(written, metrics)
 
     # append tables -----------------------------------------------------------

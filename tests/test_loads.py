@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starweave.functions.columns import batch_label, midnight
 from starweave.jobs import blocks, reports
 from starweave.operators.facts import LINE_KEY
+from starweave.operators.scd2 import scd2_merge
 from starweave.plans.load import LoadRejected, incremental_load, warehouse_load
 from starweave.plans.replay import replay_days
 from starweave.plans.storage import Warehouse, new_run_dir
@@ -229,6 +230,34 @@ def test_waiting_rows_stand_for_all_history(spark, small_dir, monkeypatch):
     assert stored.read("waiting_order_items").count() == open_lines.count()
 
 
+@pytest.mark.parametrize("most_parts", [1, 50])
+def test_one_day_loads_write_only_versions_that_can_change(spark, monkeypatch, most_parts):
+    monkeypatch.setattr(Warehouse.read_open, "__defaults__", (most_parts,))
+    day = lambda n: dt.date(2018, 1, n)
+    # made-up customers: one moves every day, one moves twice in one file, two never do
+    rows = [("stays", "Recife", day(1)), ("stays", "Recife", day(3)), ("late", "Natal", day(4))]
+    rows += [("moves", f"Town {n}", day(n)) for n in range(1, 6)] + [("twice", c, day(2)) for c in ("Belo", "Campos")]
+    batch = spark.createDataFrame(rows, "customer_id string, city string, file_date date")
+    merge = lambda old, found: scd2_merge(old, found, "customer_id", "customer_key", ["city"]).dimension
+    wh = Warehouse(spark, new_run_dir(spark, "test-versions"))
+    written = []
+    for n in range(1, 6):
+        old, scattered = wh.read_open("dim_customer") if wh.has("dim_customer") else (None, False)
+        final = None if scattered else ~F.col("is_current")
+        written.append(wh.write_snapshot("dim_customer", merge(old, batch.where(F.col("file_date") == day(n))), final=final)[0].count())
+    assert _dim(wh, "dim_customer") == sorted(tuple(r) for r in merge(None, batch).collect())
+    if most_parts == 50:
+        # each day: the current versions and those closed that day
+        assert written == [2, 5, 4, 5, 5]
+        assert wh.read_open("dim_customer")[0].where("not is_current").isEmpty()
+
+
+def test_an_empty_dimension_keeps_its_columns(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test-versions"))
+    wh.write_snapshot("dim_customer", spark.createDataFrame([], "customer_key int, is_current boolean"), final=~F.col("is_current"))
+    assert wh.read("dim_customer").columns == ["customer_key", "is_current"] and wh.read("dim_customer").isEmpty()
+
+
 def test_members_absent_from_a_batch_stay(spark):
     from starweave.operators.dimensions import build_dim_payment_type
 
