@@ -1,7 +1,8 @@
 """Scoring texts with an n-gram model held in a log-frequency Bloom filter.
 
-Counts of word pairs are rounded to powers of two, and a pair of level j is stored
-as the j keys (pair, 1) to (pair, j). A Bloom filter that grows with the corpus holds
+Counts of word pairs are rounded down to powers of two, and a pair of level j is stored
+as the j keys (pair, 1) to (pair, j). Rounding down keeps the chances of all words that
+can follow another at 1 or less in sum. A Bloom filter that grows with the corpus holds
 the keys of all pairs; a pair's count is read back by asking for its keys until one
 is missing. Tasks get a copy of the filter, or of one part after another where it is
 too large for that. Pair estimates are mixed with the smoothed frequency of the word,
@@ -131,7 +132,7 @@ class PairFilter:
                 left = left[(self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
             if not len(left):
                 break
-            found[left] = 1.4 * 2.0 ** (level - 1) if level > 1 else 1.0
+            found[left] = 2.0 ** (level - 1)
         return found
 
 

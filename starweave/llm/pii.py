@@ -40,6 +40,8 @@ _CUE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _NEXT_WORD = re.compile(r"[\x20\x09-\x0D]([^\x20\x09-\x0D]+)")
 _BLANK = frozenset("\x20\t\n\v\f\r")
+#: at most 28 words of a stretch, words of over 200 characters in parts
+_PIECE = re.compile(r"(?:[^\x20\x09-\x0D]{1,200}[\x20\x09-\x0D]?){1,28}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -281,7 +283,7 @@ def fit_field(examples: list[tuple[str, str]], others: list[str], rounds: int =
                 words = [m.span() for m in _WORD.finditer(shown)]
                 cases.append((len(words), list(spans_of(shown, words)), (KINDS.index(kind), 2, 2 + n)))
     for other in others:
-        words = [m.span() for m in _WORD.finditer(other)][: 4 * MAX_WORDS]
+        words = [m.span() for m in _WORD.finditer(other)]
         cases.append((len(words), list(spans_of(other, words)), None))
     field = SpanField(np.zeros((len(KINDS), FEATURES)))
     field.weights[:, 0] = -2.0
@@ -296,17 +298,20 @@ def fit_field(examples: list[tuple[str, str]], others: list[str], rounds: int =
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def _examples(texts: pa.Array) -> pa.Array:
-    """Pattern matches as ``kind:value``, and other stretches with digits as ``:words``."""
+    """All pattern matches as ``kind:value``, and pieces of all other stretches as ``:words``."""
     out = []
     for text in texts.to_pylist():
         spans = pattern_spans(text or "")
-        rest = [text[w[0][0] : w[-1][1]] for w in stretches(text or "", spans)]
-        out.append([f"{k}:{text[a:b]}" for k, a, b in spans[:5]] + [f":{r}" for r in rest[:5] if len(r) < 200])
+        rest = (p.strip() for w in stretches(text or "", spans) for p in _PIECE.findall(text, w[0][0], w[-1][1]))
+        out.append(sorted({f"{k}:{text[a:b]}" for k, a, b in spans} | {f":{p}" for p in rest if _CUE.search(p)}))
     return pa.array(out, pa.list_(pa.string()))
 
 
 def training_sample(documents: DataFrame, text_column: str = "text", most: int = TRAINING_STRETCHES) -> list[tuple[str, str]]:
-    """Of each kind, and of other stretches (kind ``""``), at most ``most`` distinct ones, chosen by hash."""
+    """Of each kind, and of other stretches (kind ``""``), at most ``most`` distinct ones, chosen by hash.
+
+    All matches and stretches of all texts take part in the choice; long stretches do so piece by piece.
+    """
     held = documents.where(F.col(text_column).rlike("[0-9@]")).select(F.explode(_examples(text_column)).alias("example"))
     held = materialize(held.distinct(), "personal")
     found = []

@@ -1,8 +1,10 @@
 """Token counts, probabilities, quality, personal data, shards and mixtures."""
 
 import hashlib
+import itertools
 import math
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -56,7 +58,7 @@ def test_score_uses_every_pair_however_the_filter_is_parted(documents, texts, mo
     learnt = [t for i, t in enumerate(tokens) if zlib.crc32(str(3 * i).encode()) % 5 != 1]
     seen, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
     total = sum(seen.values()) + 0.5 * (len(seen) + 1)
-    rounded = lambda n: n if n < 2 else 1.4 * 2 ** (n.bit_length() - 1)
+    rounded = lambda n: 1 << n.bit_length() >> 1
 
     def log_probability(before, word):
         alone = (seen[word] + 0.5) / total
@@ -71,6 +73,16 @@ def test_score_uses_every_pair_however_the_filter_is_parted(documents, texts, mo
     assert all(tuple(parted[i].values()) == pytest.approx(tuple(r.values())) for i, r in found.items())
 
 
+def test_chances_of_all_short_texts_add_up_to_at_most_one(spark):
+    rng = np.random.default_rng(1)
+    texts = [" ".join(t) for n in range(8) for t in itertools.product(["of", "the"], repeat=n)]
+    learnt = [" ".join(rng.choice(["of", "the"], rng.integers(0, 4))) for _ in range(60)]
+    held_out = lambda i: zlib.crc32(str(i).encode()) % 5 == 1
+    rows = list(zip((i for i in range(10_000) if not held_out(i)), learnt)) + list(zip((i for i in range(10_000) if held_out(i)), texts))
+    found = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert 0.5 < sum(10 ** r["score"] for r in found.values() if r["held_out"]) <= 1
+
+
 def test_score_is_the_same_with_few_common_words(documents, monkeypatch):
     found = by_id(score_texts(documents))
     monkeypatch.setattr(ngram_lm, "COMMON_WORDS", 8)
@@ -139,6 +151,41 @@ def test_training_sample_has_rare_kinds(spark):
     assert ("email", "ann@mail.example.org") in sample and len(sample) == 601
 
 
+def test_training_sample_takes_every_match_and_all_of_long_stretches(spark):
+    # made-up texts: a phone number after six addresses, and one long run of numbers
+    crowded = " ".join(f"ann{i}@mail.example.org" for i in range(6)) + " or +1 (456) 555-2186"
+    numbers = " ".join(f"{i}a" for i in range(100)) + " " + "7b" * 150
+    sample = training_sample(spark.createDataFrame([(crowded,), (numbers,), (None,)], "text string"))
+    assert ("phone", "+1 (456) 555-2186") in sample and sum(k == "email" for k, _ in sample) == 6
+    pieces = [v for k, v in sample if not k]
+    assert sorted("".join(pieces).replace(" ", "")) == sorted(numbers.replace(" ", ""))
+
+
+def test_pattern_spans_equal_the_plain_patterns():
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def fits(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        if kind == "ip":
+            return all(int(p) <= 255 for p in value.split("."))
+        if kind == "card":
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    rng = np.random.default_rng(7)
+    for letters in ("a.@-1", "0.125", "04 -.", "+1 ().-5", "a@.1+ é-0"):
+        for _ in range(4000):
+            text = "".join(rng.choice(list(letters), rng.integers(0, 40)))
+            plain = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if fits(k, m.group())]
+            assert pattern_spans(text) == plain, text
+
+
 def test_personal_data(spark, documents, untidy, empty):
     docs = spark.createDataFrame([(1, "é " + PRIVATE), (2, None), (None, "x")], "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data(docs).collect()}
