@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.jobs.common import dimension, feeds, fresh_warehouse, full_warehouse
+from starweave.operators import activity
 from starweave.operators import history as H
 from starweave.operators import reports as R
 from starweave.plans.audit import audit_log
 from starweave.plans.refresh import refresh_reports
 from starweave.plans.sql import query
+from starweave.plans.storage import materialize
 
 STATE_TRADE = """
 SELECT s.seller_state, c.customer_state, d.year,
@@ -100,6 +103,19 @@ def order_backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     return H.order_backlog(feeds(spark, raw_dir)["shop_orders"])
 
 
+def active_customers_rolling(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers buying on each day, in the 7 and the 30 days ending with it, and new ones."""
+    return activity.active_customers(feeds(spark, raw_dir)["shop_orders"])
+
+
+def distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact distinct customers per month, merged from stored bitmaps of each day."""
+    visits = materialize(activity.purchase_days(feeds(spark, raw_dir)["shop_orders"]), "visits")
+    daily = materialize(activity.daily_customer_bitmaps(visits), "customer-bitmaps")
+    month = F.trunc("day", "month")
+    return activity.merged_customers(daily, month).withColumnRenamed("period", "month")
+
+
 def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Returning customers, orders and revenue per month of first purchase."""
     wh = full_warehouse(spark, raw_dir)
