@@ -9,6 +9,7 @@ from starweave.jobs.common import dimension, feeds, fresh_warehouse, full_wareho
 from starweave.operators import activity
 from starweave.operators import history as H
 from starweave.operators import reports as R
+from starweave.operators.sellers import seller_scorecard
 from starweave.plans.audit import audit_log
 from starweave.plans.refresh import refresh_reports
 from starweave.plans.sql import query
@@ -116,6 +117,12 @@ def distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return activity.merged_customers(daily, month).withColumnRenamed("period", "month")
 
 
+def seller_scorecard_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines, orders, lateness and reviews of every seller per month."""
+    f = feeds(spark, raw_dir)
+    return seller_scorecard(f["shop_orders"], f["order_items"], f["order_reviews"])
+
+
 def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Returning customers, orders and revenue per month of first purchase."""
     wh = full_warehouse(spark, raw_dir)
