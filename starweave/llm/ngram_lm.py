@@ -31,7 +31,7 @@ PART_BYTES = 96 << 20
 PROBES = 6
 COMMON_WORDS = 1 << 20
 PAIR_SHARE = 0.4
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 500_000
 
 END = np.uint64(0x454E44)
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
