@@ -24,7 +24,6 @@ from starweave.sources.raw import Feeds, read_raw
 from starweave.specs import GROWING_TABLES, RAW_SCHEMAS
 from starweave.streaming.state import (
     EpochAppend,
-    EpochLog,
     EpochState,
     feed_stream,
     rows_of,
@@ -44,25 +43,15 @@ def stream_order_status_upsert(
 ) -> DataFrame:
     """Keep each order's latest extracted row from the order feed read as a stream.
 
-    The table is the latest row per order over what the micro-batches brought, so
-    out-of-order arrival cannot roll a status back. Stored orders are read only
-    when they are compacted.
+    The stream's state is the latest row per order, so out-of-order arrival cannot roll a
+    status back. A micro-batch writes the orders it touched; the table is the latest of
+    what was written per order.
     """
     root = root or new_run_dir(spark, "stream-orders")
-
-    def latest(df: DataFrame) -> DataFrame:
-        return latest_per_key(df, ["order_id"])
-
-    state = EpochLog(spark, f"{root}/current_orders", latest)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if state.committed(epoch):
-            return
-        state.write(epoch, latest(batch), state.before(epoch))
-
-    run_available(feed_stream(spark, raw_dir, "shop_orders", max_files), merge, f"{root}/_checkpoint")
-    out = state.latest()
-    return out if out is not None else spark.createDataFrame([], RAW_SCHEMAS["shop_orders"])
+    written = EpochAppend(spark, f"{root}/current_orders")
+    orders = latest_per_key(feed_stream(spark, raw_dir, "shop_orders", max_files), ["order_id"])
+    run_available(orders, lambda batch, epoch: written.write(epoch, batch), f"{root}/_checkpoint", "update")
+    return latest_per_key(written.rows(RAW_SCHEMAS["shop_orders"]).drop("epoch"), ["order_id"])
 
 
 # --- seller running totals ---------------------------------------------------------------
@@ -73,159 +62,73 @@ def stream_seller_running_totals(
 ) -> DataFrame:
     """Running line counts and revenue per seller, each line counted once.
 
-    State: the lines seen (earliest row per line, kept as per-epoch deltas of
-    new or moved lines) and additive buckets per (seller, arrival day). A
-    micro-batch adds its new lines to their buckets; a copy filed earlier than
-    the stored one moves the line between buckets. The totals are the sums over
-    a seller's buckets, so the seller holding a tenth of all lines is never
-    recomputed from its lines.
+    The stream's state is the earliest row per line. A micro-batch writes the lines it
+    touched, and totals are summed over the earliest of what was written per line. The
+    sums are partial before the shuffle, so a seller with a tenth of all lines is no hot spot.
     """
     root = root or new_run_dir(spark, "stream-sellers")
-
-    def earliest(df: DataFrame) -> DataFrame:
-        return earliest_per_key(df, LINE_KEY)
-
-    lines_state = EpochLog(spark, f"{root}/lines", earliest)
-    buckets_state = EpochState(spark, f"{root}/buckets")
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if buckets_state.committed(epoch):
-            return
-        inc = earliest_per_key(batch.select(*LINE_KEY, "seller_id", "price", "file_date"), LINE_KEY)
-        prev_lines = lines_state.before(epoch)
-        prev_buckets = buckets_state.before(epoch)
-
-        def contribution(df: DataFrame, seller: str, day: str, price: str, sign: int) -> DataFrame:
-            return df.select(
-                F.col(seller).alias("seller_id"),
-                F.col(day).alias("day"),
-                F.lit(sign).cast("long").alias("lines"),
-                (F.col(price) * sign).cast("decimal(20,2)").alias("revenue"),
-                F.when(F.col(price).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("priced"),
-            )
-
-        if prev_lines is None:
-            changed = inc.withColumn("_old_day", F.lit(None).cast("date"))
-            deltas = contribution(changed, "seller_id", "file_date", "price", 1)
-        else:
-            old = prev_lines.select(
-                *LINE_KEY,
-                F.col("file_date").alias("_old_day"),
-                F.col("seller_id").alias("_old_seller"),
-                F.col("price").alias("_old_price"),
-            )
-            j = inc.join(old, LINE_KEY, "left")
-            changed = j.where(F.col("_old_day").isNull() | (F.col("file_date") < F.col("_old_day")))
-            deltas = contribution(changed, "seller_id", "file_date", "price", 1).unionByName(
-                contribution(changed.where(F.col("_old_day").isNotNull()), "_old_seller", "_old_day", "_old_price", -1)
-            )
-        if prev_buckets is not None:
-            deltas = prev_buckets.unionByName(deltas)
-        buckets = deltas.groupBy("seller_id", "day").agg(
-            F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("priced").alias("priced")
-        ).where(F.col("lines") != 0)
-        lines_state.write(epoch, changed.select(*inc.columns), prev_lines)
-        buckets_state.write(epoch, buckets)
-
-    run_available(feed_stream(spark, raw_dir, "order_items", max_files), merge, f"{root}/_checkpoint")
-    buckets = buckets_state.latest()
-    if buckets is None:
-        return spark.createDataFrame([], "seller_id string, lines bigint, revenue decimal(20,2), first_file_date date, last_file_date date")
-    return buckets.groupBy("seller_id").agg(
-        F.sum("lines").alias("lines"),
-        F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(20,2)").alias("revenue"),
-        F.min("day").alias("first_file_date"),
-        F.max("day").alias("last_file_date"),
+    written = EpochAppend(spark, f"{root}/lines")
+    feed = feed_stream(spark, raw_dir, "order_items", max_files).select(*LINE_KEY, "seller_id", "price", "file_date")
+    run_available(earliest_per_key(feed, LINE_KEY), lambda batch, epoch: written.write(epoch, batch), f"{root}/_checkpoint", "update")
+    return earliest_per_key(written.rows(feed.schema).drop("epoch"), LINE_KEY).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+        F.min("file_date").alias("first_file_date"),
+        F.max("file_date").alias("last_file_date"),
     )
 
 
 # --- daily revenue with a lateness limit ------------------------------------------------------
 
 
-def _daily_revenue_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[EpochAppend, EpochAppend]:
-    """Lines matched to their order's purchase day, split into counted and late.
+DATED_LINES = "order_id string, order_item_id smallint, price decimal(10,2), purchase_date date, arrival_date date, days_late int, epoch int, late boolean"
 
-    State: each order's earliest row (its purchase time) and the lines still
-    waiting for their order. A line is decided once its order is known: counted
-    when it arrived at most ``LATENESS_DAYS`` after the purchase day, otherwise
-    sent to the late side output. Decided lines leave the state. A line sent again
-    in a later micro-batch is written again; readers take each line's first arrival.
-    """
-    def first_order(df: DataFrame) -> DataFrame:
-        return earliest_per_key(df, ["order_id"])
 
-    orders_state = EpochLog(spark, f"{root}/order_first", first_order)
-    pending_state = EpochState(spark, f"{root}/pending_lines")
-    counted = EpochAppend(spark, f"{root}/counted_lines")
-    late = EpochAppend(spark, f"{root}/late_lines")
+def _orders_with_lines(events: DataFrame) -> DataFrame:
+    """Per order of the tagged feeds its earliest row's purchase day and all arrivals of its lines."""
+    order, line = F.col("shop_orders"), F.col("order_items")
+    first = F.min(F.when(order.isNotNull(), F.struct(order["file_date"], order["order_purchase_timestamp"].alias("purchased"))))
+    arrivals = F.collect_set(F.when(line.isNotNull(), F.struct(line["order_item_id"], line["file_date"].alias("arrival_date"), line["price"])))
+    keyed = events.withColumn("order_id", F.coalesce(order["order_id"], line["order_id"])).where("order_id is not null")
+    orders = keyed.groupBy("order_id").agg(first.alias("first"), arrivals.alias("arrivals"))
+    return orders.where("first is not null").select("order_id", F.to_date("first.purchased").alias("purchase_date"), "arrivals")
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if pending_state.committed(epoch):
-            return
-        new_orders = earliest_per_key(
-            rows_of(batch, "shop_orders").select("order_id", "order_purchase_timestamp", "file_date"), ["order_id"]
-        )
-        prev_orders = orders_state.before(epoch)
-        if prev_orders is None:
-            orders, order_delta = new_orders, new_orders
-        else:
-            known = prev_orders.select("order_id", F.col("file_date").alias("_known"))
-            order_delta = new_orders.join(known, "order_id", "left").where(
-                F.col("_known").isNull() | (F.col("file_date") < F.col("_known"))
-            ).drop("_known")
-            orders = first_order(prev_orders.unionByName(order_delta))
-        new_lines = earliest_per_key(
-            rows_of(batch, "order_items").select(*LINE_KEY, "price", "file_date"), LINE_KEY
-        )
-        prev_pending = pending_state.before(epoch)
-        waiting = new_lines if prev_pending is None else earliest_per_key(prev_pending.unionByName(new_lines), LINE_KEY)
-        matched = waiting.join(
-            orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date")), "order_id"
-        ).select(
-            *LINE_KEY,
-            "price",
-            "purchase_date",
-            F.col("file_date").alias("arrival_date"),
-            F.datediff("file_date", "purchase_date").alias("days_late"),
-        ).cache()
-        counted.write(epoch, matched.where(F.col("days_late") <= LATENESS_DAYS).select(*LINE_KEY, "purchase_date", "arrival_date", "price"))
-        late.write(
-            epoch,
-            matched.where(F.col("days_late") > LATENESS_DAYS).select(*LINE_KEY, "purchase_date", "arrival_date", "days_late"),
-        )
-        orders_state.write(epoch, order_delta, prev_orders)
-        pending_state.write(epoch, waiting.join(matched.select(*LINE_KEY), LINE_KEY, "left_anti"))
-        matched.unpersist()
 
-    stream = tagged_feed_stream(spark, raw_dir, ["shop_orders", "order_items"])
-    run_available(stream, merge, f"{root}/_checkpoint")
-    return counted, late
+def _dated_lines(spark: SparkSession, raw_dir: str, root: str, max_files: int | None) -> DataFrame:
+    """Each line whose order is known, with its purchase day and how late it arrived.
 
+    The stream's state is, per order, its earliest row and the arrivals of its lines: a
+    later row can still need them, however old the order. A micro-batch writes all lines
+    of the orders it touched, late ones in a partition of their own. What it wrote last for
+    an order holds, so results do not depend on how the input was cut into micro-batches.
+    """
+    written = EpochAppend(spark, f"{root}/dated_lines")
 
-def _counted_lines(counted: EpochAppend) -> DataFrame:
-    """Each counted line once, as it first arrived."""
-    schema = "order_id string, order_item_id smallint, purchase_date date, arrival_date date, price decimal(10,2), epoch int"
-    return earliest_per_key(counted.read(schema).drop("epoch"), LINE_KEY, "arrival_date")
+    def write(orders: DataFrame, epoch: int) -> None:
+        arrivals = orders.select("order_id", "purchase_date", F.explode("arrivals").alias("line")).select("order_id", "purchase_date", "line.*")
+        lines = earliest_per_key(arrivals, LINE_KEY, "arrival_date")
+        lines = lines.withColumn("days_late", F.datediff("arrival_date", "purchase_date"))
+        written.write(epoch, lines.withColumn("late", F.col("days_late") > LATENESS_DAYS), "late")
 
+    events = tagged_feed_stream(spark, raw_dir, ["shop_orders", "order_items"], max_files)
+    run_available(_orders_with_lines(events), write, f"{root}/_checkpoint", "update")
+    return latest_per_key(written.rows(DATED_LINES), LINE_KEY, "epoch")
 
-def stream_daily_revenue_watermark(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+
+def stream_daily_revenue_watermark(spark: SparkSession, raw_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily line revenue by purchase day, lines beyond the lateness limit left out."""
-    counted, _ = _daily_revenue_run(spark, raw_dir, root or new_run_dir(spark, "stream-daily"))
-    return _counted_lines(counted).groupBy("purchase_date").agg(
+    lines = _dated_lines(spark, raw_dir, root or new_run_dir(spark, "stream-daily"), max_files)
+    return lines.where("not late").groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
     )
 
 
-def stream_late_rows_quarantine(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
-    """The order lines that arrived beyond the lateness limit (the side output)."""
-    counted, late = _daily_revenue_run(spark, raw_dir, root or new_run_dir(spark, "stream-daily"))
-    rows = late.read(
-        schema="order_id string, order_item_id smallint, purchase_date date, arrival_date date, days_late int, epoch int"
-    )
-    lines = earliest_per_key(rows.drop("epoch"), LINE_KEY, "arrival_date")
-    return lines.join(_counted_lines(counted).select(*LINE_KEY), LINE_KEY, "left_anti")
+def stream_late_rows_quarantine(spark: SparkSession, raw_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The order lines that arrived beyond the lateness limit."""
+    lines = _dated_lines(spark, raw_dir, root or new_run_dir(spark, "stream-daily"), max_files)
+    return lines.where("late").select(*LINE_KEY, "purchase_date", "arrival_date", "days_late")
 
 
 # --- staging, dimension and warehouse streams ----------------------------------------------------

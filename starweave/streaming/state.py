@@ -5,12 +5,11 @@ row carries its table name, file date and, in a column named after its table, a
 struct with its declared columns, so one ``foreachBatch`` sees all feeds of a
 micro-batch together.
 
-State that a ``foreachBatch`` function keeps between micro-batches is written
-per epoch: small tables as one snapshot per epoch (``EpochState``), keyed state
-as the rows an epoch changed plus periodic compactions (``EpochLog``). A
-redelivered epoch finds its own output already committed and does nothing; the
-state an epoch starts from is built from earlier epochs only, so a replay never
-sees its own output.
+What a stream remembers per key (an order's latest row, a line's first) is the state of
+Spark's own streaming aggregations, kept in the query's checkpoint. ``foreachBatch`` only
+writes results: the rows that a micro-batch changed go to a folder of its epoch
+(``EpochAppend``), tables that are rewritten whole get a snapshot (``EpochState``). A
+redelivered micro-batch writes the same folder again.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starweave.plans.storage import list_dirs, path_exists
 from starweave.sources.raw import raw_path
@@ -37,11 +37,11 @@ def feed_stream(spark: SparkSession, raw_dir: str, name: str, max_files: int | N
     return reader.parquet(raw_path(raw_dir, name))
 
 
-def tagged_feed_stream(spark: SparkSession, raw_dir: str, names: Sequence[str]) -> DataFrame:
+def tagged_feed_stream(spark: SparkSession, raw_dir: str, names: Sequence[str], max_files: int | None = None) -> DataFrame:
     """Several feeds as one stream: ``table``, ``file_date`` and one struct column per feed."""
     parts = []
     for name in names:
-        s = feed_stream(spark, raw_dir, name)
+        s = feed_stream(spark, raw_dir, name, max_files)
         cols = [F.lit(name).alias("table"), F.col("file_date")]
         for other in names:
             if other == name:
@@ -98,54 +98,6 @@ class EpochState:
         self.write(epochs[-1] + 1 if epochs else 0, df)
 
 
-class EpochLog:
-    """Keyed state kept as one delta per epoch plus periodic compacted snapshots.
-
-    A micro-batch writes only the rows it changed (``d000000007``); the state
-    before epoch ``e`` is ``reduce`` over the newest compacted snapshot older
-    than ``e`` and the deltas after it. Every ``compact_every`` epochs the
-    reduced state is also written whole (``c000000007``), which bounds how many
-    deltas a read combines. ``reduce`` must pick one row per key in a way that
-    does not depend on the order of its input (a grouped max or min).
-    """
-
-    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 32):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.reduce = reduce
-        self.compact_every = compact_every
-
-    def _done(self, prefix: str) -> list[int]:
-        out = []
-        for d in list_dirs(self.spark, self.path):
-            if d.startswith(prefix) and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS"):
-                out.append(int(d[1:]))
-        return sorted(out)
-
-    def committed(self, epoch: int) -> bool:
-        return epoch in self._done("d")
-
-    def before(self, epoch: int) -> DataFrame | None:
-        snaps = [c for c in self._done("c") if c < epoch]
-        base = snaps[-1] if snaps else -1
-        parts = [f"{self.path}/c{base:09d}"] if snaps else []
-        parts += [f"{self.path}/d{d:09d}" for d in self._done("d") if base < d < epoch]
-        if not parts:
-            return None
-        return self.reduce(self.spark.read.parquet(*parts))
-
-    def latest(self) -> DataFrame | None:
-        done = self._done("d")
-        return self.before(done[-1] + 1) if done else None
-
-    def write(self, epoch: int, delta: DataFrame, previous: DataFrame | None = None) -> None:
-        """Write this epoch's changed rows; ``previous`` is the state it started from."""
-        if epoch % self.compact_every == 0 and epoch > 0:
-            whole = delta if previous is None else self.reduce(previous.unionByName(delta))
-            whole.write.mode("overwrite").parquet(f"{self.path}/c{epoch:09d}")
-        delta.write.mode("overwrite").parquet(f"{self.path}/d{epoch:09d}")
-
-
 class EpochAppend:
     """An append-only table written as one folder per epoch (rewritten on redelivery)."""
 
@@ -153,27 +105,35 @@ class EpochAppend:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+    def write(self, epoch: int, df: DataFrame, *partition_by: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/epoch={epoch}")
 
     def has(self, epoch: int) -> bool:
         return path_exists(self.spark, f"{self.path}/epoch={epoch}/_SUCCESS")
 
-    def read(self, schema=None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         if not list_dirs(self.spark, self.path):
             return None
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(self.path).drop("epoch") if schema is None else reader.schema(schema).parquet(self.path)
+        return self.spark.read.option("basePath", self.path).parquet(self.path).drop("epoch")
+
+    def rows(self, schema: T.StructType | str) -> DataFrame:
+        """All rows with their ``epoch``, read with a given schema; none if nothing was written."""
+        if not list_dirs(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.option("basePath", self.path).schema(schema).parquet(self.path)
 
 
-def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, micro-batch by micro-batch, then stop.
 
-    Progress is kept in ``checkpoint``; running again resumes after the last
-    committed micro-batch.
+    Progress and keyed state are kept in ``checkpoint``; running again resumes after the
+    last committed micro-batch. A stream that aggregates needs the mode ``update``:
+    ``on_batch`` then gets the groups that changed, and should use them in one action, as
+    each further one would aggregate anew.
     """
     q = (
         stream.writeStream.foreachBatch(on_batch)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -96,6 +96,17 @@ def test_order_upsert_over_several_micro_batches(spark, small_dir, tmp_path):
     assert _rows(got) == _rows(latest_orders(every))
 
 
+def test_daily_revenue_does_not_depend_on_micro_batches(spark, small_dir, tmp_path):
+    """Orders and lines in four deliveries each, some filed again for an earlier day, and a restart."""
+    for name in ("shop_orders", "order_items"):
+        folder = _split_feed(spark, small_dir, name, tmp_path)
+    roots = [new_run_dir(spark, "test-stream-daily") for _ in range(2)]
+    for query in (S.stream_daily_revenue_watermark, S.stream_late_rows_quarantine):
+        at_once = _rows(query(spark, folder, roots[0]))
+        assert at_once
+        assert _rows(query(spark, folder, roots[1], max_files=1)) == at_once
+
+
 def test_late_part_of_a_day_is_not_lost(spark, small_dir, tmp_path):
     """The last day's customers and order lines come in two deliveries, in two runs."""
     import pyarrow as pa
