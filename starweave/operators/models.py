@@ -27,6 +27,9 @@ from starweave.specs import CALENDAR_END, CALENDAR_START
 log = logging.getLogger(__name__)
 
 TEST_SUFFIXES = ("c", "d", "e", "f")
+#: Training orders on which the weight of the transit model's trees is settled.
+TUNING_SUFFIXES = ("9", "a", "b")
+TREE_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 SEED = 7
 
 
@@ -152,7 +155,17 @@ def transit_features(orders, items, products, customers, sellers) -> DataFrame:
 
 
 def train_transit(features: DataFrame) -> tuple[DataFrame, float]:
-    """Fit a gradient-boosted model with absolute loss; (order_id, predicted_days) and test MAE."""
+    """Predict an order's transit days: (order_id, predicted_days) and the test MAE.
+
+    A gradient-boosted model learns how far an order's days lie from the median of its
+    customer's state. How much of that is added to the median is settled on training
+    orders that the trees have not seen, so a model from few orders stays near the median.
+    """
+    train = features.where(~is_test())
+    medians = train.groupBy("customer_state").agg(F.median("target").alias("typical"))
+    overall = train.agg(F.median("target")).first()[0]
+    rows = features.join(medians, "customer_state", "left").withColumn("typical", F.coalesce("typical", F.lit(overall)))
+    rows = rows.withColumn("beyond", F.col("target") - F.col("typical"))
     numeric = ["month", "weekday", "total_price", "total_freight", "total_weight", "n_lines"]
     imputed = [f"{c}_i" for c in numeric]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("customer_state", "seller_state")]
@@ -160,15 +173,17 @@ def train_transit(features: DataFrame) -> tuple[DataFrame, float]:
         Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
         *idx,
         VectorAssembler(inputCols=[*imputed, "customer_state_ix", "seller_state_ix"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="target", lossType="absolute", maxIter=60, maxDepth=5, maxBins=128, seed=SEED),
+        GBTRegressor(featuresCol="features", labelCol="beyond", lossType="absolute", maxIter=60, maxDepth=5, maxBins=128, seed=SEED),
     ]
-    train = features.where(~is_test())
-    test = features.where(is_test())
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("target")))).first()[0]
-    log.info("transit model: test MAE %.4f", mae or 0.0)
-    return scored.select("order_id", F.col("prediction").alias("predicted_days")), float(mae or 0.0)
+    unseen = F.lower(F.substring("order_id", -1, 1)).isin(*TUNING_SUFFIXES)
+    scored = Pipeline(stages=stages).fit(rows.where(~is_test() & ~unseen)).transform(rows)
+    errors = [F.avg(F.abs(F.col("beyond") - w * F.col("prediction"))) for w in TREE_WEIGHTS]
+    found = [e if e is not None else 0.0 for e in scored.where(unseen).agg(*errors).first()]
+    weight = TREE_WEIGHTS[found.index(min(found))]
+    test = scored.where(is_test()).select("order_id", "target", (F.col("typical") + weight * F.col("prediction")).alias("predicted_days"))
+    mae = test.agg(F.avg(F.abs(F.col("predicted_days") - F.col("target")))).first()[0]
+    log.info("transit model: test MAE %.4f, weight of the trees %.2f", mae or 0.0, weight)
+    return test.select("order_id", "predicted_days"), float(mae or 0.0)
 
 
 def rfm_features(orders, items, payments) -> DataFrame:
