@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.plans.storage import materialize
@@ -23,6 +26,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS, ints: str | No
     return F.broadcast(df) if rows <= max_rows and 4 * held <= SMALL_LIST_BYTES else df
 
 
+@contextmanager
+def python_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most so many rows at once to Python in the jobs that run meanwhile.
+
+    An executor holds a batch of whole texts several times over, in the JVM and in Python.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(key))
+    spark.conf.set(key, min(before, rows) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checksum_part(id_column: str, parts: int) -> Column:
     """Remainder of the CRC-32 of an id's decimal text; a null id gives 0.
 

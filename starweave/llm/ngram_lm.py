@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.llm.common import checksum_part, most_frequent, shuffle_partitions, with_unique_ids
+from starweave.llm.common import checksum_part, most_frequent, python_batches, shuffle_partitions, with_unique_ids
 from starweave.llm.packing import PACKED, bucket_bits, deal, gather
 from starweave.llm.words import FOLDED, Block, mix, word_blocks
 from starweave.plans.storage import materialize
@@ -32,6 +32,7 @@ PROBES = 6
 COMMON_WORDS = 1 << 20
 PAIR_SHARE = 0.4
 WORDS_AT_ONCE = 500_000
+TEXTS_AT_ONCE = 1_000
 
 END = np.uint64(0x454E44)
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
@@ -299,14 +300,16 @@ def score_texts(documents: DataFrame, folds: int = 5, held_out_fold: int = 1, id
     """
     rows = with_unique_ids(documents, id_column, text_column).withColumn("held_out", checksum_part("id", folds) == held_out_fold)
     learnt = rows.where(~F.col("held_out")).select("text")
-    model, counts = count_words(learnt)
     share = documents.sparkSession.sparkContext.broadcast
-    words, parts = share(model), []
-    for part in count_pairs(learnt):
-        held = share(part)
-        scored = rows.select("row", "id", "held_out", _score_common(F.col("text"), words, held).alias("s"))
-        parts.append(materialize(scored.select("row", "id", "held_out", "s.*"), "lm"))
-        held.unpersist()
+    parts = []
+    with python_batches(documents.sparkSession, TEXTS_AT_ONCE):
+        model, counts = count_words(learnt)
+        words = share(model)
+        for part in count_pairs(learnt):
+            held = share(part)
+            scored = rows.select("row", "id", "held_out", _score_common(F.col("text"), words, held).alias("s"))
+            parts.append(materialize(scored.select("row", "id", "held_out", "s.*"), "lm"))
+            held.unpersist()
     scored = reduce(DataFrame.union, parts)
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
     seen = F.coalesce("n", F.lit(0))
