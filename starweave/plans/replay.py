@@ -8,28 +8,25 @@ fact rows and the same per-day audit rows with a handful of distributed joins:
 * **Dimensions.** Type 2 merging of several days at once is exact (see
   ``operators.scd2``); a member's first version day is when it becomes known.
   Payment types and sellers enter on the first day they are filed.
-* **Facts.** A line's load outcome only changes on days when something it
-  depends on is filed: one of its own rows, a row of its order, or the first
-  version of its customer, product or seller. Those change days are its
-  candidate days. Evaluating each candidate against the rows filed up to it
-  (an "as of" join, never a scan per day) finds the first day the line can be
-  loaded. The fact row is then built from the staging as of that day: the
-  order's and line's rows, payments and reviews filed up to it, and the
-  dimension versions valid on it.
+* **Facts.** A filed row holds until the next one of its line or order. Where the days of a
+  line's row and of its order's row overlap, the first days of its customer, product and
+  seller tell from when on the line can be loaded. The fact row is then built from the
+  staging as of the first such day: the order's and line's rows, payments and reviews filed
+  up to it, and the dimension versions valid on it.
 * **Audit and restart.** Every day gets its six audit rows. They become visible
   together with all tables of the run by one marker, so an interrupted run leaves no
   trace and a restart resumes after the last day audited as complete.
 
-Candidate days per line are bounded by how often the line and its order were
-re-sent (exact copies are removed first), so the as-of joins grow with the data,
-not with the number of days.
+Feed rows move to the partition of their order once, and all states of a line are worked
+out there. They are bounded by how often the line and its order were re-sent, so the work
+grows with the data, not with the number of days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import batch_label, lateness_days, midnight
@@ -40,9 +37,9 @@ from starweave.operators.dimensions import (
     conform_to,
     seller_members,
 )
-from starweave.operators.facts import LINE_KEY
+from starweave.operators.facts import LINE_KEY, role_date_keys
 from starweave.operators.keys import assign_keys, max_key
-from starweave.operators.reduce import latest_per_key
+from starweave.operators.scd2 import version_counts
 from starweave.plans.audit import (
     AUDIT_TABLE,
     AuditEntry,
@@ -74,11 +71,6 @@ def _stored(wh: Warehouse, table: str) -> DataFrame | None:
     return wh.read(table) if wh.has(table) else None
 
 
-def _latest_as_of(rows: DataFrame, keys: list[str], probe_day: str = "_cd") -> DataFrame:
-    """Per (keys, probe day): the row with the greatest file_date on or before the day."""
-    return latest_per_key(rows.where(F.col("file_date") <= F.col(probe_day)), [*keys, probe_day])
-
-
 def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) -> list[dt.date]:
     """Apply every extract day after the last completed one, up to ``through``.
 
@@ -158,12 +150,8 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     prod = build_dim_product(fresh["products"], staging["category_translation"], old_prod)
     prod_dim, _ = wh.write_snapshot("dim_product", prod.dimension, sort_by=["product_id"], run_id=run_id)
 
-    def scd2_counts(outcomes: DataFrame) -> DataFrame:
-        return outcomes.groupBy(F.col("file_date").alias("day")).agg(
-            F.count_if("started").alias("ins"), F.count_if("expired").alias("upd"), F.count_if(~F.col("started")).alias("skip")
-        )
-
-    cust_counts, prod_counts = scd2_counts(cust.outcomes), scd2_counts(prod.outcomes)
+    cust_counts = version_counts(old_cust, cust_dim, "customer_key", cust.batch_rows)
+    prod_counts = version_counts(old_prod, prod_dim, "product_key", prod.batch_rows)
 
     # ---- facts ----------------------------------------------------------------------------
     old_fact = wh.read("fact_orders") if wh.has("fact_orders") else None
@@ -171,7 +159,6 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     loaded, quarantined, fact_counts = _resolve_lines(
         staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table
     )
-    loaded = materialize(loaded, "replay-lines")
     wh.append(QUARANTINE_TABLE, quarantined, run_id)
     start = max_key(old_fact, "order_key") if old_fact is not None else 0
     keyed = assign_keys(loaded, ["_load_day", *LINE_KEY], "order_key", start, "long")
@@ -214,90 +201,98 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     return days
 
 
-def _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim):
-    """Every line not yet loaded on each day (``_cd``) on which its load outcome may change.
+def _spans(rows: DataFrame, keys: list[str], first: dt.date, final: dt.date) -> DataFrame:
+    """Filed rows with the days on which each is the latest of its key: from ``_from`` to before ``_until``.
+
+    Exact copies leave one row. Days before ``first`` count as ``first``.
+    """
+    rest = [c for c in rows.columns if c not in keys and c != "file_date"]
+    filed = Window.partitionBy(*keys).orderBy("file_date", *rest)
+    return rows.select(
+        "*",
+        F.greatest("file_date", F.lit(first)).alias("_from"),
+        F.coalesce(F.lead("file_date").over(filed), F.date_add(F.lit(final), 1)).alias("_until"),
+    ).where("_from < _until")
+
+
+def _versions(dim: DataFrame, member: str) -> DataFrame:
+    """Per member of a Type 2 dimension the day it became known and its versions, few for each."""
+    version = F.struct("effective_date", "expiry_date", F.col(f"{member}_key").alias("key"))
+    return dim.groupBy(f"{member}_id").agg(
+        F.min("effective_date").alias(f"_{member}_known"), F.array_sort(F.collect_list(version)).alias(f"_{member}_versions")
+    )
+
+
+def _key_on(versions: str, day: str) -> Column:
+    """Key of the version that is valid on a day, NULL without one."""
+    valid = F.filter(versions, lambda v: F.col(day).between(v["effective_date"], v["expiry_date"]))
+    return F.get(valid, F.lit(0))["key"]
+
+
+def _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim) -> DataFrame:
+    """What keeps each line not yet loaded out of the fact, and from which day on it can be loaded.
 
-    ``_resolved`` tells whether its customer and product are known by then, ``reason``
-    names the failed load rules. Also returns the feed rows of these lines and their orders.
+    A state holds from ``_cd`` to before ``_next`` for a line whose customer and product are
+    known by then; ``reason`` names the failed load rules. ``_load_day`` is the first day
+    without any. States after that day are left out. A line's first row has the day on which
+    the line was filed as ``_entered``, also if the line has no state at all.
+
+    Members are looked up per filed row. The rows then move once to the partition of their
+    order, where all else about a line is worked out.
     """
-    items = staging["order_items"].select(
-        *LINE_KEY, "product_id", "seller_id", "price", "freight_value", "file_date"
-    ).distinct()
+    items = staging["order_items"].select(*LINE_KEY, "product_id", "seller_id", "price", "freight_value", "file_date")
+    if old_fact is not None:
+        items = items.join(old_fact.select(*LINE_KEY), LINE_KEY, "left_anti")
+    known_sellers = staging["sellers"].groupBy("seller_id").agg(F.min("file_date").alias("_seller_known"))
+    sellers = seller_dim.select("seller_id", "seller_key").join(known_sellers, "seller_id")
+    items = items.join(_versions(prod_dim, "product"), "product_id", "left").join(F.broadcast(sellers), "seller_id", "left")
+    lines = _spans(items.drop("product_id").repartition("order_id"), LINE_KEY, first, final)
+    lines = lines.withColumn("_entered", F.min("_from").over(Window.partitionBy(*LINE_KEY))).drop("file_date")
+
     orders = staging["shop_orders"].select(
-        "order_id",
+        F.col("order_id").alias("_order"),
         "customer_id",
         "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
+        F.to_date("order_purchase_timestamp").alias("purchase_date"),
+        F.to_date("order_delivered_customer_date").alias("delivered_date"),
+        lateness_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delivery_days"),
         "file_date",
-    ).distinct()
-    lines = items.select(*LINE_KEY).distinct()
-    if old_fact is not None:
-        lines = lines.join(old_fact.select(*LINE_KEY), LINE_KEY, "left_anti")
-
-    first_cust = cust_dim.groupBy("customer_id").agg(F.min("effective_date").alias("_known"))
-    first_prod = prod_dim.groupBy("product_id").agg(F.min("effective_date").alias("_known"))
-    known_sellers = staging["sellers"].groupBy("seller_id").agg(F.min("file_date").alias("_known"))
-
-    # candidate days: the line's rows, its order's rows, its members' first days
-    line_rows = items.join(lines, LINE_KEY, "left_semi")
-    order_rows = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-    cands = (
-        line_rows.select(*LINE_KEY, F.col("file_date").alias("_cd"))
-        .unionByName(lines.join(order_rows.select("order_id", F.col("file_date").alias("_cd")), "order_id"))
-        .unionByName(
-            lines.join(order_rows.select("order_id", "customer_id"), "order_id")
-            .join(first_cust, "customer_id")
-            .select(*LINE_KEY, F.col("_known").alias("_cd"))
-        )
-        .unionByName(
-            line_rows.join(first_prod, "product_id").select(*LINE_KEY, F.col("_known").alias("_cd"))
-        )
-        .unionByName(
-            line_rows.join(known_sellers, "seller_id").select(*LINE_KEY, F.col("_known").alias("_cd"))
-        )
-    )
-    cands = cands.select(*LINE_KEY, F.greatest(F.col("_cd"), F.lit(first)).alias("_cd")).where(
-        F.col("_cd") <= F.lit(final)
-    ).distinct()
-
-    # state of each line on each candidate day
-    line_at = _latest_as_of(cands.join(line_rows, LINE_KEY), LINE_KEY)
-    order_at = _latest_as_of(
-        cands.select("order_id", "_cd").distinct().join(orders, "order_id"), ["order_id"]
-    ).drop("file_date")
-    state = line_at.drop("file_date").join(order_at, ["order_id", "_cd"])
-    state = (
-        state.join(first_cust.withColumnRenamed("_known", "_c_known"), "customer_id", "left")
-        .join(first_prod.withColumnRenamed("_known", "_p_known"), "product_id", "left")
-        .join(seller_dim.select("seller_id", "seller_key"), "seller_id", "left")
-        .join(known_sellers.withColumnRenamed("_known", "_s_known"), "seller_id", "left")
     )
-    purchase = F.to_date("order_purchase_timestamp")
-    cust_ok = F.col("_c_known").isNotNull() & (F.col("_c_known") <= F.col("_cd"))
-    prod_ok = F.col("_p_known").isNotNull() & (F.col("_p_known") <= F.col("_cd"))
-    seller_ok = F.col("seller_key").isNotNull() & (F.col("_s_known") <= F.col("_cd"))
-    date_ok = purchase.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
-    price_ok = F.col("price").isNotNull()
-    reason = F.concat_ws(
-        ",",
-        F.when(~seller_ok, F.lit("unknown_seller")),
-        F.when(~date_ok | purchase.isNull(), F.lit("purchase_date_outside_calendar")),
-        F.when(~price_ok, F.lit("price_missing")),
+    orders = orders.join(_versions(cust_dim, "customer"), "customer_id", "left").drop("customer_id").repartition("_order")
+    orders = _spans(orders, ["_order"], first, final).drop("file_date")
+    orders = orders.withColumnsRenamed({"_from": "_order_from", "_until": "_order_until"})
+    same_days = (F.col("_from") < F.col("_order_until")) & (F.col("_order_from") < F.col("_until"))
+    x = lines.join(orders, (F.col("order_id") == F.col("_order")) & same_days, "left")
+
+    members_known = F.col("_customer_known").isNotNull() & F.col("_product_known").isNotNull()
+    resolved = F.when(members_known, F.greatest("_from", "_order_from", "_customer_known", "_product_known"))
+    until = F.least("_until", "_order_until")
+    dated = F.coalesce(F.col("purchase_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)), F.lit(False))
+    others = [
+        F.when(~dated, F.lit("purchase_date_outside_calendar")),
+        F.when(F.col("price").isNull(), F.lit("price_missing")),
+    ]
+    without_seller = F.struct(
+        resolved.alias("_cd"),
+        F.least(until, "_seller_known").alias("_next"),
+        F.concat_ws(",", F.lit("unknown_seller"), *others).alias("reason"),
     )
-    state = state.select(
-        "*",
-        (cust_ok & prod_ok).alias("_resolved"),
-        reason.alias("reason"),
+    with_seller = F.struct(
+        F.when(resolved.isNotNull() & F.col("_seller_known").isNotNull(), F.greatest(resolved, "_seller_known")).alias("_cd"),
+        until.alias("_next"),
+        F.concat_ws(",", *others).alias("reason"),
     )
-    return materialize(state, "replay-state"), line_rows, order_rows
+    states = F.filter(F.array(without_seller, with_seller), lambda s: s["_cd"] < s["_next"])
+    x = x.select("*", F.explode_outer(states).alias("_state")).select("*", "_state.*").drop("_state")
+    by_line = Window.partitionBy(*LINE_KEY)
+    x = x.withColumn("_load_day", F.min(F.when(F.col("reason") == "", F.col("_cd"))).over(by_line))
+    x = x.withColumn("_entered", F.when(F.row_number().over(by_line.orderBy("_cd")) == 1, F.col("_entered")))
+    return x.where(F.col("_entered").isNotNull() | _in_quarantine() | (F.col("_cd") == F.col("_load_day")))
 
 
-def _loadable(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """States in which a line can be loaded, and the first such day of each line."""
-    loadable = state.where(F.col("_resolved") & (F.col("reason") == ""))
-    return loadable, loadable.groupBy(*LINE_KEY).agg(F.min("_cd").alias("_load_day"))
+def _in_quarantine() -> Column:
+    """Whether a state keeps its line in quarantine."""
+    return (F.col("reason") != "") & (F.col("_load_day").isNull() | (F.col("_cd") < F.col("_load_day")))
 
 
 def quarantine_history(feeds: Feeds, wh: Warehouse) -> DataFrame:
@@ -311,18 +306,11 @@ def quarantine_history(feeds: Feeds, wh: Warehouse) -> DataFrame:
     days = materialize(extract_days(feeds), "extract-days")
     first, final = days.agg(F.min("file_date"), F.max("file_date")).first()
     dims = (wh.read(t) for t in ("dim_customer", "dim_product", "dim_seller"))
-    state, _, _ = _line_states(feeds, first, final, None, *dims)
-    _, load_day = _loadable(state)
-    following = F.lead("_cd").over(Window.partitionBy(*LINE_KEY).orderBy("_cd"))
-    spans = state.withColumn("_next", following).join(load_day, LINE_KEY, "left")
-    # least() passes over the nulls of lines that never change or load again
-    until = F.least("_next", "_load_day", F.date_add(F.lit(final), 1))
-    waiting = spans.where(F.col("_resolved") & (F.col("reason") != "") & (F.col("_cd") < until))
-    daily = waiting.select(
-        F.explode(F.sequence("_cd", F.date_sub(until, 1))).alias("extract_date"),
+    daily = _line_states(feeds, first, final, None, *dims).where(_in_quarantine()).select(
+        F.explode(F.sequence("_cd", F.date_sub("_next", 1))).alias("extract_date"),
         *LINE_KEY,
         "seller_id",
-        F.to_date("order_purchase_timestamp").alias("purchase_date"),
+        "purchase_date",
         "reason",
         F.col("_load_day").alias("loaded_date"),
     )
@@ -330,60 +318,68 @@ def quarantine_history(feeds: Feeds, wh: Warehouse) -> DataFrame:
     return daily.join(filed, "extract_date", "left_semi")
 
 
+def _histories(rows: DataFrame, keys: list[str], first: dt.date, final: dt.date, name: str) -> DataFrame:
+    """Per order all its payments or reviews in array ``name``, each with the days on which it was the latest."""
+    spans = _spans(rows.repartition("order_id"), keys, first, final)
+    entry = F.struct(*[c for c in spans.columns if c not in (*keys, "file_date")])
+    return spans.groupBy("order_id").agg(F.collect_list(entry).alias(name))
+
+
+def _values_on(history: str, value: str, day: str) -> Column:
+    """A value of each payment or review as of a day, without NULLs."""
+    known = F.filter(history, lambda e: (e["_from"] <= F.col(day)) & (F.col(day) < e["_until"]))
+    return F.array_compact(F.transform(known, lambda e: e[value]))
+
+
+def _total(values: Column, dtype: str) -> Column:
+    """Sum of an array, NULL for an empty one."""
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast(dtype), lambda total, v: (total + v).cast(dtype)))
+
+
 def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table):
     """Load day, fact columns and quarantine rows of the lines not yet loaded."""
-    state, line_rows, order_rows = _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim)
-    purchase = F.to_date("order_purchase_timestamp")
-    loadable, load_day = _loadable(state)
-    chosen = loadable.join(load_day, LINE_KEY).where(F.col("_cd") == F.col("_load_day"))
-
-    quarantined = (
-        state.where(F.col("_resolved") & (F.col("reason") != ""))
-        .join(load_day, LINE_KEY, "left")
-        .where(F.col("_load_day").isNull() | (F.col("_cd") < F.col("_load_day")))
-        .select(
+    state = _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim)
+    payments = staging["order_payments"].select(
+        "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value", "file_date"
+    )
+    reviews = staging["order_reviews"].select("review_id", "order_id", "review_score", "file_date")
+    state = state.join(_histories(payments, ["order_id", "payment_sequential"], first, final, "_payments"), "order_id", "left")
+    state = state.join(_histories(reviews, ["order_id", "review_id"], first, final, "_reviews"), "order_id", "left")
+    scores = _values_on("_reviews", "review_score", "_load_day")
+    state = materialize(
+        state.select(
             *LINE_KEY,
-            "seller_id",
-            purchase.alias("purchase_date"),
+            "_entered",
+            "_cd",
+            "_load_day",
             "reason",
-            F.concat(F.lit(REPLAY_PREFIX), F.date_format("_cd", "yyyyMMdd")).alias("etl_batch_id"),
-        )
-    )
-
-    # the loaded row, built from the staging as of its load day
-    probe = chosen.select("order_id", F.col("_load_day").alias("_cd")).distinct()
-    pays = latest_per_key(
-        probe.join(staging["order_payments"], "order_id").where(F.col("file_date") <= F.col("_cd")),
-        ["order_id", "_cd", "payment_sequential"],
-    ).groupBy("order_id", "_cd").agg(
-        F.sum("payment_value").alias("payment_value"),
-        F.max("payment_installments").alias("payment_installments"),
-        F.max("payment_type").alias("payment_type"),
-    )
-    revs = latest_per_key(
-        probe.join(staging["order_reviews"].select("review_id", "order_id", "review_score", "file_date"), "order_id").where(
-            F.col("file_date") <= F.col("_cd")
+            F.when(F.col("reason") != "", F.col("seller_id")).alias("seller_id"),
+            _key_on("_customer_versions", "_load_day").alias("customer_key"),
+            _key_on("_product_versions", "_load_day").alias("product_key"),
+            "seller_key",
+            "purchase_date",
+            "delivered_date",
+            "price",
+            "freight_value",
+            _total(_values_on("_payments", "payment_value", "_load_day"), "decimal(20,2)").alias("payment_value"),
+            F.array_max(_values_on("_payments", "payment_installments", "_load_day")).alias("payment_installments"),
+            F.array_max(_values_on("_payments", "payment_type", "_load_day")).alias("payment_type"),
+            F.round(_total(scores, "double") / F.size(scores), 0).cast("smallint").alias("review_score"),
+            "delivery_days",
+            "order_status",
         ),
-        ["review_id", "order_id", "_cd"],
-    ).groupBy("order_id", "_cd").agg(F.round(F.avg("review_score"), 0).cast("smallint").alias("review_score"))
-    cust_v = cust_dim.select("customer_id", "customer_key", "effective_date", "expiry_date")
-    prod_v = prod_dim.select("product_id", "product_key", "effective_date", "expiry_date")
-    x = chosen.join(pays, ["order_id", "_cd"], "left").join(revs, ["order_id", "_cd"], "left")
-    x = x.join(
-        cust_v, (x["customer_id"] == cust_v["customer_id"]) & F.col("_cd").between(cust_v["effective_date"], cust_v["expiry_date"]), "left"
-    ).drop(cust_v["customer_id"]).drop("effective_date", "expiry_date")
-    x = x.join(
-        prod_v, (x["product_id"] == prod_v["product_id"]) & F.col("_cd").between(prod_v["effective_date"], prod_v["expiry_date"]), "left"
-    ).drop(prod_v["product_id"]).drop("effective_date", "expiry_date")
-    x = x.join(types_dim.select("payment_type", "payment_type_key"), "payment_type", "left")
-    cal = F.broadcast(dim_date.select("full_date", "date_key"))
-    x = x.join(cal.select(F.col("full_date").alias("_pd"), F.col("date_key").alias("order_purchase_date_key")), purchase == F.col("_pd"), "left")
-    x = x.join(
-        cal.select(F.col("full_date").alias("_dd"), F.col("date_key").alias("order_delivered_date_key")),
-        F.to_date("order_delivered_customer_date") == F.col("_dd"),
-        "left",
+        "replay-state",
+    )
+    quarantined = state.where(_in_quarantine()).select(
+        *LINE_KEY,
+        "seller_id",
+        "purchase_date",
+        "reason",
+        F.concat(F.lit(REPLAY_PREFIX), F.date_format("_cd", "yyyyMMdd")).alias("etl_batch_id"),
     )
-    loaded = x.select(
+    chosen = state.where((F.col("reason") == "") & (F.col("_cd") == F.col("_load_day")))
+    types = F.broadcast(types_dim.select("payment_type", "payment_type_key"))
+    loaded = role_date_keys(chosen.join(types, "payment_type", "left"), dim_date).select(
         *LINE_KEY,
         "_load_day",
         "customer_key",
@@ -397,15 +393,13 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
         "payment_value",
         "payment_installments",
         "review_score",
-        lateness_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delivery_days"),
+        "delivery_days",
         "order_status",
     )
 
     # per-day fact counts: loaded that day; lines filed by then but not loaded
-    extract_day = line_rows.groupBy(*LINE_KEY).agg(F.greatest(F.min("file_date"), F.lit(first)).alias("day"))
-
     def fact_counts(keyed: DataFrame) -> DataFrame:
-        entered = extract_day.groupBy("day").agg(F.count(F.lit(1)).alias("_in"))
+        entered = state.where(F.col("_entered").isNotNull()).groupBy(F.col("_entered").alias("day")).agg(F.count(F.lit(1)).alias("_in"))
         ins = keyed.groupBy(F.col("_load_day").alias("day")).agg(F.count(F.lit(1)).alias("ins"))
         daily = day_table.join(entered, "day", "left").join(ins, "day", "left").select(
             "day", F.coalesce("_in", F.lit(0)).alias("_in"), F.coalesce("ins", F.lit(0)).alias("ins")
