@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starweave.operators.facts import fact_extract
 from starweave.plans.replay import quarantine_history, replay_days
 from starweave.plans.storage import Warehouse, new_run_dir
 from starweave.sources.raw import Feeds
@@ -58,3 +59,10 @@ def test_replay_moves_lines_to_their_order_once(spark, feeds):
         (DAYS[1], "price_missing", DAYS[3]),
         (DAYS[2], "price_missing", DAYS[3]),
     ]
+
+
+def test_fact_extract_moves_each_feed_once(feeds):
+    extract = fact_extract(*(feeds[n] for n in ("shop_orders", "order_items", "order_payments", "order_reviews")))
+    assert _moves(extract) == 4
+    row = extract.first()
+    assert (row.price, row.payment_value, row.review_score) == (Decimal("5.00"), Decimal("5.50"), 5)
