@@ -52,6 +52,8 @@ from starweave.plans.storage import Warehouse, ensure_checkpoint_dir, materializ
 from starweave.sources.raw import Feeds, extract_days
 from starweave.specs import CALENDAR_END, CALENDAR_START, LOAD_ORDER
 
+#: From when until when each line waited in quarantine, and why.
+WAITING_SPELLS = "quarantine_spells"
 REPLAY_PREFIX = "batch_"
 DAY_BATCH = "^batch_[0-9]{8}$"
 
@@ -156,10 +158,11 @@ def replay_days(feeds: Feeds, wh: Warehouse, through: dt.date | None = None) ->
     # ---- facts ----------------------------------------------------------------------------
     old_fact = wh.read("fact_orders") if wh.has("fact_orders") else None
     day_table = spark.createDataFrame([(d,) for d in days], "day date")
-    loaded, quarantined, fact_counts = _resolve_lines(
+    loaded, quarantined, spells, fact_counts = _resolve_lines(
         staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table
     )
     wh.append(QUARANTINE_TABLE, quarantined, run_id)
+    wh.append(WAITING_SPELLS, spells, run_id)
     start = max_key(old_fact, "order_key") if old_fact is not None else 0
     keyed = assign_keys(loaded, ["_load_day", *LINE_KEY], "order_key", start, "long")
     rows = conform_to(
@@ -298,21 +301,25 @@ def _in_quarantine() -> Column:
 def quarantine_history(feeds: Feeds, wh: Warehouse) -> DataFrame:
     """Lines in quarantine after each extract day of a replay, with the reason and the day they loaded.
 
-    ``wh`` is the warehouse into which all days of ``feeds`` were replayed. A line's
-    state holds until the next day on which it may change, so one row per state is
-    spread over the extract days that it covers. States per line are bounded by how
-    often the line and its order were filed.
+    ``wh`` is the warehouse into which all days of ``feeds`` were replayed. The replay has
+    stored from when until when each line waited with the same reason. Such a spell is
+    spread over the extract days that it covers, so no feed is gone through again for it.
+    Spells per line are bounded by how often the line and its order were filed.
     """
     days = materialize(extract_days(feeds), "extract-days")
-    first, final = days.agg(F.min("file_date"), F.max("file_date")).first()
-    dims = (wh.read(t) for t in ("dim_customer", "dim_product", "dim_seller"))
-    daily = _line_states(feeds, first, final, None, *dims).where(_in_quarantine()).select(
-        F.explode(F.sequence("_cd", F.date_sub("_next", 1))).alias("extract_date"),
+    spells = wh.read(WAITING_SPELLS)
+    same_line = (F.col("order_id") == F.col("_order")) & F.col("order_item_id").eqNullSafe(F.col("_item"))
+    fact = wh.read("fact_orders").select(
+        F.col("order_id").alias("_order"), F.col("order_item_id").alias("_item"), F.to_date("etl_loaded_at").alias("loaded_date")
+    )
+    loaded = fact.join(spells.select(*LINE_KEY), same_line, "left_semi")  # few lines of the fact have waited
+    daily = spells.repartition("order_id").join(loaded, same_line, "left").select(
+        F.explode(F.sequence("from_date", F.date_sub("until_date", 1))).alias("extract_date"),
         *LINE_KEY,
         "seller_id",
         "purchase_date",
         "reason",
-        F.col("_load_day").alias("loaded_date"),
+        "loaded_date",
     )
     filed = F.broadcast(days.withColumnRenamed("file_date", "extract_date"))  # one row per day
     return daily.join(filed, "extract_date", "left_semi")
@@ -337,7 +344,7 @@ def _total(values: Column, dtype: str) -> Column:
 
 
 def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim, seller_dim, types_dim, day_table):
-    """Load day, fact columns and quarantine rows of the lines not yet loaded."""
+    """Load day, fact columns, quarantine rows and waiting spells of the lines not yet loaded."""
     state = _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim)
     payments = staging["order_payments"].select(
         "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value", "file_date"
@@ -351,6 +358,7 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
             *LINE_KEY,
             "_entered",
             "_cd",
+            "_next",
             "_load_day",
             "reason",
             F.when(F.col("reason") != "", F.col("seller_id")).alias("seller_id"),
@@ -370,13 +378,10 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
         ),
         "replay-state",
     )
-    quarantined = state.where(_in_quarantine()).select(
-        *LINE_KEY,
-        "seller_id",
-        "purchase_date",
-        "reason",
-        F.concat(F.lit(REPLAY_PREFIX), F.date_format("_cd", "yyyyMMdd")).alias("etl_batch_id"),
-    )
+    waits = [*LINE_KEY, "seller_id", "purchase_date", "reason"]
+    waiting = state.where(_in_quarantine())
+    quarantined = waiting.select(*waits, F.concat(F.lit(REPLAY_PREFIX), F.date_format("_cd", "yyyyMMdd")).alias("etl_batch_id"))
+    spells = waiting.select(*waits, F.col("_cd").alias("from_date"), F.col("_next").alias("until_date"))
     chosen = state.where((F.col("reason") == "") & (F.col("_cd") == F.col("_load_day")))
     types = F.broadcast(types_dim.select("payment_type", "payment_type_key"))
     loaded = role_date_keys(chosen.join(types, "payment_type", "left"), dim_date).select(
@@ -409,7 +414,7 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
             "day", "ins", (F.sum("_in").over(upto) - F.sum("ins").over(upto)).alias("skip")
         )
 
-    return loaded, quarantined, fact_counts
+    return loaded, quarantined, spells, fact_counts
 
 
 __all__ = ["applied_days", "quarantine_history", "replay_days"]

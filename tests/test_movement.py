@@ -66,3 +66,16 @@ def test_fact_extract_moves_each_feed_once(feeds):
     assert _moves(extract) == 4
     row = extract.first()
     assert (row.price, row.payment_value, row.review_score) == (Decimal("5.00"), Decimal("5.50"), 5)
+
+
+def test_quarantine_history_reads_what_the_replay_found(spark, feeds):
+    wh = Warehouse(spark, new_run_dir(spark, "test-spells"))
+    replay_days(feeds, wh, through=DAYS[1])
+    replay_days(feeds, wh)
+    waiting = quarantine_history(feeds, wh)
+    assert "product_id" not in waiting._jdf.queryExecution().optimizedPlan().toString()  # lines are not resolved again
+    assert sorted((r.extract_date, r.reason, r.loaded_date) for r in waiting.collect()) == [
+        (DAYS[0], "unknown_seller,price_missing", DAYS[3]),
+        (DAYS[1], "price_missing", DAYS[3]),
+        (DAYS[2], "price_missing", DAYS[3]),
+    ]
