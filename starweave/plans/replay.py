@@ -241,14 +241,20 @@ def _line_states(staging, first, final, old_fact, cust_dim, prod_dim, seller_dim
     the line was filed as ``_entered``, also if the line has no state at all.
 
     Members are looked up per filed row. The rows then move once to the partition of their
-    order, where all else about a line is worked out.
+    order, where all else about a line is worked out. ``seller_id`` is NULL where there is a
+    ``seller_key``.
     """
     items = staging["order_items"].select(*LINE_KEY, "product_id", "seller_id", "price", "freight_value", "file_date")
     if old_fact is not None:
         items = items.join(old_fact.select(*LINE_KEY), LINE_KEY, "left_anti")
     known_sellers = staging["sellers"].groupBy("seller_id").agg(F.min("file_date").alias("_seller_known"))
     sellers = seller_dim.select("seller_id", "seller_key").join(known_sellers, "seller_id")
-    items = items.join(_versions(prod_dim, "product"), "product_id", "left").join(F.broadcast(sellers), "seller_id", "left")
+    # the key stands for a known seller's id while rows move
+    unknown = F.when(F.col("seller_key").isNull(), F.col("seller_id")).alias("seller_id")
+    items = items.join(F.broadcast(sellers), "seller_id", "left").select(
+        *LINE_KEY, "product_id", "seller_key", unknown, "price", "freight_value", "file_date", "_seller_known"
+    )
+    items = items.join(_versions(prod_dim, "product"), "product_id", "left")
     lines = _spans(items.drop("product_id").repartition("order_id"), LINE_KEY, first, final)
     lines = lines.withColumn("_entered", F.min("_from").over(Window.partitionBy(*LINE_KEY))).drop("file_date")
 
@@ -361,7 +367,7 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
             "_next",
             "_load_day",
             "reason",
-            F.when(F.col("reason") != "", F.col("seller_id")).alias("seller_id"),
+            "seller_id",
             _key_on("_customer_versions", "_load_day").alias("customer_key"),
             _key_on("_product_versions", "_load_day").alias("product_key"),
             "seller_key",
@@ -379,7 +385,8 @@ def _resolve_lines(staging, first, final, old_fact, dim_date, cust_dim, prod_dim
         "replay-state",
     )
     waits = [*LINE_KEY, "seller_id", "purchase_date", "reason"]
-    waiting = state.where(_in_quarantine())
+    ids = F.broadcast(seller_dim.select("seller_key", F.col("seller_id").alias("_known_id")))
+    waiting = state.where(_in_quarantine()).join(ids, "seller_key", "left").withColumn("seller_id", F.coalesce("seller_id", "_known_id"))
     quarantined = waiting.select(*waits, F.concat(F.lit(REPLAY_PREFIX), F.date_format("_cd", "yyyyMMdd")).alias("etl_batch_id"))
     spells = waiting.select(*waits, F.col("_cd").alias("from_date"), F.col("_next").alias("until_date"))
     chosen = state.where((F.col("reason") == "") & (F.col("_cd") == F.col("_load_day")))

@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from starweave.operators.facts import fact_extract
-from starweave.plans.replay import quarantine_history, replay_days
-from starweave.plans.storage import Warehouse, new_run_dir
+from starweave.operators.facts import fact_extract, static_keys
+from starweave.plans.replay import _line_states, quarantine_history, replay_days
+from starweave.plans.storage import Warehouse, file_stamps, new_run_dir
 from starweave.sources.raw import Feeds
+from starweave.sources.staging import write_csv
 from starweave.specs import RAW_SCHEMAS
+from starweave.streaming.state import EpochAppend
 
 DAYS = [dt.date(2018, 1, d) for d in (1, 2, 3, 5)]
 
@@ -79,3 +81,37 @@ def test_quarantine_history_reads_what_the_replay_found(spark, feeds):
         (DAYS[1], "price_missing", DAYS[3]),
         (DAYS[2], "price_missing", DAYS[3]),
     ]
+
+
+def test_known_sellers_move_as_keys(spark, feeds):
+    wh = Warehouse(spark, new_run_dir(spark, "test-sellers"))
+    replay_days(feeds, wh)
+    dims = [wh.read(t) for t in ("dim_customer", "dim_product", "dim_seller")]
+    states = _line_states(feeds, DAYS[0], DAYS[-1], None, *dims)
+    assert _moves(states) == 1
+    assert {(r.seller_id, r.seller_key) for r in states.collect()} == {(None, 1)}
+    assert {r.seller_id for r in wh.read("fact_quarantine").collect()} == {"s"}
+
+
+def test_staged_rows_and_csv_files_are_compressed(spark, feeds):
+    root = new_run_dir(spark, "test-compressed")
+    EpochAppend(spark, f"{root}/staged").write(0, feeds["sellers"])
+    write_csv(feeds["sellers"], f"{root}/sellers.csv")
+    for folder, ending in (("staged/epoch=0", ".zstd.parquet"), ("sellers.csv", ".csv.gz")):
+        names = [path for path, *_ in file_stamps(spark, f"{root}/{folder}") if "/part-" in path]
+        assert names and all(name.endswith(ending) for name in names)
+
+
+def test_lines_stay_where_they_are_for_their_seller(spark):
+    lines = spark.createDataFrame([("s", "voucher")], "seller_id string, payment_type string")
+    sellers = spark.createDataFrame([("s", 1)], "seller_id string, seller_key int")
+    types = spark.createDataFrame([("voucher", 2)], "payment_type string, payment_type_key int")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the sellers were too many for Spark to broadcast unasked
+    try:
+        keyed = static_keys(lines, sellers, types)
+        assert "SortMergeJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
+        assert [(r.seller_key, r.payment_type_key) for r in keyed.collect()] == [(1, 2)]
+    finally:
+        spark.conf.set(threshold, before)
