@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.plans.storage import list_dirs, path_exists
+from starweave.plans.storage import COMPRESSION, list_dirs, path_exists
 from starweave.sources.raw import raw_path
 from starweave.specs import RAW_SCHEMAS
 
@@ -90,7 +90,7 @@ class EpochState:
         return self.spark.read.parquet(f"{self.path}/e{epochs[-1]:09d}") if epochs else None
 
     def write(self, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/e{epoch:09d}")
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{self.path}/e{epoch:09d}")
 
     def write_next(self, df: DataFrame) -> None:
         """Write a snapshot after the newest one, which ``df`` may read."""
@@ -106,7 +106,8 @@ class EpochAppend:
         self.path = path.rstrip("/")
 
     def write(self, epoch: int, df: DataFrame, *partition_by: str) -> None:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/epoch={epoch}")
+        writer = df.write.mode("overwrite").option("compression", COMPRESSION)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/epoch={epoch}")
 
     def has(self, epoch: int) -> bool:
         return path_exists(self.spark, f"{self.path}/epoch={epoch}/_SUCCESS")
