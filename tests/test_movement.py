@@ -4,8 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starweave.operators.facts import fact_extract, static_keys
+from starweave.plans import load
 from starweave.plans.replay import _line_states, quarantine_history, replay_days
 from starweave.plans.storage import Warehouse, file_stamps, new_run_dir
 from starweave.sources.raw import Feeds
@@ -70,6 +72,22 @@ def test_fact_extract_moves_each_feed_once(feeds):
     assert (row.price, row.payment_value, row.review_score) == (Decimal("5.00"), Decimal("5.50"), 5)
 
 
+def test_load_looks_customers_up_by_order(spark, feeds, monkeypatch):
+    stranger = feeds["shop_orders"].withColumns({"order_id": F.lit("o2"), "customer_id": F.lit("nobody")})
+    line = feeds["order_items"].withColumn("order_id", F.lit("o2"))
+    feeds = feeds.replace(shop_orders=feeds["shop_orders"].union(stranger), order_items=feeds["order_items"].union(line))
+    resolve, extracts = load.resolve_extract, []
+    monkeypatch.setattr(load, "resolve_extract", lambda lines, *dims: extracts.append(lines) or resolve(lines, *dims))
+    wh = Warehouse(spark, new_run_dir(spark, "test-customers"))
+    audit = load.warehouse_load(feeds, wh, "batch_full", dt.datetime(2019, 2, 1)).collect()
+    keys = {(r.order_id, r.customer_key) for r in extracts[0].collect()}  # lines have keys before any other lookup
+    assert keys == {("o", 1), ("o2", None)}
+    assert [(r.order_id, r.customer_key) for r in wh.read("fact_orders").collect()] == [("o", 1)]
+    assert (audit[-1].rows_inserted, audit[-1].rows_skipped) == (1, 1)
+    assert {r.order_id for r in wh.read("waiting_order_items").collect()} == {"o2"}
+    assert {r.customer_id for r in wh.read("waiting_shop_orders").collect()} == {"nobody"}
+
+
 def test_quarantine_history_reads_what_the_replay_found(spark, feeds):
     wh = Warehouse(spark, new_run_dir(spark, "test-spells"))
     replay_days(feeds, wh, through=DAYS[1])
