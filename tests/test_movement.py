@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.operators.facts import fact_extract, static_keys
+from starweave.operators.scd2 import scd2_merge
 from starweave.plans import load
 from starweave.plans.replay import _line_states, quarantine_history, replay_days
-from starweave.plans.storage import Warehouse, file_stamps, new_run_dir
+from starweave.plans.storage import Warehouse, file_stamps, materialize, new_run_dir
 from starweave.sources.raw import Feeds
 from starweave.sources.staging import write_csv
 from starweave.specs import RAW_SCHEMAS
@@ -133,3 +134,19 @@ def test_lines_stay_where_they_are_for_their_seller(spark):
         assert [(r.seller_key, r.payment_type_key) for r in keyed.collect()] == [(1, 2)]
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_one_day_merge_leaves_the_dimension_where_it_is(spark):
+    ids = spark.range(4000).select(F.md5(F.col("id").cast("string")).alias("id"), F.lit("x").alias("city"))
+    first = ids.withColumn("file_date", F.lit(DAYS[0]))
+    rows = materialize(first.union(ids.limit(1).select("id", F.lit("y"), F.lit(DAYS[1]))), "test-merge")
+    dim = materialize(scd2_merge(None, rows.where(F.col("file_date") == DAYS[0]), "id", "key", ["city"]).dimension, "test-merge")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "30k")  # less than the feed and the dimension, more than the day's row
+    try:
+        merged = scd2_merge(dim, rows.where(F.col("file_date") == DAYS[1]), "id", "key", ["city"]).dimension
+        assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert (merged.count(), merged.where("is_current").count()) == (4001, 4000)
+    finally:
+        spark.conf.set(threshold, before)
