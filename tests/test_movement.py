@@ -150,3 +150,16 @@ def test_one_day_merge_leaves_the_dimension_where_it_is(spark):
         assert (merged.count(), merged.where("is_current").count()) == (4001, 4000)
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_checked_load_writes_its_lines_once(spark, feeds, monkeypatch):
+    feeds = feeds.replace(shop_orders=feeds["shop_orders"].withColumn("order_status", F.lit("far too long for a status")))
+    write, written = load.materialize, []
+    monkeypatch.setattr(load, "materialize", lambda rows, label: written.append(label) or write(rows, label))
+    wh = Warehouse(spark, new_run_dir(spark, "test-checked"))
+    load.checked_load(feeds, wh, "batch_full", dt.datetime(2019, 2, 1))
+    assert written.count("fact-lines") == 1
+    assert [(r.natural_key, r.column_name, r.rule) for r in wh.read("refused_rows").collect()] == [("o/1", "order_status", "too_long")]
+    assert [(r.seller_id, r.reason) for r in wh.read("fact_quarantine").collect()] == [("s", "order_status too_long")]
+    assert [(r.product_id, r.seller_id) for r in wh.read("waiting_order_items").collect()] == [("p", "s")]
+    assert wh.read("fact_orders").count() == 0
