@@ -163,3 +163,18 @@ def test_checked_load_writes_its_lines_once(spark, feeds, monkeypatch):
     assert [(r.seller_id, r.reason) for r in wh.read("fact_quarantine").collect()] == [("s", "order_status too_long")]
     assert [(r.product_id, r.seller_id) for r in wh.read("waiting_order_items").collect()] == [("p", "s")]
     assert wh.read("fact_orders").count() == 0
+
+
+def test_load_finds_orders_without_lines_beside_the_lines(spark, feeds, monkeypatch):
+    alone = feeds["shop_orders"].withColumn("order_id", F.lit("o2"))
+    paid = feeds["order_payments"].withColumn("order_id", F.lit("o3"))
+    feeds = feeds.replace(shop_orders=feeds["shop_orders"].union(alone), order_payments=feeds["order_payments"].union(paid))
+    resolve, extracts = load.resolve_extract, []
+    monkeypatch.setattr(load, "resolve_extract", lambda lines, *dims: extracts.append(lines) or resolve(lines, *dims))
+    wh = Warehouse(spark, new_run_dir(spark, "test-alone"))
+    load.warehouse_load(feeds, wh, "batch_full", dt.datetime(2019, 2, 1))
+    found = {(r.order_id, r.has_order, r.has_line) for r in extracts[0].collect()}
+    assert found == {("o", True, True), ("o2", True, False), ("o3", False, False)}
+    assert {r.order_id for r in wh.read("waiting_shop_orders").collect()} == {"o2"}
+    assert {r.order_id for r in wh.read("waiting_order_payments").collect()} == {"o3"}
+    assert wh.read("waiting_order_items").count() == 0
