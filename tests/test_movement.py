@@ -178,3 +178,16 @@ def test_load_finds_orders_without_lines_beside_the_lines(spark, feeds, monkeypa
     assert {r.order_id for r in wh.read("waiting_shop_orders").collect()} == {"o2"}
     assert {r.order_id for r in wh.read("waiting_order_payments").collect()} == {"o3"}
     assert wh.read("waiting_order_items").count() == 0
+
+
+def test_load_moves_lines_with_keys_of_their_members(spark, feeds, monkeypatch):
+    unknown = feeds["order_items"].withColumns({"order_item_id": F.lit(2).cast("smallint"), "seller_id": F.lit("nobody")})
+    feeds = feeds.replace(order_items=feeds["order_items"].union(unknown))
+    resolve, extracts = load.resolve_extract, []
+    monkeypatch.setattr(load, "resolve_extract", lambda lines, *dims: extracts.append(lines) or resolve(lines, *dims))
+    wh = Warehouse(spark, new_run_dir(spark, "test-members"))
+    load.warehouse_load(feeds, wh, "batch_full", dt.datetime(2019, 2, 1))
+    members = {(r.product_id, r.product_key, r.seller_id, r.seller_key) for r in extracts[0].collect()}
+    assert members == {(None, 1, None, 1), (None, 1, "nobody", None)}
+    assert [(r.product_id, r.seller_id) for r in wh.read("waiting_order_items").collect()] == [("p", "nobody")]
+    assert [(r.product_key, r.seller_key) for r in wh.read("fact_orders").collect()] == [(1, 1)]
